@@ -63,8 +63,9 @@ def _source_col(df: DataFrame, name: str) -> Column:
 ID_COLUMNS = ["unique_id", "name", "state", "district", "latitude", "longitude"]
 
 
-def _with_blob(facilities: DataFrame, text_fields) -> DataFrame:
+def _with_blob(facilities: DataFrame, text_fields, carry=()) -> DataFrame:
     return facilities.select(
+        *carry,
         _source_col(facilities, "unique_id").alias("unique_id"),
         _source_col(facilities, "name").alias("name"),
         _source_col(facilities, "address_stateOrRegion").alias("state"),
@@ -116,18 +117,20 @@ def _deciding(ci: int, cap) -> tuple[Column, Column, Column]:
 
 def score_records(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
                   rules=DEFAULT_RULES, text_fields=TEXT_FIELDS,
-                  keep_rule_flags: bool = False) -> DataFrame:
+                  keep_rule_flags: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Score every facilities row: the 14 trust columns, one row per input row.
 
     With ``keep_rule_flags`` the boolean rule flags (``rule_flag``) and the
     message columns ``_m_<rule>`` of counted messages are kept for audits.
+    Columns named in ``carry`` are passed through unchanged, after the trust columns.
     Helper columns are pruned between layers so that every layer stays a
     narrow, code-generated projection.
     """
     caps = lexicon.capabilities
     blob = F.col("_blob")
     # Layer 2: one rlike per pattern.
-    hits = _with_blob(facilities, text_fields).select(*ID_COLUMNS, "_blob", *_pattern_flags(lexicon))
+    keep = ID_COLUMNS + list(carry)
+    hits = _with_blob(facilities, text_fields, carry).select(*keep, "_blob", *_pattern_flags(lexicon))
 
     # Layer 3: status, confidence, evidence and deciding pattern per capability.
     cap_cols = []
@@ -145,7 +148,7 @@ def score_records(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
                 .otherwise(F.lit(UNCERTAIN_CONFIDENCE)))
         _, _, pat = _deciding(ci, cap)
         cap_cols += [status.alias(f"_st{ci}"), conf.alias(f"_cf{ci}"), pat.alias(f"_pt{ci}")]
-    decided = hits.select(*ID_COLUMNS, "_blob", *cap_cols)
+    decided = hits.select(*keep, "_blob", *cap_cols)
     # Evidence: one snippet per capability, cut with its deciding pattern only.
     # Offsets and the cut are separate projections to keep each generated method small.
     bounds = []
@@ -154,11 +157,11 @@ def score_records(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
         decided_ci = F.col(f"_pt{ci}").isNotNull()
         bounds += [F.when(decided_ci, start).alias(f"_s{ci}"), F.when(decided_ci, end).alias(f"_e{ci}")]
     per_cap = [f"_{k}{ci}" for ci in range(len(caps)) for k in ("st", "cf")]
-    located = decided.select(*ID_COLUMNS, "_blob", *per_cap, *bounds)
+    located = decided.select(*keep, "_blob", *per_cap, *bounds)
     evidence_cols = [F.when(F.col(f"_s{ci}").isNotNull(),
                             window(blob, F.col(f"_s{ci}"), F.col(f"_e{ci}")))
                      .otherwise(F.lit("")).alias(f"_ev{ci}") for ci in range(len(caps))]
-    detected = located.select(*ID_COLUMNS, "_blob", *per_cap, *evidence_cols)
+    detected = located.select(*keep, "_blob", *per_cap, *evidence_cols)
 
     # Layer 4: rule flags.
     nonempty = blob != ""
@@ -175,7 +178,7 @@ def score_records(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
     rule_cols = [F.coalesce(r.condition(view), F.lit(False)).alias(rule_flag(r.rule_id)) for r in rules]
     msg_cols = [r.message_col(view).alias(f"_m_{r.rule_id}") for r in rules if r.count is not None]
     ev_cols = [f"_ev{ci}" for ci in range(len(caps))]
-    ruled = detected.select(*ID_COLUMNS, (blob != "").alias("_nonempty"), *per_cap, *ev_cols,
+    ruled = detected.select(*keep, (blob != "").alias("_nonempty"), *per_cap, *ev_cols,
                             *rule_cols, *msg_cols)
 
     # Layer 5: outputs.
@@ -203,7 +206,7 @@ def score_records(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
     audit = ([rule_flag(r.rule_id) for r in rules] + [f"_m_{r.rule_id}" for r in rules if r.count is not None]
              if keep_rule_flags else [])
     scored = ruled.select(
-        *ID_COLUMNS, *audit, score.alias("trust_score"), cap_array.alias("caps"),
+        *keep, *audit, score.alias("trust_score"), cap_array.alias("caps"),
         positive.alias("positive_evidence"), contradictions.alias("contradictions"),
         missing.alias("missing_supports"))
     level = (F.when(F.col("trust_score") >= HIGH_BAND, F.lit("High"))
@@ -221,7 +224,7 @@ def score_records(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
         "matched_capabilities": matched,
         "explanation": explanation,
     })
-    return out.select(*TRUST_COLUMNS, *audit)
+    return out.select(*TRUST_COLUMNS, *audit, *carry)
 
 
 def _sentence(level: str, finding: Column) -> Column:
