@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.lexicon import CRITICAL_CAPABILITIES
-from ..operators import coverage, regions, review, search, trust, validation
+from ..operators import coverage, questions, regions, review, search, trust, validation
 from ..operators.audit import (contradiction_rule_counts, duplicate_facility_ids, pattern_hit_counts,
                                trust_findings)
 from ..sources.tables import read_snapshot, write_snapshot
@@ -206,8 +206,7 @@ def tier_breakdown(spark, tables_dir, capability: str = "icu", state: str = "Mah
 def ranked_search_all_regions(spark, tables_dir, k: int = 20) -> DataFrame:
     ws = _ws(spark, tables_dir)
     records = ws.trust_records()
-    return search.ranked_search_all_regions(records, search.list_capabilities(ws.trust()),
-                                            region_list(spark, tables_dir), k)
+    return search.ranked_search_all_regions(records, ws.capability_list(), ws.region_list(), k)
 
 
 def facility_detail(spark, tables_dir, ids: DataFrame | None = None) -> DataFrame:
@@ -217,6 +216,47 @@ def facility_detail(spark, tables_dir, ids: DataFrame | None = None) -> DataFram
     return search.facility_detail(ws.trust(), ids)
 
 
+# Questions -----------------------------------------------------------------------------
+def _allowlists(spark, tables_dir):
+    ws = _ws(spark, tables_dir)
+    return ws, ws.capability_list(), ws.region_list()
+
+
+def question_tags(spark, tables_dir) -> DataFrame:
+    ws, caps, regs = _allowlists(spark, tables_dir)
+    return questions.question_tags(ws.table("questions"), caps, regs)
+
+
+def response_filters(spark, tables_dir) -> DataFrame:
+    return questions.response_filters(_ws(spark, tables_dir).table("questions"))
+
+
+def filter_validation(spark, tables_dir) -> DataFrame:
+    ws, caps, regs = _allowlists(spark, tables_dir)
+    return questions.filter_validation(questions.response_filters(ws.table("questions")), caps, regs)
+
+
+def filter_path_agreement(spark, tables_dir) -> DataFrame:
+    ws, caps, regs = _allowlists(spark, tables_dir)
+    return questions.filter_path_agreement(ws.table("questions"), caps, regs)
+
+
+def answers(spark, tables_dir, asked: DataFrame | None = None) -> DataFrame:
+    """Answers with their filters for ``asked`` (default: the questions table)."""
+    ws, caps, regs = _allowlists(spark, tables_dir)
+    asked = asked if asked is not None else ws.table("questions")
+    return questions.answer_questions(asked, caps, regs, ws.trust_records(),
+                                      coverage.desert_map_all(ws.deserts(), ws.trust()))
+
+
+def question_answers(spark, tables_dir) -> DataFrame:
+    return questions.question_answers(answers(spark, tables_dir))
+
+
+def answer_digest(spark, tables_dir) -> DataFrame:
+    return questions.answer_digest(answers(spark, tables_dir))
+
+
 # Review --------------------------------------------------------------------------------
 def latest_decisions(spark, tables_dir) -> DataFrame:
     return review.latest_decisions(_ws(spark, tables_dir).table("review_decisions"))

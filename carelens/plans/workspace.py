@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.coverage import district_deserts
-from ..operators.regions import attach_postcode_region, dedupe_postcodes, resolve_regions
+from ..operators.regions import (attach_postcode_region, dedupe_postcodes, facility_regions,
+                                 list_regions, resolve_regions)
+from ..operators.search import list_capabilities
 from ..operators.trust import TRUST_COLUMNS, score_records
 from ..sources.tables import (read_facilities, read_snapshot, read_table, snapshot_exists,
                               spread_for_cpu, table_location, work_root, write_snapshot)
@@ -27,16 +29,27 @@ REGION_COLUMNS = ["postcode", "pin_state", "pin_district", "region_source", "reg
                   "region_district"]
 
 
+_FINGERPRINTS: dict[tuple[str, tuple[str, ...]], str] = {}
+
+
 def _fingerprint(spark: SparkSession, locations: list[str]) -> str:
-    """Hash of the input files' paths, sizes and modification times."""
+    """Hash of the input files' paths, sizes and modification times.
+
+    The listing uses the ``binaryFile`` source without its content column, so
+    no file is opened.  It is taken once per session: inputs are assumed not
+    to change while a session runs, and a new session checks again.
+    """
+    memo_key = (spark.sparkContext.applicationId, tuple(locations))
+    if memo_key in _FINGERPRINTS:
+        return _FINGERPRINTS[memo_key]
     parts = []
     for loc in locations:
-        files = (spark.read.parquet(loc)
-                 .select("_metadata.file_path", "_metadata.file_size",
-                         "_metadata.file_modification_time")
-                 .distinct().orderBy("file_path").collect())
+        files = (spark.read.format("binaryFile").load(loc)
+                 .select("path", "length", "modificationTime").orderBy("path").collect())
         parts.append(loc + "|" + ";".join(f"{r[0]},{r[1]},{r[2]}" for r in files))
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:24]
+    key = hashlib.sha256("\n".join(parts).encode()).hexdigest()[:24]
+    _FINGERPRINTS[memo_key] = key
+    return key
 
 
 class Workspace:
@@ -94,3 +107,15 @@ class Workspace:
     def deserts(self) -> DataFrame:
         """The district_desert table."""
         return self._stored("district_desert", lambda: district_deserts(self.trust()))
+
+    def regions(self) -> DataFrame:
+        """facility_regions of the inputs (not stored; a cheap join of two scans)."""
+        return facility_regions(self.table("facilities"), self.table("pincode_directory"))
+
+    def region_list(self) -> DataFrame:
+        """The region picker's (state, district) pairs, stored."""
+        return self._stored("region_list", lambda: list_regions(self.regions()))
+
+    def capability_list(self) -> DataFrame:
+        """Distinct capability names of the trust records, stored."""
+        return self._stored("capability_list", lambda: list_capabilities(self.trust()))

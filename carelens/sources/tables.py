@@ -116,3 +116,13 @@ def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFram
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared working folder.
+
+    Used where a small intermediate result feeds several branches of one plan,
+    so that its sub-plan runs once instead of once per branch.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
