@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import java_regex
+from .text import matches
 
 BASE_SCORE = 70
 # Scores at or above HIGH_BAND are High, at or above MEDIUM_BAND Medium, else Low.
@@ -56,7 +56,7 @@ class CapabilityView:
         return F.coalesce(self._evidence[cap], F.lit(""))
 
     def matches(self, pattern: str) -> Column:
-        return self.blob.rlike(java_regex(pattern))
+        return matches(self.blob, pattern)
 
 
 @dataclass(frozen=True)

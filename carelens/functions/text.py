@@ -38,6 +38,64 @@ def java_regex(pattern: str) -> str:
     return "(?d)" + _PY_BOUNDARY.sub(lambda m: m.group(1) + _BOUNDARY, pattern)
 
 
+def required_literal(pattern: str) -> str:
+    """A substring every match of ``pattern`` contains ('' when none is evident).
+
+    Only simple patterns are read: any group or alternation gives ''.  Escaped
+    punctuation counts as literal; classes, ``.``, anchors and escapes such as
+    ``\\b`` end a run; a ``?``, ``*`` or ``{`` quantifier removes the character it
+    applies to.  The longest remaining run is returned.
+    """
+    if "|" in pattern or "(" in pattern:
+        return ""
+    runs, cur, i = [], "", 0
+    while i < len(pattern):
+        c = pattern[i]
+        lit = None
+        if c == "\\" and i + 1 < len(pattern):
+            nxt = pattern[i + 1]
+            lit = nxt if not nxt.isalnum() else None
+            i += 2
+        elif c == "[":
+            i = pattern.index("]", i + 1) + 1
+        elif c in ".^$":
+            i += 1
+        elif c in "?*{":
+            cur = cur[:-1]
+            i = pattern.index("}", i) + 1 if c == "{" else i + 1
+            runs.append(cur)
+            cur = ""
+            continue
+        elif c == "+":
+            i += 1
+            continue
+        else:
+            lit = c
+            i += 1
+        if lit is None:
+            runs.append(cur)
+            cur = ""
+        else:
+            cur += lit
+    runs.append(cur)
+    return max(runs, key=len)
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """``text`` matches the Python ``re`` pattern somewhere.
+
+    The text is first screened with a plain substring test on a literal that
+    every match contains.  Most patterns are absent from most texts, and the
+    substring test is a byte search on Spark's string, whereas each regular
+    expression call decodes the whole text first.
+    """
+    test = text.rlike(java_regex(pattern))
+    literal = required_literal(pattern)
+    if literal:
+        return F.when(text.contains(literal), test).otherwise(F.lit(False))
+    return test
+
+
 def text_blob(df: DataFrame, fields: Iterable[str] = TEXT_FIELDS) -> Column:
     """Lowercased join of the text fields with one space; NULL reads as ''.
 
@@ -76,16 +134,17 @@ def match_bounds(blob: Column, pattern: str | Column) -> tuple[Column, Column]:
 
     ``pattern`` is Python ``re`` text, or a Column holding the Java form made by
     ``java_regex``.  A lazy prefix anchored at the start stops at the leftmost
-    match, so the length of the text before it, and of the text through it, are
-    the offsets (Spark counts characters, not UTF-16 units).  Not meaningful
-    when the pattern does not match.
+    match, so its length is the start offset (Spark counts characters, not
+    UTF-16 units); the match itself is then one anchored attempt at that
+    offset.  Not meaningful when the pattern does not match.
     """
     if isinstance(pattern, str):
         pattern = F.lit(java_regex(pattern))
     before = F.concat(F.lit("(?d)^((?s:.*?))(?:"), pattern, F.lit(")"))
-    through = F.concat(F.lit("(?d)^((?s:.*?)(?:"), pattern, F.lit("))"))
+    at_start = F.concat(F.lit("(?d)^(?:"), pattern, F.lit(")"))
     start = F.char_length(F.call_function("regexp_extract", blob, before, F.lit(1)))
-    end = F.char_length(F.call_function("regexp_extract", blob, through, F.lit(1)))
+    rest = blob.substr(start + 1, F.char_length(blob))
+    end = start + F.char_length(F.call_function("regexp_extract", rest, at_start, F.lit(0)))
     return start, end
 
 

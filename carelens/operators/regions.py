@@ -143,12 +143,12 @@ def postcode_recovery(regions: DataFrame) -> DataFrame:
                  F.count_if(F.col("source") == "none").alias("n_unplaced")))
 
 
-def approx_distinct_raw_places(facilities: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_raw_places(facilities: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog estimates of distinct raw state and district spellings.
 
-    With relative standard deviation 1% an estimate stays within 5% of the
-    exact count far more often than 95% of the time; one pass, no shuffle of
-    values (sketches merge map-side).
+    With a relative standard deviation of 2%, 5% is about three standard
+    deviations, so an estimate stays within 5% of the exact count in well over
+    95% of runs; one pass, constant memory, sketches merged map-side.
     """
     raw = F.col("address_stateOrRegion")
     unrecognized = F.when(raw.isNotNull() & normalize_state(raw).isNull(), raw)

@@ -22,7 +22,7 @@ from ..functions.lexicon import (ABSENT_CONFIDENCE, DEFAULT_LEXICON, PRESENT_BAS
                                  PRESENT_STEP, TEXT_FIELDS, UNCERTAIN_CONFIDENCE, Lexicon)
 from ..functions.rules import (BASE_SCORE, DEFAULT_RULES, EXPLANATIONS, HIGH_BAND, MEDIUM_BAND,
                                CapabilityView)
-from ..functions.text import java_regex, match_bounds, parse_double, text_blob, window
+from ..functions.text import java_regex, match_bounds, matches, parse_double, text_blob, window
 
 TRUST_COLUMNS = ["unique_id", "name", "state", "district", "latitude", "longitude",
                  "trust_score", "trust_level", "matched_capabilities", "contradictions",
@@ -78,7 +78,7 @@ def _with_blob(facilities: DataFrame, text_fields, carry=()) -> DataFrame:
 
 def _pattern_flags(lexicon: Lexicon) -> list[Column]:
     blob = F.col("_blob")
-    return [blob.rlike(java_regex(p)).alias(hit_flag(ci, kind, pos))
+    return [matches(blob, p).alias(hit_flag(ci, kind, pos))
             for ci, cap in enumerate(lexicon.capabilities)
             for kind, plist in (("positive", cap.positive), ("negation", cap.negation))
             for pos, p in enumerate(plist, start=1)]
@@ -196,24 +196,21 @@ def score_records(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
     cap_array = F.when(F.col("_nonempty"), cap_array).otherwise(F.array().cast(f"array<{CAP_STRUCT}>"))
     bonus = [r for r in rules if r.kind == "bonus"]
     findings = [r for r in rules if r.kind != "bonus"]
-    positive = _compact([F.when(fired[r.rule_id], msg(r)) for r in bonus], "string")
+    positive = _compact([(fired[r.rule_id], msg(r)) for r in bonus], "string")
     contradictions = _compact(
-        [F.when(fired[r.rule_id], F.struct(msg(r).alias("reason"),
-                                           view.evidence(r.cites).alias("evidence")))
+        [(fired[r.rule_id], F.struct(msg(r).alias("reason"), view.evidence(r.cites).alias("evidence")))
          for r in findings], "struct<reason:string,evidence:string>")
-    missing = _compact([F.when(fired[r.rule_id], F.lit(r.missing)) for r in rules if r.missing],
-                       "string")
+    missing = _compact([(fired[r.rule_id], F.lit(r.missing)) for r in rules if r.missing], "string")
+    matched = _compact([(F.col("_nonempty") & (F.col(f"_st{ci}") == "present") & (F.col(f"_cf{ci}") > 0.5),
+                         F.lit(cap.name)) for ci, cap in enumerate(caps)], "string")
     audit = ([rule_flag(r.rule_id) for r in rules] + [f"_m_{r.rule_id}" for r in rules if r.count is not None]
              if keep_rule_flags else [])
     scored = ruled.select(
         *keep, *audit, score.alias("trust_score"), cap_array.alias("caps"),
         positive.alias("positive_evidence"), contradictions.alias("contradictions"),
-        missing.alias("missing_supports"))
+        missing.alias("missing_supports"), matched.alias("matched_capabilities"))
     level = (F.when(F.col("trust_score") >= HIGH_BAND, F.lit("High"))
              .when(F.col("trust_score") >= MEDIUM_BAND, F.lit("Medium")).otherwise(F.lit("Low")))
-    matched = F.transform(
-        F.filter("caps", lambda c: (c["status"] == "present") & (c["confidence"] > 0.5)),
-        lambda c: c["capability"])
     first_positive = F.try_element_at("positive_evidence", F.lit(1))
     first_reason = F.try_element_at("contradictions", F.lit(1))["reason"]
     explanation = F.when(level == "High", _sentence("High", F.coalesce(first_positive, F.lit(EXPLANATIONS["High"][1]))))
@@ -221,7 +218,6 @@ def score_records(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
         explanation = explanation.when(level == lv, _sentence(lv, F.coalesce(first_reason, F.lit(EXPLANATIONS[lv][1]))))
     out = scored.withColumns({
         "trust_level": level,
-        "matched_capabilities": matched,
         "explanation": explanation,
     })
     return out.select(*TRUST_COLUMNS, *audit, *carry)
@@ -234,10 +230,16 @@ def _sentence(level: str, finding: Column) -> Column:
     return F.concat(F.lit(head), F.col("trust_score").cast("string"), F.lit(mid), finding, F.lit(tail))
 
 
-def _compact(items: list[Column], element_type: str) -> Column:
+def _compact(items: list[tuple[Column, Column]], element_type: str) -> Column:
+    """Array of the values whose condition holds, in order.
+
+    Built as a ``concat`` of one-element or empty arrays rather than a
+    higher-order filter, so it stays inside generated code.
+    """
+    empty = F.array().cast(f"array<{element_type}>")
     if not items:
-        return F.array().cast(f"array<{element_type}>")
-    return F.array_compact(F.array(*items))
+        return empty
+    return F.concat(*[F.when(cond, F.array(value)).otherwise(empty) for cond, value in items])
 
 
 def facility_trust(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,

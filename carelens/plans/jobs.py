@@ -17,7 +17,7 @@ from ..functions.lexicon import CRITICAL_CAPABILITIES
 from ..operators import coverage, questions, regions, review, search, trust, validation
 from ..operators.audit import (contradiction_rule_counts, duplicate_facility_ids, pattern_hit_counts,
                                trust_findings)
-from ..sources.tables import read_snapshot, write_snapshot
+from ..sources.tables import read_snapshot, spread_for_cpu, write_snapshot
 from .workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def contradiction_rule_counts_job(spark, tables_dir) -> DataFrame:
 
 
 def pattern_hit_counts_job(spark, tables_dir) -> DataFrame:
-    return pattern_hit_counts(_ws(spark, tables_dir).table("facilities"))
+    return pattern_hit_counts(spread_for_cpu(_ws(spark, tables_dir).table("facilities")))
 
 
 def capability_list(spark, tables_dir) -> DataFrame:
