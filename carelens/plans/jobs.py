@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.lexicon import CRITICAL_CAPABILITIES
 from ..operators import coverage, questions, regions, review, search, trust, validation
-from ..operators.audit import (contradiction_rule_counts, duplicate_facility_ids, pattern_hit_counts,
-                               trust_findings)
+from ..operators import audit
 from ..sources.tables import read_snapshot, spread_for_cpu, write_snapshot
 from .workspace import Workspace
 
@@ -51,16 +50,16 @@ def lowest_trust(spark, tables_dir, k: int = 20) -> DataFrame:
     return trust.lowest_trust(_ws(spark, tables_dir).trust(), k)
 
 
-def trust_findings_job(spark, tables_dir) -> DataFrame:
-    return trust_findings(_ws(spark, tables_dir).trust())
+def trust_findings(spark, tables_dir) -> DataFrame:
+    return audit.trust_findings(_ws(spark, tables_dir).trust())
 
 
-def contradiction_rule_counts_job(spark, tables_dir) -> DataFrame:
-    return contradiction_rule_counts(_ws(spark, tables_dir).trust())
+def contradiction_rule_counts(spark, tables_dir) -> DataFrame:
+    return audit.contradiction_rule_counts(_ws(spark, tables_dir).trust())
 
 
-def pattern_hit_counts_job(spark, tables_dir) -> DataFrame:
-    return pattern_hit_counts(spread_for_cpu(_ws(spark, tables_dir).table("facilities")))
+def pattern_hit_counts(spark, tables_dir) -> DataFrame:
+    return audit.pattern_hit_counts(spread_for_cpu(_ws(spark, tables_dir).table("facilities")))
 
 
 def capability_list(spark, tables_dir) -> DataFrame:
@@ -75,8 +74,8 @@ def leverage_scores(spark, tables_dir) -> DataFrame:
     return review.leverage_scores(_ws(spark, tables_dir).trust())
 
 
-def duplicate_facility_ids_job(spark, tables_dir) -> DataFrame:
-    return duplicate_facility_ids(_ws(spark, tables_dir).table("facilities"))
+def duplicate_facility_ids(spark, tables_dir) -> DataFrame:
+    return audit.duplicate_facility_ids(_ws(spark, tables_dir).table("facilities"))
 
 
 def readiness_summary(spark, tables_dir) -> DataFrame:

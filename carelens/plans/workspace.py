@@ -24,6 +24,11 @@ from ..operators.trust import TRUST_COLUMNS, score_records
 from ..sources.tables import (read_facilities, read_snapshot, read_table, snapshot_exists,
                               spread_for_cpu, table_location, work_root, write_snapshot)
 
+# Part of every snapshot key: bump when a change alters what a derived table holds.
+DERIVED_VERSION = "1"
+# Session setting naming the folder for derived tables (default: under spark.checkpoint.dir).
+ROOT_SETTING = "carelens.derived.root"
+
 # Columns stored with each trust record for search and regional grouping.
 REGION_COLUMNS = ["postcode", "pin_state", "pin_district", "region_source", "region_state",
                   "region_district"]
@@ -47,6 +52,7 @@ def _fingerprint(spark: SparkSession, locations: list[str]) -> str:
         files = (spark.read.format("binaryFile").load(loc)
                  .select("path", "length", "modificationTime").orderBy("path").collect())
         parts.append(loc + "|" + ";".join(f"{r[0]},{r[1]},{r[2]}" for r in files))
+    parts.append(DERIVED_VERSION)
     key = hashlib.sha256("\n".join(parts).encode()).hexdigest()[:24]
     _FINGERPRINTS[memo_key] = key
     return key
@@ -55,7 +61,9 @@ def _fingerprint(spark: SparkSession, locations: list[str]) -> str:
 class Workspace:
     """Input tables under ``tables_dir`` and their stored derived tables.
 
-    ``root`` defaults to a folder under the session's shared working folder.
+    ``root`` defaults to the session setting ``carelens.derived.root``, else to
+    a folder under the session's shared working folder; either way a
+    subfolder per input fingerprint holds the snapshots.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, root: str | None = None):
@@ -63,7 +71,8 @@ class Workspace:
         self.tables_dir = tables_dir.rstrip("/")
         if root is None:
             key = _fingerprint(spark, [self.location("facilities"), self.location("pincode_directory")])
-            root = f"{work_root(spark)}/carelens-derived/{key}"
+            base = spark.conf.get(ROOT_SETTING, None) or f"{work_root(spark)}/carelens-derived"
+            root = f"{base.rstrip('/')}/{key}"
         self.root = root.rstrip("/")
 
     # Inputs -----------------------------------------------------------------
