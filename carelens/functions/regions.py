@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import WHITESPACE_CLASS, strip_ws, title_case
+from .text import strip_ws, title_case
 
 # India's 28 states and 8 union territories, as canonical names.
 CANONICAL_STATES = (
@@ -107,6 +107,6 @@ def title_case_place(col: Column) -> Column:
     return title_case(col)
 
 
-__all__ = ["CANONICAL_STATES", "STATE_VARIANTS", "MISSING_PLACE_WORDS", "WHITESPACE_CLASS",
+__all__ = ["CANONICAL_STATES", "STATE_VARIANTS", "MISSING_PLACE_WORDS",
            "state_aliases", "state_spellings", "normalize_state", "matches_state",
            "is_garbage_place", "is_loose_garbage", "valid_region", "title_case_place"]

@@ -17,11 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.regions import CANONICAL_STATES, state_aliases
 from ..functions.text import strip_ws
 from ..sources.tables import materialize
 from .coverage import DESERT_COLUMNS
-from .search import _TAIL
+from .search import _TAIL, filter_state_keys, record_state_keys
 
 GRAM = 3
 MIN_QUESTION, MAX_QUESTION = 3, 500
@@ -236,31 +235,6 @@ def filter_path_agreement(questions: DataFrame, capabilities: DataFrame, regions
     return j.select("question_id", differing.alias("differing"), (F.size(differing) == 0).alias("agree"))
 
 
-def _canonical_lookup() -> Column:
-    by_upper = {a.upper(): c for a, c in state_aliases().items()}
-    by_upper.update({s.upper(): s for s in CANONICAL_STATES})
-    return F.create_map(*[F.lit(x) for kv in by_upper.items() for x in kv])
-
-
-def _row_state_keys(state: Column, pin_state: Column | None) -> Column:
-    """Match keys of a row's raw state (and postcode state) against a filter state."""
-    canon = F.try_element_at(_canonical_lookup(), F.upper(state))
-    items = [F.when(canon.isNotNull(), F.struct(F.lit("c").alias("t"), canon.alias("k"))),
-             F.when(state.isNotNull(), F.struct(F.lit("n").alias("t"), F.upper(state).alias("k")))]
-    if pin_state is not None:
-        items.append(F.when(pin_state.isNotNull(), F.struct(F.lit("u").alias("t"), F.upper(pin_state).alias("k"))))
-    return F.array_compact(F.array(*items))
-
-
-def _filter_state_keys(state: Column, with_pin: bool) -> Column:
-    canonical = state.isin(list(CANONICAL_STATES))
-    items = [F.when(canonical, F.struct(F.lit("c").alias("t"), state.alias("k"))),
-             F.when(~canonical, F.struct(F.lit("n").alias("t"), F.upper(state).alias("k")))]
-    if with_pin:
-        items.append(F.struct(F.lit("u").alias("t"), F.upper(state).alias("k")))
-    return F.array_compact(F.array(*items))
-
-
 def answer_questions(questions: DataFrame, capabilities: DataFrame, regions: DataFrame,
                      records: DataFrame, desert_map_rows: DataFrame, k: int = 20) -> DataFrame:
     """Answer every answerable question: ranked facilities or desert rows, one row per result.
@@ -286,19 +260,18 @@ def answer_questions(questions: DataFrame, capabilities: DataFrame, regions: Dat
     fid = F.sha2(F.to_json(F.struct("_route", *key_cols)), 256)
     filters = filters.withColumn("_fid", fid)
 
-    # Facility filters: equi-join on capability and state keys, then the optional conditions.
+    # Facility filters: equi-join on capability and state keys (each record/filter pair once),
+    # then the optional conditions and the per-filter top k.
     ff = filters.where(F.col("_route") == "facility")
-    f_keys = ff.select("_fid", "capability", "district", "min_trust_score", "trust_level",
-                       F.explode(_filter_state_keys(F.col("state"), True)).alias("sk"))
-    rid = "_rid"
-    recs = records.where(F.size("matched_capabilities") > 0).withColumn(rid, F.monotonically_increasing_id())
-    r_keys = recs.select(rid, F.explode("matched_capabilities").alias("capability"),
-                         F.explode(_row_state_keys(F.col("state"), F.col("pin_state"))).alias("sk"))
-    pairs = r_keys.join(f_keys, ["capability", "sk"]).select(rid, "_fid", F.col("district").alias("_fd"),
-                                                             F.col("min_trust_score").alias("_fmin"),
-                                                             F.col("trust_level").alias("_flevel"))
-    pairs = pairs.dropDuplicates([rid, "_fid"])
-    hits = pairs.join(recs, rid)
+    f_keys = ff.select("_fid", "capability", F.col("district").alias("_fd"),
+                       F.col("min_trust_score").alias("_fmin"), F.col("trust_level").alias("_flevel"),
+                       F.explode(filter_state_keys(F.col("state"), True)).alias("sk"))
+    r_keys = (records.where(F.size("matched_capabilities") > 0)
+              .select("unique_id", "name", "trust_score", "trust_level", "explanation", "state", "district",
+                      "latitude", "longitude", "pin_district",
+                      F.explode("matched_capabilities").alias("capability"),
+                      F.explode(record_state_keys(F.col("state"), F.col("pin_state"))).alias("sk")))
+    hits = r_keys.join(f_keys, ["capability", "sk"])
     cond = ((F.col("_fd").isNull() | (F.col("_fd") == "") | (F.col("district") == F.col("_fd"))
              | (F.upper("pin_district") == F.upper("_fd")))
             & (F.col("_fmin").isNull() | (F.col("trust_score") >= F.col("_fmin")))
@@ -310,26 +283,21 @@ def answer_questions(questions: DataFrame, capabilities: DataFrame, regions: Dat
                    "trust_level", "state", "district", F.lit(None).cast("string").alias("capability"),
                    F.lit(None).cast("string").alias("status")))
 
-    # Desert filters: capability and status equal, state by spelling keys, exact district.
-    df_ = filters.where(F.col("_route") == "desert")
-    d_all = df_.where(~has["state"]).select("_fid", "capability", "desert_status", "district",
-                                            F.lit(None).cast("struct<t:string,k:string>").alias("sk"))
-    d_st = df_.where(has["state"]).select("_fid", "capability", "desert_status", "district",
-                                          F.explode(_filter_state_keys(F.col("state"), False)).alias("sk"))
-    rows = desert_map_rows.select(*DESERT_COLUMNS).withColumn("_drid", F.monotonically_increasing_id())
-    row_keys = rows.select("_drid", "capability", F.col("status").alias("desert_status"),
-                           F.explode(_row_state_keys(F.col("state"), None)).alias("sk"))
-    by_state = (row_keys.join(d_st.drop("district").withColumnRenamed("_fid", "_f"), ["capability", "desert_status", "sk"])
-                .select("_drid", "_f").dropDuplicates(["_drid", "_f"]))
-    by_all = (rows.select("_drid", "capability", F.col("status").alias("desert_status"))
-              .join(d_all.select("_fid", "capability", "desert_status"), ["capability", "desert_status"])
-              .select("_drid", F.col("_fid").alias("_f")))
-    d_hits = by_state.unionByName(by_all).join(rows, "_drid").join(
-        df_.select(F.col("_fid").alias("_f"), F.col("district").alias("_fd")), "_f")
+    # Desert filters: capability and status equal, state by spelling keys (or any state), exact district.
+    dfs = filters.where(F.col("_route") == "desert")
+    d_keys = dfs.select("_fid", "capability", "desert_status", F.col("district").alias("_fd"),
+                        F.when(has["state"], filter_state_keys(F.col("state"), False))
+                        .otherwise(F.array(F.struct(F.lit("*").alias("t"), F.lit("*").alias("k")))).alias("sks"))
+    d_keys = d_keys.select("*", F.explode("sks").alias("sk")).drop("sks")
+    rows = desert_map_rows.select(*DESERT_COLUMNS)
+    row_keys = rows.select("*", F.col("status").alias("desert_status"), F.explode(F.concat(
+        record_state_keys(F.col("state")),
+        F.array(F.struct(F.lit("*").alias("t"), F.lit("*").alias("k"))))).alias("sk"))
+    d_hits = row_keys.join(d_keys, ["capability", "desert_status", "sk"])
     d_hits = d_hits.where(F.col("_fd").isNull() | (F.col("_fd") == "") | (F.col("district") == F.col("_fd")))
-    wd = Window.partitionBy("_f").orderBy("state", "district")
+    wd = Window.partitionBy("_fid").orderBy("state", "district")
     des = (d_hits.withColumn("rank", F.row_number().over(wd))
-           .select(F.col("_f").alias("_fid"), F.lit("desert").alias("kind"), "rank",
+           .select("_fid", F.lit("desert").alias("kind"), "rank",
                    F.lit(None).cast("string").alias("unique_id"), F.lit(None).cast("string").alias("name"),
                    F.lit(None).cast("int").alias("trust_score"), F.lit(None).cast("string").alias("trust_level"),
                    "state", "district", "capability", "status"))

@@ -114,7 +114,8 @@ def leverage_reasons(queue: DataFrame, high_stakes=HIGH_STAKES_CAPABILITIES) ->
 def sort_queue(queue: DataFrame, sort: str = "leverage") -> DataFrame:
     """Re-sort an already limited queue; ties keep the queue's own order."""
     keys = {"leverage": [F.desc("leverage_score")], "trust": [F.asc("trust_score")],
-            "name": [F.collate(F.col("name"), "UNICODE").asc()]}
+            "name": [F.collate(F.col("name"), "UNICODE").asc()],
+            "district": [F.collate(F.col("district"), "UNICODE").asc()]}
     if sort not in keys:
         raise ValueError(f"sort must be one of {sorted(keys)}")
     in_order = Window.orderBy(F.desc("leverage_score"), "trust_score", "unique_id", "name", "explanation")

@@ -77,69 +77,83 @@ def _spelling_lookup() -> Column:
     return F.create_map(*[F.lit(x) for kv in by_upper.items() for x in kv])
 
 
-def _record_state_keys() -> Column:
-    """Keys under which a record can match a state filter.
+def record_state_keys(state: Column, pin_state: Column | None = None) -> Column:
+    """Keys under which a row can match a state filter; each names a different filter state.
 
     ``c``: canonical state of the raw spelling (matches a canonical filter);
     ``n``: upper raw state (matches a non-canonical filter, which only matches itself);
-    ``u``: upper postcode state (matches any filter by upper case).
+    ``u``: upper postcode state (matches any filter by upper case), left out when it
+    would name the same filter as ``c`` or ``n``, so no (row, filter) pair repeats.
     """
-    return F.array_compact(F.array(
-        F.when(F.try_element_at(_spelling_lookup(), F.upper("state")).isNotNull(),
-               F.struct(F.lit("c").alias("t"), F.try_element_at(_spelling_lookup(), F.upper("state")).alias("k"))),
-        F.when(F.col("state").isNotNull(), F.struct(F.lit("n").alias("t"), F.upper("state").alias("k"))),
-        F.when(F.col("pin_state").isNotNull(), F.struct(F.lit("u").alias("t"), F.upper("pin_state").alias("k")))))
+    canon = F.try_element_at(_spelling_lookup(), F.upper(state))
+    items = [F.when(canon.isNotNull(), F.struct(F.lit("c").alias("t"), canon.alias("k"))),
+             F.when(state.isNotNull(), F.struct(F.lit("n").alias("t"), F.upper(state).alias("k")))]
+    if pin_state is not None:
+        pu = F.upper(pin_state)
+        same = F.coalesce(pu == F.upper(canon), F.lit(False)) | F.coalesce(pu == F.upper(state), F.lit(False))
+        items.append(F.when(pin_state.isNotNull() & ~same, F.struct(F.lit("u").alias("t"), pu.alias("k"))))
+    return F.array_compact(F.array(*items))
+
+
+def filter_state_keys(state: Column, with_pin: bool = True) -> Column:
+    """Keys of a state filter, matching ``record_state_keys``."""
+    canonical = state.isin(list(CANONICAL_STATES))
+    items = [F.when(canonical, F.struct(F.lit("c").alias("t"), state.alias("k"))),
+             F.when(~canonical, F.struct(F.lit("n").alias("t"), F.upper(state).alias("k")))]
+    if with_pin:
+        items.append(F.struct(F.lit("u").alias("t"), F.upper(state).alias("k")))
+    return F.array_compact(F.array(*items))
 
 
-def _filter_state_keys(state: Column) -> Column:
-    canonical = state.isin(list(CANONICAL_STATES))
+def record_district_keys(district: Column, pin_district: Column) -> Column:
+    """Keys under which a row can match a district filter; each names a different filter.
+
+    ``p``: upper postcode district (case-insensitive match); ``r``: the raw district
+    (exact match), left out when it equals the postcode district ignoring case,
+    since ``p`` then covers every filter ``r`` would match.
+    """
+    pu = F.upper(pin_district)
     return F.array_compact(F.array(
-        F.when(canonical, F.struct(F.lit("c").alias("t"), state.alias("k"))),
-        F.when(~canonical, F.struct(F.lit("n").alias("t"), F.upper(state).alias("k"))),
-        F.struct(F.lit("u").alias("t"), F.upper(state).alias("k"))))
+        F.when(pin_district.isNotNull(), F.struct(F.lit("p").alias("t"), pu.alias("k"))),
+        F.when(district.isNotNull() & ~F.coalesce(F.upper(district) == pu, F.lit(False)),
+               F.struct(F.lit("r").alias("t"), district.alias("k")))))
 
 
 def ranked_search_all_regions(records: DataFrame, capabilities: DataFrame, regions: DataFrame,
                               k: int = 20) -> DataFrame:
     """Top-k search for every capability x (state, district) and every capability x state.
 
-    Each record emits its few match keys; filters emit theirs; an equi-join on
-    the keys (never a cross or theta join) pairs them, duplicates from several
-    matching keys are dropped, and ``row_number() <= k`` per filter keeps the
-    top k.  Spark runs that limit map-side before the shuffle, so a hot
-    state sends at most k rows per task.
+    Records and filters emit match keys; the record keys are mutually
+    exclusive, so an equi-join on them (never a cross or theta join) yields
+    each (record, filter) pair once, with no deduplication and no join back
+    to the records.  ``row_number() <= k`` per filter keeps the top k, which
+    Spark limits map-side before the shuffle, so a hot state sends at most k
+    rows per task.  The filter tables come from the region list and are small.
     """
-    rid = "_rid"
-    recs = (records.where(F.size("matched_capabilities") > 0)
-            .select(F.monotonically_increasing_id().alias(rid), "unique_id", "name", "trust_score",
-                    "trust_level", "explanation", "state", "district", "latitude", "longitude",
-                    "matched_capabilities", "pin_state", "pin_district"))
-    rec_keys = recs.select(rid, "district", "pin_district", F.explode(_record_state_keys()).alias("sk"))
+    cols = ["unique_id", "name", "trust_score", "trust_level", "explanation", "state", "district",
+            "latitude", "longitude", "matched_capabilities"]
+    recs = records.where(F.size("matched_capabilities") > 0)
     states = regions.select("state").distinct()
     state_keys = states.select(F.col("state").alias("state_filter"),
-                               F.explode(_filter_state_keys(F.col("state"))).alias("sk"))
-    # Record-state matches, one per (record, state filter).
-    state_hits = (rec_keys.join(state_keys, "sk").select(rid, "state_filter", "district", "pin_district")
-                  .dropDuplicates([rid, "state_filter"]))
-    # District filters: raw district equal, or postcode district equal ignoring case.
-    pairs = regions.select(F.col("state").alias("state_filter"), F.col("district").alias("district_filter"))
-    by_raw = state_hits.join(pairs, (state_hits.state_filter == pairs.state_filter)
-                             & (state_hits.district == pairs.district_filter)).select(
-        rid, pairs.state_filter, "district_filter")
-    pin_pairs = pairs.withColumn("_ud", F.upper("district_filter"))
-    by_pin = (state_hits.withColumn("_ud", F.upper("pin_district"))
-              .join(pin_pairs, ["state_filter", "_ud"]).select(rid, "state_filter", "district_filter"))
-    district_hits = by_raw.unionByName(by_pin).dropDuplicates([rid, "state_filter", "district_filter"])
-    state_only = state_hits.select(rid, "state_filter", F.lit(None).cast("string").alias("district_filter"))
-    hits = state_only.unionByName(district_hits)
-    # Capability filters: every name of the capability list a record has matched.
-    caps = capabilities.select(F.col("capability"))
-    rec_caps = recs.select(rid, F.explode("matched_capabilities").alias("capability")).join(
-        F.broadcast(caps), "capability", "left_semi")
-    matched = hits.join(rec_caps, rid).join(recs.drop("matched_capabilities"), rid)
+                               F.explode(filter_state_keys(F.col("state"))).alias("sk"))
+    state_hits = (recs.select(*cols, "pin_district",
+                              F.explode(record_state_keys(F.col("state"), F.col("pin_state"))).alias("sk"))
+                  .join(state_keys, "sk").drop("sk"))
+    pair_keys = regions.select(F.col("state").alias("state_filter"), F.col("district").alias("district_filter"),
+                               F.explode(F.array(
+                                   F.struct(F.lit("p").alias("t"), F.upper("district").alias("k")),
+                                   F.struct(F.lit("r").alias("t"), F.col("district").alias("k")))).alias("dk"))
+    district_hits = (state_hits.select("*", F.explode(record_district_keys(F.col("district"), F.col("pin_district")))
+                                       .alias("dk"))
+                     .join(pair_keys, ["state_filter", "dk"]).drop("dk"))
+    hits = (state_hits.withColumn("district_filter", F.lit(None).cast("string"))
+            .unionByName(district_hits).drop("pin_district"))
+    caps = capabilities.select("capability")
+    per_cap = (hits.select("*", F.explode("matched_capabilities").alias("capability"))
+               .join(F.broadcast(caps), "capability", "left_semi"))
     w = Window.partitionBy("capability", "state_filter", "district_filter").orderBy(
         F.desc("trust_score"), "unique_id", *_TAIL)
-    return (matched.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return (per_cap.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("capability", "state_filter", "district_filter", "rank", "unique_id", "name",
                     "trust_score", "trust_level"))
 

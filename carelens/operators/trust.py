@@ -15,6 +15,9 @@ per record:
 
 from __future__ import annotations
 
+import functools
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -126,12 +129,28 @@ def score_records(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
     Helper columns are pruned between layers so that every layer stays a
     narrow, code-generated projection.
     """
+    df = _with_blob(facilities, text_fields, carry)
+    layers = _scoring_layers(lexicon, tuple(rules), tuple(carry), keep_rule_flags,
+                             id(SparkContext._active_spark_context))
+    for columns in layers:
+        df = df.select(*columns)
+    return df
+
+
+@functools.lru_cache(maxsize=16)
+def _scoring_layers(lexicon: Lexicon, rules: tuple, carry: tuple[str, ...], keep_rule_flags: bool,
+                    _context_id: int) -> list[list]:
+    """The column lists of the scoring layers, built once per lexicon and rule set.
+
+    They depend only on the lexicon and rules (and the live SparkContext), so
+    every scoring job reuses the same few thousand Column objects.
+    """
     caps = lexicon.capabilities
     blob = F.col("_blob")
+    layers = []
     # Layer 2: one rlike per pattern.
     keep = ID_COLUMNS + list(carry)
-    hits = _with_blob(facilities, text_fields, carry).select(*keep, "_blob", *_pattern_flags(lexicon))
-
+    layers.append([*keep, "_blob", *_pattern_flags(lexicon)])
     # Layer 3: status, confidence, evidence and deciding pattern per capability.
     cap_cols = []
     for ci, cap in enumerate(caps):
@@ -148,7 +167,7 @@ def score_records(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
                 .otherwise(F.lit(UNCERTAIN_CONFIDENCE)))
         _, _, pat = _deciding(ci, cap)
         cap_cols += [status.alias(f"_st{ci}"), conf.alias(f"_cf{ci}"), pat.alias(f"_pt{ci}")]
-    decided = hits.select(*keep, "_blob", *cap_cols)
+    layers.append([*keep, "_blob", *cap_cols])
     # Evidence: one snippet per capability, cut with its deciding pattern only.
     # Offsets and the cut are separate projections to keep each generated method small.
     bounds = []
@@ -157,11 +176,16 @@ def score_records(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
         decided_ci = F.col(f"_pt{ci}").isNotNull()
         bounds += [F.when(decided_ci, start).alias(f"_s{ci}"), F.when(decided_ci, end).alias(f"_e{ci}")]
     per_cap = [f"_{k}{ci}" for ci in range(len(caps)) for k in ("st", "cf")]
-    located = decided.select(*keep, "_blob", *per_cap, *bounds)
-    evidence_cols = [F.when(F.col(f"_s{ci}").isNotNull(),
-                            window(blob, F.col(f"_s{ci}"), F.col(f"_e{ci}")))
-                     .otherwise(F.lit("")).alias(f"_ev{ci}") for ci in range(len(caps))]
-    detected = located.select(*keep, "_blob", *per_cap, *evidence_cols)
+    layers.append([*keep, "_blob", *per_cap, *bounds])
+    # The 16 windows are one transform over (start, end) pairs: that projection is then
+    # compiled on its own, outside the whole-stage function of the layers above.
+    pairs = F.array(*[F.struct(F.col(f"_s{ci}").alias("s"), F.col(f"_e{ci}").alias("e"))
+                      for ci in range(len(caps))]) if caps else F.array()
+    windows = F.transform(pairs, lambda x: F.when(x["s"].isNotNull(), window(blob, x["s"], x["e"]))
+                          .otherwise(F.lit("")))
+    layers.append([*keep, "_blob", *per_cap, windows.alias("_evs")])
+    layers.append([*keep, "_blob", *per_cap,
+                   *[F.col("_evs")[ci].alias(f"_ev{ci}") for ci in range(len(caps))]])
 
     # Layer 4: rule flags.
     nonempty = blob != ""
@@ -178,8 +202,7 @@ def score_records(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
     rule_cols = [F.coalesce(r.condition(view), F.lit(False)).alias(rule_flag(r.rule_id)) for r in rules]
     msg_cols = [r.message_col(view).alias(f"_m_{r.rule_id}") for r in rules if r.count is not None]
     ev_cols = [f"_ev{ci}" for ci in range(len(caps))]
-    ruled = detected.select(*keep, (blob != "").alias("_nonempty"), *per_cap, *ev_cols,
-                            *rule_cols, *msg_cols)
+    layers.append([*keep, (blob != "").alias("_nonempty"), *per_cap, *ev_cols, *rule_cols, *msg_cols])
 
     # Layer 5: outputs.
     def msg(r):
@@ -205,10 +228,10 @@ def score_records(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
                          F.lit(cap.name)) for ci, cap in enumerate(caps)], "string")
     audit = ([rule_flag(r.rule_id) for r in rules] + [f"_m_{r.rule_id}" for r in rules if r.count is not None]
              if keep_rule_flags else [])
-    scored = ruled.select(
+    layers.append([
         *keep, *audit, score.alias("trust_score"), cap_array.alias("caps"),
         positive.alias("positive_evidence"), contradictions.alias("contradictions"),
-        missing.alias("missing_supports"), matched.alias("matched_capabilities"))
+        missing.alias("missing_supports"), matched.alias("matched_capabilities")])
     level = (F.when(F.col("trust_score") >= HIGH_BAND, F.lit("High"))
              .when(F.col("trust_score") >= MEDIUM_BAND, F.lit("Medium")).otherwise(F.lit("Low")))
     first_positive = F.try_element_at("positive_evidence", F.lit(1))
@@ -216,11 +239,9 @@ def score_records(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
     explanation = F.when(level == "High", _sentence("High", F.coalesce(first_positive, F.lit(EXPLANATIONS["High"][1]))))
     for lv in ("Medium", "Low"):
         explanation = explanation.when(level == lv, _sentence(lv, F.coalesce(first_reason, F.lit(EXPLANATIONS[lv][1]))))
-    out = scored.withColumns({
-        "trust_level": level,
-        "explanation": explanation,
-    })
-    return out.select(*TRUST_COLUMNS, *audit, *carry)
+    layers.append(["*", level.alias("trust_level"), explanation.alias("explanation")])
+    layers.append([*TRUST_COLUMNS, *audit, *carry])
+    return layers
 
 
 def _sentence(level: str, finding: Column) -> Column:
@@ -233,13 +254,13 @@ def _sentence(level: str, finding: Column) -> Column:
 def _compact(items: list[tuple[Column, Column]], element_type: str) -> Column:
     """Array of the values whose condition holds, in order.
 
-    Built as a ``concat`` of one-element or empty arrays rather than a
-    higher-order filter, so it stays inside generated code.
+    ``array_compact`` keeps this final projection out of the whole-stage
+    function of the scoring layers, whose generated code would otherwise pass
+    the JVM's 64 KB method limit; Spark then generates and splits it on its own.
     """
-    empty = F.array().cast(f"array<{element_type}>")
     if not items:
-        return empty
-    return F.concat(*[F.when(cond, F.array(value)).otherwise(empty) for cond, value in items])
+        return F.array().cast(f"array<{element_type}>")
+    return F.array_compact(F.array(*[F.when(cond, value) for cond, value in items]))
 
 
 def facility_trust(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,

@@ -13,7 +13,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.lexicon import CRITICAL_CAPABILITIES
 from ..operators import coverage, questions, regions, review, search, trust, validation
 from ..operators import audit
 from ..sources.tables import read_snapshot, spread_for_cpu, write_snapshot
@@ -342,5 +341,3 @@ def review_table_counts(spark: SparkSession, locations: dict[str, str]) -> DataF
         counts.append((name, n))
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
-
-__all__ = [name for name in dir() if not name.startswith("_")] + ["CRITICAL_CAPABILITIES"]
