@@ -265,7 +265,12 @@ def _compact(items: list[tuple[Column, Column]], element_type: str) -> Column:
 
 def facility_trust(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
                    rules=DEFAULT_RULES) -> DataFrame:
-    """The facility_trust table: one scored row per facilities row, 14 columns."""
+    """The facility_trust table: one scored row per facilities row, 14 columns.
+
+    Write the result (or read the stored table) before filtering it: Catalyst
+    pushes a filter through these projections and would inline the scoring
+    expressions into it once per reference.
+    """
     return score_records(facilities, lexicon, rules).select(*TRUST_COLUMNS)
 
 

@@ -81,8 +81,11 @@ def test_matches_plain_python_scorer_on_odd_rows(spark, odd_dir):
     _compare(spark, os.path.join(odd_dir, "facilities.parquet"))
 
 
-def test_properties(spark, sf001):
-    t = facility_trust(read_facilities(spark, os.path.join(sf001, "facilities.parquet")))
+def test_properties(spark, sf001, scratch):
+    # Filters run on the written table, as the jobs do: a filter on the scoring plan itself
+    # would be pushed into its projections and inline the evidence expressions.
+    facility_trust(read_facilities(spark, os.path.join(sf001, "facilities.parquet"))).write.parquet(scratch + "/t")
+    t = spark.read.parquet(scratch + "/t")
     bad = t.where((F.col("trust_score") < 0) | (F.col("trust_score") > 93) | (F.size("caps") != 16)
                   | F.exists("caps", lambda c: (c["evidence"] != "") & (c["status"] == "uncertain")))
     assert bad.count() == 0
