@@ -80,9 +80,14 @@ class Workspace:
         return table_location(self.tables_dir, name)
 
     def table(self, name: str) -> DataFrame:
+        """An input table, spread over the cluster's cores when it arrives in fewer splits.
+
+        Column pruning passes through the round-robin repartition, so only the
+        columns a job uses are moved.
+        """
         if name == "facilities":
-            return read_facilities(self.spark, self.location(name))
-        return read_table(self.spark, self.location(name))
+            return spread_for_cpu(read_facilities(self.spark, self.location(name)))
+        return spread_for_cpu(read_table(self.spark, self.location(name)))
 
     # Derived tables -----------------------------------------------------------
     def derived_location(self, name: str) -> str:
@@ -96,7 +101,7 @@ class Workspace:
 
     def build_trust_records(self) -> DataFrame:
         """Scored facilities rows with their postcode region and resolved region."""
-        facilities = spread_for_cpu(self.table("facilities"))
+        facilities = self.table("facilities")
         with_pins = resolve_regions(attach_postcode_region(
             facilities, dedupe_postcodes(self.table("pincode_directory"))))
         with_pins = with_pins.select(
