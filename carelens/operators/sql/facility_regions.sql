@@ -47,7 +47,7 @@ flagged AS (
                                        THEN TRY_CAST(trim(f.address_zipOrPostcode, ' ' || chr(9) || chr(10) || chr(13)) AS BIGINT) END
   LEFT JOIN aliases a ON lower(trim(f.address_stateOrRegion, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) = a.alias
   LEFT JOIN aliases pa ON lower(trim(p.pin_state)) = pa.alias
-), judged AS (
+), tested AS (
   SELECT *,
     (raw_district IS NULL OR city_v = '' OR starts_with(city_v, '{') OR contains(city_v, '[') OR contains(city_v, ']')
      OR contains(city_v, '"') OR lower(city_v) IN ('na', 'n.a.', 'n/a', 'none', 'nil', '-', 'null')
@@ -70,4 +70,4 @@ SELECT unique_id, raw_state, raw_district, postcode, pin_state, pin_district,
        WHEN NOT pin_bad THEN array_to_string(list_transform(string_split_regex(pd_v, '\s+'),
                                                            lambda w: upper(w[1]) || lower(w[2:])), ' ')
   END AS district
-FROM judged
+FROM tested

@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with reference results as multisets of rows."""
+"""Helpers to compare Spark results with expected results as multisets of rows."""
 
 from __future__ import annotations
 
