@@ -4,7 +4,8 @@ Adaptive execution re-plans joins and partition counts from runtime sizes
 (broadcasting only sides measured small, splitting skewed partitions), the
 session time zone is UTC, and per-call call-site capture of the Python API is
 off: the scoring plan is built from a few thousand column expressions, and
-capturing a stack for each costs seconds per job.
+capturing a stack for each costs time per job.  The web UI is off by default;
+pass ``spark.ui.enabled=true`` to turn it on.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
