@@ -39,3 +39,36 @@ def test_decision_ingest_matches_batch_append(spark, sf001, scratch):
     streaming.ingest_decisions(spark, requests, stream_log, os.path.join(scratch, "q"), os.path.join(scratch, "ck"))
     streaming.ingest_decisions(spark, requests, stream_log, os.path.join(scratch, "q"), os.path.join(scratch, "ck2"))
     assert same_multiset(rows_of_spark(spark.read.parquet(stream_log)), rows_of_spark(want))
+
+
+def test_desert_stream_resumes_to_the_batch_table(spark, sf001, scratch):
+    from carelens.operators.coverage import district_deserts
+    from carelens.sources.tables import read_snapshot
+
+    df, parts = _split(spark, os.path.join(sf001, "facilities.parquet"), os.path.join(scratch, "parts"), 2)
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    out, ck = os.path.join(scratch, "deserts"), os.path.join(scratch, "ck")
+    for i, part in enumerate(parts):
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(part, name), os.path.join(inbox, f"{i}-{name}"))
+        streaming.stream_deserts(spark, inbox, out, ck)
+    want = district_deserts(facility_trust(df))
+    assert same_multiset(rows_of_spark(read_snapshot(spark, out)), rows_of_spark(want))
+
+
+def test_answer_stream_adds_each_question_once(spark, sf001, scratch):
+    from carelens.operators.coverage import desert_map_all
+    from carelens.operators.questions import ANSWER_COLUMNS, answer_questions
+    from carelens.plans.workspace import Workspace
+
+    ws = Workspace(spark, sf001)
+    lookups = (ws.capability_list(), ws.region_list(), ws.trust_records(), ws.deserts(), ws.trust())
+    out = os.path.join(scratch, "answers")
+    for ck in ("ck1", "ck2"):
+        # A second stream over the same questions (a fresh checkpoint) must add nothing.
+        streaming.stream_answers(spark, ws.location("questions"), *lookups, out, os.path.join(scratch, ck))
+    want = answer_questions(ws.table("questions"), lookups[0], lookups[1], lookups[2],
+                            desert_map_all(lookups[3], lookups[4])).select(*ANSWER_COLUMNS)
+    assert same_multiset(rows_of_spark(spark.read.parquet(out)), rows_of_spark(want))
