@@ -12,6 +12,7 @@ stored snapshot also cuts the long scoring lineage out of every later plan.
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,20 @@ from ..operators.trust import TRUST_COLUMNS, score_records
 from ..sources.tables import (read_facilities, read_snapshot, read_table, snapshot_exists,
                               spread_for_cpu, table_location, work_root, write_snapshot)
 
-# Part of every snapshot key: bump when a change alters what a derived table holds.
-DERIVED_VERSION = "1"
+def _code_version() -> str:
+    """Hash of the modules that define derived tables, so a code change gives new snapshots."""
+    package = Path(__file__).resolve().parent.parent
+    parts = sorted(list((package / "functions").glob("*.py")) + list((package / "operators").glob("*.py"))
+                   + [package / "plans" / "workspace.py"])
+    digest = hashlib.sha256()
+    for path in parts:
+        digest.update(path.name.encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:16]
+
+
+# Part of every snapshot key.
+DERIVED_VERSION = _code_version()
 # Session setting naming the folder for derived tables (default: under spark.checkpoint.dir).
 ROOT_SETTING = "carelens.derived.root"
 
