@@ -120,17 +120,23 @@ def _deciding(ci: int, cap) -> tuple[Column, Column, Column]:
 
 def score_records(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
                   rules=DEFAULT_RULES, text_fields=TEXT_FIELDS,
-                  keep_rule_flags: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+                  keep_rule_flags: bool = False, carry: tuple[str, ...] = (),
+                  keep_pattern_hits: bool = False) -> DataFrame:
     """Score every facilities row: the 14 trust columns, one row per input row.
 
     With ``keep_rule_flags`` the boolean rule flags (``rule_flag``) and the
     message columns ``_m_<rule>`` of counted messages are kept for audits.
     Columns named in ``carry`` are passed through unchanged, after the trust columns.
+    With ``keep_pattern_hits`` two more columns follow: ``pattern_hits``, one
+    boolean per lexicon pattern in ``Lexicon.patterns()`` order, and
+    ``deciding_patterns``, per capability the index of the pattern that
+    supplied its evidence (NULL when uncertain); the lexicon audit then needs
+    no second pass over the text.
     Helper columns are pruned between layers so that every layer stays a
     narrow, code-generated projection.
     """
     df = _with_blob(facilities, text_fields, carry)
-    layers = _scoring_layers(lexicon, tuple(rules), tuple(carry), keep_rule_flags,
+    layers = _scoring_layers(lexicon, tuple(rules), tuple(carry), keep_rule_flags, keep_pattern_hits,
                              id(SparkContext._active_spark_context))
     for columns in layers:
         df = df.select(*columns)
@@ -139,7 +145,7 @@ def score_records(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
 
 @functools.lru_cache(maxsize=16)
 def _scoring_layers(lexicon: Lexicon, rules: tuple, carry: tuple[str, ...], keep_rule_flags: bool,
-                    _context_id: int) -> list[list]:
+                    keep_pattern_hits: bool, _context_id: int) -> list[list]:
     """The column lists of the scoring layers, built once per lexicon and rule set.
 
     They depend only on the lexicon and rules (and the live SparkContext), so
@@ -167,7 +173,24 @@ def _scoring_layers(lexicon: Lexicon, rules: tuple, carry: tuple[str, ...], keep
                 .otherwise(F.lit(UNCERTAIN_CONFIDENCE)))
         _, _, pat = _deciding(ci, cap)
         cap_cols += [status.alias(f"_st{ci}"), conf.alias(f"_cf{ci}"), pat.alias(f"_pt{ci}")]
-    layers.append([*keep, "_blob", *cap_cols])
+    hit_cols = []
+    if keep_pattern_hits:
+        index = {(cap, kind, pos): j for j, (cap, kind, pos, _) in enumerate(lexicon.patterns())}
+        names = {c.name: ci for ci, c in enumerate(caps)}
+        flags = [F.col(hit_flag(names[cap], kind, pos)) for cap, kind, pos, _ in lexicon.patterns()]
+        deciding = []
+        for ci, cap in enumerate(caps):
+            dk, dp, _ = _deciding(ci, cap)
+            j = None
+            for kind, plist in (("negation", cap.negation), ("positive", cap.positive)):
+                for pos in range(1, len(plist) + 1):
+                    c = (dk == kind) & (dp == pos)
+                    j = F.when(c, F.lit(index[(cap.name, kind, pos)])) if j is None else j.when(
+                        c, F.lit(index[(cap.name, kind, pos)]))
+            deciding.append(F.lit(None).cast("int") if j is None else j)
+        hit_cols = [F.array(*flags).alias("pattern_hits"), F.array(*deciding).alias("deciding_patterns")]
+        keep = keep + ["pattern_hits", "deciding_patterns"]
+    layers.append([*keep[:len(keep) - len(hit_cols)], "_blob", *cap_cols, *hit_cols])
     # Evidence: one snippet per capability, cut with its deciding pattern only.
     # Offsets and the cut are separate projections to keep each generated method small.
     bounds = []
@@ -240,7 +263,7 @@ def _scoring_layers(lexicon: Lexicon, rules: tuple, carry: tuple[str, ...], keep
     for lv in ("Medium", "Low"):
         explanation = explanation.when(level == lv, _sentence(lv, F.coalesce(first_reason, F.lit(EXPLANATIONS[lv][1]))))
     layers.append(["*", level.alias("trust_level"), explanation.alias("explanation")])
-    layers.append([*TRUST_COLUMNS, *audit, *carry])
+    layers.append([*TRUST_COLUMNS, *audit, *carry, *(["pattern_hits", "deciding_patterns"] if keep_pattern_hits else [])])
     return layers
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import coverage, questions, regions, review, search, trust, validation
 from ..operators import audit
-from ..sources.tables import read_snapshot, spread_for_cpu, write_snapshot
+from ..sources.tables import read_snapshot, write_snapshot
 from .workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -58,7 +58,7 @@ def contradiction_rule_counts(spark, tables_dir) -> DataFrame:
 
 
 def pattern_hit_counts(spark, tables_dir) -> DataFrame:
-    return audit.pattern_hit_counts(spread_for_cpu(_ws(spark, tables_dir).table("facilities")))
+    return audit.pattern_hit_counts_from_records(_ws(spark, tables_dir).trust_records())
 
 
 def capability_list(spark, tables_dir) -> DataFrame:

@@ -121,10 +121,10 @@ class Workspace:
             "*", F.col("address_zipOrPostcode").alias("postcode"),
             F.col("source").alias("region_source"), F.col("resolved_state").alias("region_state"),
             F.col("resolved_district").alias("region_district"))
-        return score_records(with_pins, carry=tuple(REGION_COLUMNS))
+        return score_records(with_pins, carry=tuple(REGION_COLUMNS), keep_pattern_hits=True)
 
     def trust_records(self) -> DataFrame:
-        """Trust records (14 columns) plus ``REGION_COLUMNS``; one per facilities row."""
+        """Trust records (14 columns), ``REGION_COLUMNS`` and pattern hits; one per facilities row."""
         return self._stored("trust_records", self.build_trust_records)
 
     def trust(self) -> DataFrame:

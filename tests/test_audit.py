@@ -67,3 +67,14 @@ def test_pattern_hit_counts(spark, sf001):
                     break
     for key, (_, n_dec) in got.items():
         assert n_dec == deciding.get(key, 0), key
+
+
+def test_pattern_hits_stored_with_records_give_the_same_counts(spark, sf001):
+    from carelens.operators.audit import pattern_hit_counts_from_records
+    from carelens.plans.workspace import Workspace
+
+    ws = Workspace(spark, sf001)
+    fac = read_facilities(spark, os.path.join(sf001, "facilities.parquet"))
+    direct = sorted(tuple(r) for r in pattern_hit_counts(fac).collect())
+    stored = sorted(tuple(r) for r in pattern_hit_counts_from_records(ws.trust_records()).collect())
+    assert direct == stored
