@@ -89,18 +89,31 @@ def _pattern_flags(lexicon: Lexicon) -> list[Column]:
 
 def pattern_hits(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
                  text_fields=TEXT_FIELDS) -> DataFrame:
-    """Per record: one hit flag per pattern and, per capability, the deciding pattern.
-
-    Columns: the hit flags (``hit_flag``) and ``_dk<i>``/``_dp<i>``, the kind and
-    1-based position of capability i's deciding pattern (NULL when uncertain).
-    """
+    """Per record: ``pattern_hits`` (one boolean per pattern, ``Lexicon.patterns()`` order) and
+    ``deciding_patterns`` (per capability, the index of the pattern that decides it, or NULL)."""
     hits = _with_blob(facilities, text_fields).select("_blob", *_pattern_flags(lexicon))
-    flag_names = [c for c in hits.columns if c != "_blob"]
+    return hits.select(*_pattern_arrays(lexicon))
+
+
+def _pattern_arrays(lexicon: Lexicon) -> list[Column]:
+    """The ``pattern_hits`` and ``deciding_patterns`` columns, from the hit flag columns."""
+    caps = lexicon.capabilities
+    index = {(cap, kind, pos): j for j, (cap, kind, pos, _) in enumerate(lexicon.patterns())}
+    names = {c.name: ci for ci, c in enumerate(caps)}
+    flags = [F.col(hit_flag(names[cap], kind, pos)) for cap, kind, pos, _ in lexicon.patterns()]
     deciding = []
-    for ci, cap in enumerate(lexicon.capabilities):
-        dk, dp, _ = _deciding(ci, cap)
-        deciding += [dk.alias(f"_dk{ci}"), dp.alias(f"_dp{ci}")]
-    return hits.select(*flag_names, *deciding)
+    for ci, cap in enumerate(caps):
+        j = None
+        for kind, plist in (("negation", cap.negation), ("positive", cap.positive)):
+            for pos in range(1, len(plist) + 1):
+                c = F.col(hit_flag(ci, kind, pos))
+                j = F.when(c, F.lit(index[(cap.name, kind, pos)])) if j is None else j.when(
+                    c, F.lit(index[(cap.name, kind, pos)]))
+        deciding.append(F.lit(None).cast("int") if j is None else j)
+    empty_flags = F.array().cast("array<boolean>")
+    empty_ints = F.array().cast("array<int>")
+    return [(F.array(*flags) if flags else empty_flags).alias("pattern_hits"),
+            (F.array(*deciding) if deciding else empty_ints).alias("deciding_patterns")]
 
 
 def _deciding(ci: int, cap) -> tuple[Column, Column, Column]:
@@ -175,20 +188,7 @@ def _scoring_layers(lexicon: Lexicon, rules: tuple, carry: tuple[str, ...], keep
         cap_cols += [status.alias(f"_st{ci}"), conf.alias(f"_cf{ci}"), pat.alias(f"_pt{ci}")]
     hit_cols = []
     if keep_pattern_hits:
-        index = {(cap, kind, pos): j for j, (cap, kind, pos, _) in enumerate(lexicon.patterns())}
-        names = {c.name: ci for ci, c in enumerate(caps)}
-        flags = [F.col(hit_flag(names[cap], kind, pos)) for cap, kind, pos, _ in lexicon.patterns()]
-        deciding = []
-        for ci, cap in enumerate(caps):
-            dk, dp, _ = _deciding(ci, cap)
-            j = None
-            for kind, plist in (("negation", cap.negation), ("positive", cap.positive)):
-                for pos in range(1, len(plist) + 1):
-                    c = (dk == kind) & (dp == pos)
-                    j = F.when(c, F.lit(index[(cap.name, kind, pos)])) if j is None else j.when(
-                        c, F.lit(index[(cap.name, kind, pos)]))
-            deciding.append(F.lit(None).cast("int") if j is None else j)
-        hit_cols = [F.array(*flags).alias("pattern_hits"), F.array(*deciding).alias("deciding_patterns")]
+        hit_cols = _pattern_arrays(lexicon)
         keep = keep + ["pattern_hits", "deciding_patterns"]
     layers.append([*keep[:len(keep) - len(hit_cols)], "_blob", *cap_cols, *hit_cols])
     # Evidence: one snippet per capability, cut with its deciding pattern only.
