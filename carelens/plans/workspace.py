@@ -22,7 +22,7 @@ from ..operators.regions import (attach_postcode_region, dedupe_postcodes, facil
                                  list_regions, resolve_regions)
 from ..operators.search import list_capabilities
 from ..operators.trust import TRUST_COLUMNS, score_records
-from ..sources.tables import (read_facilities, read_snapshot, read_table, snapshot_exists,
+from ..sources.tables import (read_facilities, read_table, snapshot_exists,
                               spread_for_cpu, table_location, work_root, write_snapshot)
 
 def _code_version() -> str:
@@ -48,6 +48,8 @@ REGION_COLUMNS = ["postcode", "pin_state", "pin_district", "region_source", "reg
 
 
 _FINGERPRINTS: dict[tuple[str, tuple[str, ...]], str] = {}
+# (application id, location) of snapshots known to be complete.
+_CONFIRMED: set[tuple[str, str]] = set()
 
 
 def _fingerprint(spark: SparkSession, locations: list[str]) -> str:
@@ -107,10 +109,18 @@ class Workspace:
         return f"{self.root}/{name}"
 
     def _stored(self, name: str, build) -> DataFrame:
+        """The snapshot ``name``, built and written first if no completed one exists.
+
+        A snapshot confirmed once is remembered for the application, so later
+        jobs skip the marker probe.
+        """
         loc = self.derived_location(name)
-        if not snapshot_exists(self.spark, loc):
-            write_snapshot(build(), loc)
-        return read_snapshot(self.spark, loc)
+        key = (self.spark.sparkContext.applicationId, loc)
+        if key not in _CONFIRMED:
+            if not snapshot_exists(self.spark, loc):
+                write_snapshot(build(), loc)
+            _CONFIRMED.add(key)
+        return self.spark.read.parquet(loc)
 
     def build_trust_records(self) -> DataFrame:
         """Scored facilities rows with their postcode region and resolved region."""
