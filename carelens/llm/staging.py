@@ -15,6 +15,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def shared_location(spark: SparkSession, name: str) -> str:
+    """A new location in the shared folder."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet and read it back.
 
@@ -22,6 +27,6 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     use runs the earlier steps again.
     """
     spark = df.sparkSession
-    location = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    location = shared_location(spark, name)
     df.write.parquet(location)
     return spark.read.schema(df.schema).parquet(location)
