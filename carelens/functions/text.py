@@ -44,7 +44,8 @@ def required_literal(pattern: str) -> str:
     Only simple patterns are read: any group or alternation gives ''.  Escaped
     punctuation counts as literal; classes, ``.``, anchors and escapes such as
     ``\\b`` end a run; a ``?``, ``*`` or ``{`` quantifier removes the character it
-    applies to.  The longest remaining run is returned.
+    applies to, and every quantifier ends the run.  Other escapes with letters or digits
+    may stand for any character, so they give ''.  The longest remaining run is returned.
     """
     if "|" in pattern or "(" in pattern:
         return ""
@@ -54,6 +55,8 @@ def required_literal(pattern: str) -> str:
         lit = None
         if c == "\\" and i + 1 < len(pattern):
             nxt = pattern[i + 1]
+            if nxt.isalnum() and nxt not in "AbBdDsSwWZ":
+                return ""
             lit = nxt if not nxt.isalnum() else None
             i += 2
         elif c == "[":
@@ -67,7 +70,10 @@ def required_literal(pattern: str) -> str:
             cur = ""
             continue
         elif c == "+":
+            # The character is there at least once; how often is open, so what follows starts a new run.
             i += 1
+            runs.append(cur)
+            cur = ""
             continue
         else:
             lit = c

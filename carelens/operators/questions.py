@@ -138,10 +138,12 @@ def _score_field(v):
     as_text = F.when(k == "STRING", F.call_function("variant_get", x, F.lit("$"), F.lit("string")))
     as_num = F.when(k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT", "BIGINT", "INT", "SMALLINT", "TINYINT"),
                     F.call_function("variant_get", x, F.lit("$"), F.lit("double")))
-    whole = as_num.isNotNull() & (F.floor(as_num) == as_num) & (F.abs(as_num) < 2.0 ** 31)
-    digits = as_text.rlike(r"^[0-9]{1,9}$")
+    whole = as_num.isNotNull() & (F.floor(as_num) == as_num)
+    digits = as_text.rlike(r"^[0-9]+$")
     ok = k.isin("missing", "null") | whole | F.coalesce(digits, F.lit(False))
-    val = F.when(whole, as_num.cast("int")).when(digits, as_text.cast("int"))
+    # Scores beyond the column's range are out of any valid range too; they stay so at its edge.
+    number = F.when(whole, as_num).when(digits, as_text.cast("double"))
+    val = F.when(number.isNotNull(), F.greatest(F.least(number, F.lit(2.0**31 - 1)), F.lit(-2.0**31)).cast("int"))
     return ok, val
 
 
@@ -153,7 +155,10 @@ def _enum_field(v, key, allowed):
 def response_filters(questions: DataFrame) -> DataFrame:
     """Typed six-field filter read from each question's stored response, or ``usable`` false."""
     text = response_text(F.col("response"))
-    v = F.call_function("try_parse_json", text)
+    # The parser stops after the first value; a closing mark behind it shows that nothing else followed.
+    both = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(', "end"]')))
+    closed = F.call_function("try_variant_get", both, F.lit("$[1]"), F.lit("string")) == "end"
+    v = F.when(closed, F.call_function("variant_get", both, F.lit("$[0]"), F.lit("variant")))
     parsed = questions.select("question_id", F.col("response").isNull().alias("_none"),
                               text.alias("_text"), v.alias("_v"))
     is_object = F.coalesce(F.call_function("schema_of_variant", F.col("_v")).startswith("OBJECT"), F.lit(False))

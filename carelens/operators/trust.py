@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import functools
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -150,7 +149,7 @@ def score_records(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
     """
     df = _with_blob(facilities, text_fields, carry)
     layers = _scoring_layers(lexicon, tuple(rules), tuple(carry), keep_rule_flags, keep_pattern_hits,
-                             id(SparkContext._active_spark_context))
+                             facilities.sparkSession.sparkContext.applicationId)
     for columns in layers:
         df = df.select(*columns)
     return df
@@ -158,10 +157,10 @@ def score_records(facilities: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
 
 @functools.lru_cache(maxsize=16)
 def _scoring_layers(lexicon: Lexicon, rules: tuple, carry: tuple[str, ...], keep_rule_flags: bool,
-                    keep_pattern_hits: bool, _context_id: int) -> list[list]:
+                    keep_pattern_hits: bool, _application: str) -> list[list]:
     """The column lists of the scoring layers, built once per lexicon and rule set.
 
-    They depend only on the lexicon and rules (and the live SparkContext), so
+    They depend only on the lexicon and rules (and the running application), so
     every scoring job reuses the same few thousand Column objects.
     """
     caps = lexicon.capabilities

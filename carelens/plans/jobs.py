@@ -9,6 +9,7 @@ over a whole table set unattended; callers pass their own values.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +30,14 @@ def _ws(spark: SparkSession, tables_dir: str) -> Workspace:
 def facility_trust_build(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Score every facility record and write the facility_trust table (replaced whole).
 
-    Logs the row count and the 20 lowest-scored records.  Returns the written table.
+    Every call scores the present records; later jobs read what it wrote.  ``output`` names a
+    further place for the table.  Logs the row count and the 20 lowest-scored records.
     """
-    ws = _ws(spark, tables_dir)
-    output = output or ws.derived_location("facility_trust")
-    write_snapshot(ws.trust(), output)
-    written = read_snapshot(spark, output)
-    log.info("facility_trust: %d rows at %s", written.count(), output)
+    written = _ws(spark, tables_dir).rebuild_trust()
+    if output:
+        write_snapshot(written, output)
+        written = read_snapshot(spark, output)
+    log.info("facility_trust: %d rows", written.count())
     for row in trust.lowest_trust(written, 20).collect():
         log.info("lowest trust: %s", row.asDict())
     return written
@@ -85,12 +87,13 @@ def readiness_summary(spark, tables_dir) -> DataFrame:
 def district_desert_build(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Classify every raw region and critical capability and write district_desert (replaced whole).
 
-    Logs the row count per capability and status and a sample of data deserts.
+    ``output`` names a further place for the table.  Logs the row count per capability and
+    status and a sample of data deserts.
     """
-    ws = _ws(spark, tables_dir)
-    output = output or ws.derived_location("district_desert_out")
-    write_snapshot(ws.deserts(), output)
-    written = read_snapshot(spark, output)
+    written = _ws(spark, tables_dir).rebuild_deserts()
+    if output:
+        write_snapshot(written, output)
+        written = read_snapshot(spark, output)
     for row in coverage.desert_distribution(written).collect():
         log.info("deserts: %s", row.asDict())
     for row in coverage.filter_deserts(written, "data_desert", limit=20).collect():
@@ -312,32 +315,27 @@ def validate_actions(spark, tables_dir) -> DataFrame:
     return validation.validate_actions(ws.table("action_requests"), ws.table("facilities"))
 
 
-def table_status(spark, tables_dir, locations: dict[str, str] | None = None) -> DataFrame:
-    """Row counts of the derived tables and the logs; NULL for a table that cannot be read.
+def table_status(spark, tables_dir) -> DataFrame:
+    """Row counts of the derived tables and the logs; NULL for a table that is missing or unreadable.
 
-    By default the derived tables are those written by the two build jobs for
-    these inputs (built first if missing) and the logs are the input logs.
+    The derived tables are those that the two build jobs wrote for the present inputs; none is built here.
     """
     ws = _ws(spark, tables_dir)
-    if locations is None:
-        ws.trust_records()
-        ws.deserts()
-        locations = {"facility_trust": ws.derived_location("trust_records"),
-                     "district_desert": ws.derived_location("district_desert"),
-                     "planner_actions": ws.location("planner_actions"),
-                     "review_decisions": ws.location("review_decisions")}
-    return review_table_counts(spark, locations)
-
-
-def review_table_counts(spark: SparkSession, locations: dict[str, str]) -> DataFrame:
-    """One row per named table location with its row count, NULL when it cannot be read."""
+    return table_counts(spark, {
+        "facility_trust": lambda: read_snapshot(spark, ws.derived_location("trust_records")),
+        "district_desert": lambda: read_snapshot(spark, ws.derived_location("district_desert")),
+        "planner_actions": lambda: ws.table("planner_actions"),
+        "review_decisions": lambda: ws.table("review_decisions")})
+
+
+def table_counts(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]]) -> DataFrame:
+    """One row per named table with its row count, NULL when reading it fails."""
     counts = []
-    for name, loc in locations.items():
+    for name, read in tables.items():
         try:
-            n = spark.read.parquet(loc).count()
-        except Exception as exc:
-            log.warning("table %s at %s unreadable: %s", name, loc, exc)
+            n = read().count()
+        except Exception as fault:
+            log.warning("table %s is unreadable: %s", name, fault)
             n = None
         counts.append((name, n))
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
-

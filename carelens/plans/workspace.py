@@ -4,8 +4,8 @@ Scoring is the expensive step (dozens of regular expressions per record), so,
 as in any serving setup, trust records and deserts are computed once per input
 version, written as Parquet snapshots under the shared working folder
 (``spark.checkpoint.dir``) and read back by every later job.  A snapshot is
-keyed by a fingerprint of the input files (path, size, modification time), so
-changed inputs give new snapshots and stale ones are never read.  Reading a
+keyed by a fingerprint of the input files (path, size, modification time), taken
+anew by every job, so changed inputs give new snapshots and stale ones are never read.  Reading a
 stored snapshot also cuts the long scoring lineage out of every later plan.
 """
 
@@ -22,9 +22,10 @@ from ..operators.regions import (attach_postcode_region, dedupe_postcodes, facil
                                  list_regions, resolve_regions)
 from ..operators.search import list_capabilities
 from ..operators.trust import TRUST_COLUMNS, score_records
-from ..sources.tables import (read_facilities, read_table, snapshot_exists,
+from ..sources.tables import (read_facilities, read_snapshot, read_table, snapshot_exists,
                               spread_for_cpu, table_location, work_root, write_snapshot)
 
+
 def _code_version() -> str:
     """Hash of the modules that define derived tables, so a code change gives new snapshots."""
     package = Path(__file__).resolve().parent.parent
@@ -47,30 +48,18 @@ REGION_COLUMNS = ["postcode", "pin_state", "pin_district", "region_source", "reg
                   "region_district"]
 
 
-_FINGERPRINTS: dict[tuple[str, tuple[str, ...]], str] = {}
-# (application id, location) of snapshots known to be complete.
-_CONFIRMED: set[tuple[str, str]] = set()
-
-
 def _fingerprint(spark: SparkSession, locations: list[str]) -> str:
     """Hash of the input files' paths, sizes and modification times.
 
-    The listing uses the ``binaryFile`` source without its content column, so
-    no file is opened.  It is taken once per session: inputs are assumed not
-    to change while a session runs, and a new session checks again.
+    The listing uses the ``binaryFile`` source without its content column, so no file is
+    opened, and sums a hash per file, so one row comes back however many files there are.
     """
-    memo_key = (spark.sparkContext.applicationId, tuple(locations))
-    if memo_key in _FINGERPRINTS:
-        return _FINGERPRINTS[memo_key]
-    parts = []
-    for loc in locations:
-        files = (spark.read.format("binaryFile").load(loc)
-                 .select("path", "length", "modificationTime").orderBy("path").collect())
-        parts.append(loc + "|" + ";".join(f"{r[0]},{r[1]},{r[2]}" for r in files))
-    parts.append(DERIVED_VERSION)
-    key = hashlib.sha256("\n".join(parts).encode()).hexdigest()[:24]
-    _FINGERPRINTS[memo_key] = key
-    return key
+    parts = [DERIVED_VERSION]
+    for location in locations:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
+        file = F.xxhash64("path", "length", "modificationTime")
+        parts.append(f"{location}|{files.agg(F.count('*'), F.sum(file.cast('decimal(38,0)'))).first()}")
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:24]
 
 
 class Workspace:
@@ -84,47 +73,40 @@ class Workspace:
     def __init__(self, spark: SparkSession, tables_dir: str, root: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir.rstrip("/")
-        if root is None:
-            key = _fingerprint(spark, [self.location("facilities"), self.location("pincode_directory")])
-            base = spark.conf.get(ROOT_SETTING, None) or f"{work_root(spark)}/carelens-derived"
-            root = f"{base.rstrip('/')}/{key}"
-        self.root = root.rstrip("/")
+        self._root = root
+
+    @property
+    def root(self) -> str:
+        """The folder of the derived tables; the inputs are looked at only when one is asked for."""
+        if self._root is None:
+            key = _fingerprint(self.spark, [self.location("facilities"), self.location("pincode_directory")])
+            base = self.spark.conf.get(ROOT_SETTING, None) or f"{work_root(self.spark)}/carelens-derived"
+            self._root = f"{base.rstrip('/')}/{key}"
+        return self._root.rstrip("/")
 
     # Inputs -----------------------------------------------------------------
     def location(self, name: str) -> str:
         return table_location(self.tables_dir, name)
 
     def table(self, name: str) -> DataFrame:
-        """An input table, spread over the cluster's cores when it arrives in fewer splits.
-
-        Column pruning passes through the round-robin repartition, so only the
-        columns a job uses are moved.
-        """
-        if name == "facilities":
-            return spread_for_cpu(read_facilities(self.spark, self.location(name)))
-        return spread_for_cpu(read_table(self.spark, self.location(name)))
+        """An input table."""
+        read = read_facilities if name == "facilities" else read_table
+        return read(self.spark, self.location(name))
 
     # Derived tables -----------------------------------------------------------
     def derived_location(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _stored(self, name: str, build) -> DataFrame:
-        """The snapshot ``name``, built and written first if no completed one exists.
-
-        A snapshot confirmed once is remembered for the application, so later
-        jobs skip the marker probe.
-        """
+        """The snapshot ``name``, built and written first if no complete one exists."""
         loc = self.derived_location(name)
-        key = (self.spark.sparkContext.applicationId, loc)
-        if key not in _CONFIRMED:
-            if not snapshot_exists(self.spark, loc):
-                write_snapshot(build(), loc)
-            _CONFIRMED.add(key)
-        return self.spark.read.parquet(loc)
+        if not snapshot_exists(self.spark, loc):
+            write_snapshot(build(), loc)
+        return read_snapshot(self.spark, loc)
 
     def build_trust_records(self) -> DataFrame:
         """Scored facilities rows with their postcode region and resolved region."""
-        facilities = self.table("facilities")
+        facilities = spread_for_cpu(self.table("facilities"), self.location("facilities"))
         with_pins = resolve_regions(attach_postcode_region(
             facilities, dedupe_postcodes(self.table("pincode_directory"))))
         with_pins = with_pins.select(
@@ -133,6 +115,11 @@ class Workspace:
             F.col("resolved_district").alias("region_district"))
         return score_records(with_pins, carry=tuple(REGION_COLUMNS), keep_pattern_hits=True)
 
+    def rebuild_trust(self) -> DataFrame:
+        """Score all facilities again, whatever is stored, and return the new facility_trust table."""
+        write_snapshot(self.build_trust_records(), self.derived_location("trust_records"))
+        return self.trust()
+
     def trust_records(self) -> DataFrame:
         """Trust records (14 columns), ``REGION_COLUMNS`` and pattern hits; one per facilities row."""
         return self._stored("trust_records", self.build_trust_records)
@@ -145,6 +132,11 @@ class Workspace:
         """The district_desert table."""
         return self._stored("district_desert", lambda: district_deserts(self.trust()))
 
+    def rebuild_deserts(self) -> DataFrame:
+        """Classify all regions again and return the new district_desert table."""
+        write_snapshot(district_deserts(self.trust()), self.derived_location("district_desert"))
+        return self.deserts()
+
     def regions(self) -> DataFrame:
         """facility_regions of the inputs (not stored; a cheap join of two scans)."""
         return facility_regions(self.table("facilities"), self.table("pincode_directory"))

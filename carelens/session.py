@@ -19,6 +19,8 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Checkpoint files go once nothing refers to them, so long-running streams do not pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -12,11 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from .tables import ACTION_LOG_SCHEMA, REVIEW_LOG_SCHEMA, ensure_log
+from .tables import ACTION_LOG_SCHEMA, REVIEW_LOG_SCHEMA, ensure_log, read_if_present
 
-QUARANTINE_SCHEMA_SUFFIX = "errors array<string>"
+MAX_LEVERAGE = 2**31 - 1
 
 
 def derived_action_id(request_id: Column, namespace: str) -> Column:
@@ -29,18 +28,19 @@ def derived_action_id(request_id: Column, namespace: str) -> Column:
 def _append_new(spark: SparkSession, rows: DataFrame, location: str, schema: str,
                 key: str) -> None:
     log = ensure_log(spark, location, schema)
-    fresh = rows.join(log.select(key).distinct(), key, "left_anti")
+    # Only the log's ids that the batch has take part in what follows.
+    known = log.select(key).join(rows.select(key), key, "left_semi").distinct()
+    fresh = rows.join(known, key, "left_anti")
     fresh.write.mode("append").parquet(location)
 
 
 def _quarantine(spark: SparkSession, rejected: DataFrame, location: str | None) -> None:
     if location is None:
         return
-    try:
-        done = spark.read.parquet(location).select("request_id").distinct()
-        rejected = rejected.join(done, "request_id", "left_anti")
-    except AnalysisException:
-        pass
+    done = read_if_present(spark, location)
+    if done is not None:
+        known = done.select("request_id").join(rejected.select("request_id"), "request_id", "left_semi").distinct()
+        rejected = rejected.join(known, "request_id", "left_anti")
     rejected.write.mode("append").parquet(location)
 
 
@@ -48,8 +48,13 @@ def append_decisions(spark: SparkSession, validated: DataFrame, log_location: st
                      quarantine_location: str | None = None) -> DataFrame:
     """Append accepted validated decisions to the review log, quarantine the rest.
 
+    A leverage score that the log's integer column cannot hold sends its request to quarantine too.
     Returns the stored log rows of this batch's accepted requests, read back.
     """
+    too_large = F.col("accepted") & (F.col("leverage_score") > MAX_LEVERAGE)
+    validated = validated.withColumns({
+        "errors": F.when(too_large, F.array(F.lit("leverage_too_large"))).otherwise(F.col("errors")),
+        "accepted": F.col("accepted") & ~F.coalesce(too_large, F.lit(False))})
     accepted = validated.where("accepted")
     rows = accepted.select(
         derived_action_id(F.col("request_id"), "review").alias("action_id"), "unique_id", "reviewer",

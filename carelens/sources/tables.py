@@ -1,14 +1,15 @@
 """Table scans and snapshot writes.
 
 Tables are Parquet locations.  Raw inputs are read as given; ``facilities`` is
-read with its all-string schema.  Derived tables are replaced whole by
-``write_snapshot``; readers only trust a snapshot whose commit marker exists, so
-a run stopped half-way never leaves a readable partial table.
+read with its all-string schema.  A derived table is a folder with one subfolder
+per version and a small log of the versions that are complete.  Readers take the
+latest logged one, so a run stopped half-way never leaves a partial table, and
+readers of the version before are not disturbed.
 """
 
 from __future__ import annotations
 
-import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,22 +43,22 @@ def read_facilities(spark: SparkSession, location: str) -> DataFrame:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared working folder: the session's ``spark.checkpoint.dir``.
+    """The shared working folder: the session's ``spark.checkpoint.dir``, or the one set on its context."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for derived tables and logs")
+    return root.rstrip("/")
 
-    Falls back to the SparkContext checkpoint folder, and, only for a local
-    master, to a fresh temporary folder (which is then set as the checkpoint dir).
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return sc.getCheckpointDir().rstrip("/")
-    if sc.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="carelens-")
-        sc.setCheckpointDir(root)
-        return root
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder for derived tables and logs")
+
+def read_if_present(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``location``; None if nothing is there.  Any other fault is raised."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(location)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def scratch_location(spark: SparkSession, name: str) -> str:
@@ -65,56 +66,58 @@ def scratch_location(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def _marker(location: str) -> str:
-    return f"{location.rstrip('/')}/_SUCCESS"
+def _versions(location: str) -> str:
+    return f"{location.rstrip('/')}/versions"
+
+
+def _latest_version(spark: SparkSession, location: str) -> str | None:
+    versions = read_if_present(spark, _versions(location), "version string")
+    return versions.agg(F.max("version")).first()[0] if versions is not None else None
 
 
 def snapshot_exists(spark: SparkSession, location: str) -> bool:
-    """True when a completed snapshot (with its commit marker) is at ``location``."""
-    try:
-        spark.read.text(_marker(location)).limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+    """True when a complete version of the table is at ``location``."""
+    return _latest_version(spark, location) is not None
 
 
 def write_snapshot(df: DataFrame, location: str, partition_by=None) -> None:
-    """Replace the table at ``location`` and its schema with ``df``.
-
-    Spark's file committer writes ``_SUCCESS`` only after every task commits;
-    ``read_snapshot`` refuses a location without it.
-    """
-    writer = df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(location)
+    """Replace the table at ``location`` by ``df``: readers switch once it is complete."""
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(f"{location.rstrip('/')}/{version}")
+    (df.sparkSession.createDataFrame([(version,)], "version string").coalesce(1)
+     .write.mode("append").parquet(_versions(location)))
 
 
 def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
-    if not snapshot_exists(spark, location):
-        raise FileNotFoundError(f"no completed snapshot at {location}")
-    return spark.read.parquet(location)
+    version = _latest_version(spark, location)
+    if version is None:
+        raise FileNotFoundError(f"no complete table at {location}")
+    return spark.read.parquet(f"{location.rstrip('/')}/{version}")
 
 
 def ensure_log(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Create an empty typed Parquet log at ``location`` if none is there; idempotent."""
-    try:
-        return spark.read.schema(schema).parquet(location)
-    except AnalysisException:
+    log = read_if_present(spark, location, schema)
+    if log is None:
         spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(location)
-        return spark.read.schema(schema).parquet(location)
+        log = spark.read.schema(schema).parquet(location)
+    return log
+
+
+# The bytes of one ordinary file split.
+SPLIT_BYTES = 128 << 20
 
 
-def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
+def spread_for_cpu(df: DataFrame, location: str) -> DataFrame:
+    """Deal the rows of a table of less than one file split over the cluster's cores.
 
-    Text scoring is CPU-bound per record.  A large input already arrives in many
-    file splits and is returned unchanged; a small file with one row group would
-    otherwise run on one core, so it is round-robin repartitioned.
+    Text scoring is CPU-bound per record, and a small file with one row group would be scored
+    by one core.  At most one split's bytes are moved; larger tables stay as they are read.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+    files = df.sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
+    if (files.agg(F.sum("length")).first()[0] or 0) < SPLIT_BYTES:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 

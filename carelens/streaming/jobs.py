@@ -31,7 +31,7 @@ from ..operators.questions import ANSWER_COLUMNS, answer_questions
 from ..operators.trust import TRUST_COLUMNS, score_records
 from ..operators.validation import validate_actions, validate_decisions
 from ..sources.logs import append_actions, append_decisions
-from ..sources.tables import write_snapshot
+from ..sources.tables import read_if_present, write_snapshot
 
 
 def read_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -143,11 +143,10 @@ def stream_answers(spark: SparkSession, questions_location: str, capabilities: D
     def batch(df: DataFrame, _epoch: int) -> None:
         session = df.sparkSession
         todo = df.dropDuplicates(["question_id"])
-        try:
-            done = session.read.parquet(output).select("question_id").distinct()
-            todo = todo.join(done, "question_id", "left_anti")
-        except Exception:
-            pass
+        done = read_if_present(session, output)
+        if done is not None:
+            known = done.select("question_id").join(todo.select("question_id"), "question_id", "left_semi").distinct()
+            todo = todo.join(known, "question_id", "left_anti")
         answered = answer_questions(todo, capabilities, regions, records, desert_rows).select(*ANSWER_COLUMNS)
         answered.repartition("question_id").write.mode("append").parquet(output)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from carelens.functions.regions import is_garbage_place, is_loose_garbage, normalize_state
-from carelens.functions.text import required_literal, title_case
+from carelens.functions.text import matches, required_literal, title_case
 from carelens.operators.regions import facility_regions
 
 from .conftest import facility_rows
@@ -66,3 +66,13 @@ def test_required_literal_is_a_substring_of_every_match():
         m = re.search(pattern, text)
         assert m and required_literal(pattern) in m.group(0)
     assert required_literal(r"a|b") == ""
+
+
+def test_screened_patterns_match_like_the_plain_regular_expression(spark):
+    import re
+    patterns = [r"no +icu", r"ab+c", r"\x41bc", r"icu\s+ward", r"[ab]+c", r"x{2}y", r"o\.t\.", r"\u0061b", r"a+b+c+"]
+    texts = ["no icu", "no   icu", "noicu", "abbc", "ac", "Abc", "41bc", "icu \t ward", "abac", "xxy", "xy", "o.t.", "oot.", "aabbcc"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select("t", *[matches(F.col("t"), p).alias(f"p{i}") for i, p in enumerate(patterns)]).collect()
+    for row in rows:
+        assert [row[f"p{i}"] for i in range(len(patterns))] == [bool(re.search(p, row.t)) for p in patterns], row.t
