@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from carelens.llm.repair import compress, expand
 
 SHARD_TOKENS = 1 << 20
+SPACE_LETTER = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"
 CACHED_WORDS = 500_000
 
 
@@ -31,6 +32,7 @@ class WordwiseTokenizer:
     """
 
     borders = re.compile(r" (?=\S)")
+    white = re.compile(r"\s")
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -41,15 +43,30 @@ class WordwiseTokenizer:
         self.library.no_truncation()
         self.size = self.library.get_vocab_size(with_added_tokens=True)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        # Byte-level vocabularies write a space as this letter.
+        self.begins_word = np.zeros(self.size, dtype=bool)
+        self.begins_word[[i for token, i in self.library.get_vocab().items() if token[0] == SPACE_LETTER]] = True
         self.leading: dict[str, bytes] = {}
         self.spaced: dict[str, bytes] = {}
 
     def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
         if len(known) > CACHED_WORDS:
             known.clear()
-        new = list(words - known.keys())
-        encoded = self.library.encode_batch_fast([before + word for word in new], add_special_tokens=False)
-        known.update((word, np.array(one.ids, dtype="<u4").tobytes()) for word, one in zip(new, encoded))
+        new = words - known.keys()
+        if before:
+            # Words without white space inside go as one text: its ids that begin with a space begin the words.
+            plain = [word for word in new if not self.white.search(word)]
+            for low in range(0, len(plain), 10_000):
+                some = plain[low:low + 10_000]
+                (one,) = self.library.encode_batch_fast([before + before.join(some)], add_special_tokens=False)
+                ids = np.array(one.ids, dtype="<u4")
+                cuts = [*(4 * np.flatnonzero(self.begins_word[ids])).tolist(), 4 * len(ids)]
+                content = ids.tobytes()
+                known.update(zip(some, map(content.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
+            new -= known.keys()
+        rest = list(new)
+        encoded = self.library.encode_batch_fast([before + word for word in rest], add_special_tokens=False)
+        known.update((word, np.array(one.ids, dtype="<u4").tobytes()) for word, one in zip(rest, encoded))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; texts with special strings go whole."""
@@ -121,9 +138,12 @@ def read_token_shards(spark: SparkSession, location: str) -> DataFrame:
     """
     def documents(batches):
         for batch in batches:
-            for row in batch.to_pylist():
-                counts = np.array(row["doc_tokens"])
-                ids = expand(np.array(row["symbols"]), np.array(row["rules"]).reshape(-1, 2), row["first_rule"])
+            for number in range(batch.num_rows):
+                row = {name: batch.column(name)[number] for name in batch.schema.names}
+                row = {name: cell.values.to_numpy(zero_copy_only=False) if hasattr(cell, "values") and name != "doc_ids"
+                       else cell.as_py() for name, cell in row.items()}
+                counts = row["doc_tokens"].astype(np.int64)
+                ids = expand(row["symbols"], row["rules"].reshape(-1, 2), row["first_rule"])
                 ends = np.cumsum(counts)
                 content, n = ids.astype("<u4").tobytes(), len(counts)
                 yield pa.RecordBatch.from_arrays(
