@@ -19,7 +19,7 @@ import ahocorasick
 import regex
 
 NEVER = float("inf")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 
 # Unicode white space, as the vocabularies' own patterns take it.
 _SPACES = "\\t-\\r \\x85" + "".join(map(chr, (0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
@@ -168,7 +168,7 @@ class _Memo(dict):
 
 
 class ByteLevelCodec:
-    """Texts to ids and back for a byte-level vocabulary whose words keep the space before them."""
+    """Texts to ids for a byte-level vocabulary whose words keep the space before them."""
 
     pieces = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?(?:(?![\p{{L}}\p{{N}}]){NOT_SPACE})+"
                            rf"|{SPACE}+(?!{NOT_SPACE})|{SPACE}+")
@@ -182,8 +182,6 @@ class ByteLevelCodec:
         self.piece_ids = _Memo(lambda piece: array("I", self.encoder.encode(_one_char_per_byte(piece))).tobytes())
         self.plain = _Memo(self._word)
         self.spaced = _Memo(lambda word: self._word(" " + word))
-        self.bytes_of = {i: token.encode("latin-1") for token, i in self.encoder.vocab.items()}
-        self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
 
     def _word(self, word: str) -> bytes:
         pieces = self.pieces.findall(word)
@@ -203,6 +201,14 @@ class ByteLevelCodec:
         first, *words = self.borders.split(text)
         return self.plain[first] + b"".join(map(self.spaced.__getitem__, words))
 
+
+class Decoder:
+    """Ids of a byte-level vocabulary back to text; it needs none of the encoder's tables."""
+
+    def __init__(self, settings: dict):
+        self.bytes_of = {i: _as_bytes(token).encode("latin-1") for token, i in settings["model"]["vocab"].items()}
+        self.bytes_of |= {t["id"]: t["content"].encode() for t in settings["added_tokens"]}
+
     def decode(self, ids: bytes) -> str:
         return b"".join(map(self.bytes_of.__getitem__, array("I", ids))).decode("utf-8", "replace")
 
@@ -257,6 +263,12 @@ def load_codec(path: str) -> ByteLevelCodec:
         return ByteLevelCodec(json.load(file))
 
 
+@lru_cache(maxsize=4)
+def load_decoder(path: str) -> Decoder:
+    with open(path, encoding="utf-8") as file:
+        return Decoder(json.load(file))
+
+
 @lru_cache(maxsize=4)
 def load_counter(path: str) -> WordCounter:
     with open(path, encoding="utf-8") as file:

@@ -9,19 +9,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.llm.prefix_bpe import load_codec, load_counter
+from carelens.llm.prefix_bpe import load_codec, load_counter, load_decoder
 
 
-def _mapped(df: DataFrame, id_col: str, value_col: str, outputs: str, convert) -> DataFrame:
-    """The id column and ``outputs``, whose Arrow arrays ``convert`` makes from lists of values."""
+# Rows turned into Python objects at a time.
+SLICE_ROWS = 500
+
+
+def _mapped(df: DataFrame, id_col: str, value_col: str, outputs: str, convert, keep_value: bool = False) -> DataFrame:
+    """The id column and ``outputs``, whose Arrow arrays ``convert`` makes from lists of values.
+
+    ``keep_value`` returns the value column too, after the id.
+    """
     kept = df.select(F.col(id_col), F.col(value_col).alias("value") if value_col != id_col else F.col(id_col))
 
     def run(batches):
+        names = [id_col, *[value_col] * keep_value, *(part.split()[0] for part in outputs.split(", "))]
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), *convert(batch.column(1).to_pylist())],
-                                             names=[id_col, *(part.split()[0] for part in outputs.split(", "))])
+            for low in range(0, batch.num_rows, SLICE_ROWS):
+                rows = batch.slice(low, SLICE_ROWS)
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns[:1 + keep_value], *convert(rows.column(1).to_pylist())], names=names)
 
-    return kept.mapInArrow(run, f"`{id_col}` {kept.schema[0].dataType.simpleString()}, {outputs}")
+    kinds = [f"`{name}` {field.dataType.simpleString()}" for name, field in zip([id_col, value_col], kept.schema)]
+    return kept.mapInArrow(run, ", ".join([*kinds[:1 + keep_value], outputs]))
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -36,10 +47,13 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
-               ids_col: str = "token_ids") -> DataFrame:
-    """The text of every row's ids, special tokens included; null ids give an empty text."""
+               ids_col: str = "token_ids", keep_ids: bool = False) -> DataFrame:
+    """The text of every row's ids, special tokens included; null ids give an empty text.
+
+    Returns the id and ``text``, with ``keep_ids`` the ids between them.
+    """
     return _mapped(encoded, id_col, ids_col, "text string", lambda rows: [
-        pa.array([load_codec(tokenizer_path).decode(ids or b"") for ids in rows], pa.string())])
+        pa.array([load_decoder(tokenizer_path).decode(ids or b"") for ids in rows], pa.string())], keep_ids)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -49,9 +49,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, their number, and the text decoded from them."""
     path = tokenizer("byte_bpe_50k.json")
-    encoded = encode_texts(docs, path).select(F.struct("doc_id", "token_ids").alias("doc"), "token_ids")
-    return decode_ids(encoded, path, id_col="doc").select(
-        "doc.doc_id", (F.octet_length("doc.token_ids") / 4).cast("bigint").alias("n_tokens"), "doc.token_ids", "text")
+    return decode_ids(encode_texts(docs, path), path, keep_ids=True).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids", "text")
 
 
 STAGES = [
