@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.llm.staging import shared_folder
+from carelens.sources.tables import work_root
 
 
 def connected_components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
     """
     spark = edges.sparkSession
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+        spark.sparkContext.setCheckpointDir(work_root(spark))
     now = (edges.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
            .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("u") != F.col("v"))).distinct())
     now = now.checkpoint()
