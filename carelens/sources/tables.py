@@ -9,6 +9,7 @@ readers of the version before are not disturbed.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -43,8 +44,15 @@ def read_facilities(spark: SparkSession, location: str) -> DataFrame:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared working folder: the session's ``spark.checkpoint.dir``, or the one set on its context."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared working folder: the session's ``spark.checkpoint.dir``, or the one set on its context.
+
+    Where neither is set, a session on one machine gets a new temporary folder; a cluster has to name one.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and context.master.startswith("local") and not context.master.startswith("local-cluster"):
+        root = tempfile.mkdtemp(prefix="carelens-")
+        context.setCheckpointDir(root)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for derived tables and logs")
     return root.rstrip("/")
