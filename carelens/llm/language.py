@@ -21,6 +21,7 @@ LONGEST = 4
 SLOTS = 1 << 15
 UNKNOWN = "und"
 BATCH_TEXTS, BATCH_BYTES = 64, 1 << 20
+LANGUAGE_PARTS = 16
 _FACTORS = np.random.default_rng(31).integers(1, 2**31, LONGEST, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -81,9 +82,11 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, landmarks: int =
     each) reach the driver.  Without any labelled text the model answers ``und`` to everything.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    hashed = rows.select("lang", F.xxhash64("text").alias("draw")).distinct()
-    drawn = hashed.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-                              ).where(F.col("rank") <= per_language)
+    drawn = rows.select("lang", F.xxhash64("text").alias("draw")).distinct()
+    # Ranking parts of a language first leaves few rows to rank of one that holds most texts.
+    for part in (F.pmod("draw", F.lit(LANGUAGE_PARTS)), F.lit(0)):
+        order = Window.partitionBy("lang", part).orderBy("draw")
+        drawn = drawn.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
     sample = (rows.withColumn("draw", F.xxhash64("text")).join(F.broadcast(drawn), ["lang", "draw"])
               .select("lang", "draw", "text").mapInArrow(_presence_bits, "lang string, draw bigint, bits binary")
               .dropDuplicates(["lang", "draw"]).orderBy("draw", "lang").collect())

@@ -19,7 +19,7 @@ import ahocorasick
 import regex
 
 NEVER = float("inf")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 
 # Unicode white space, as the vocabularies' own patterns take it.
 _SPACES = "\\t-\\r \\x85" + "".join(map(chr, (0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))

@@ -15,7 +15,7 @@ from carelens.llm.repeated_passages import repeated_passages
 from carelens.llm.source_mix import mix_plan
 from carelens.llm.staging import shared_location
 from carelens.llm.token_shards import read_token_shards, with_corpus_starts, write_token_shards
-from carelens.llm.tokens import count_tokens, decode_ids, encode_texts
+from carelens.llm.tokens import count_tokens, encode_and_decode
 from carelens.llm.url_rules import judge_urls
 from carelens.llm.vector_search import floored, top_matches
 from carelens.sources.tables import read_table, table_location
@@ -117,8 +117,6 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    path = tokenizer("byte_bpe_50k.json")
-    encoded = encode_texts(_table(spark, tables_dir, "documents"), path)
-    encoded = encoded.select(F.struct("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
-                                      F.sha2("token_ids", 256).alias("ids_sha256")).alias("doc"), "token_ids")
-    return decode_ids(encoded, path, id_col="doc").select("doc.*", F.sha2("text", 256).alias("decoded_sha256"))
+    found = encode_and_decode(_table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"))
+    return found.select("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

@@ -16,23 +16,18 @@ from carelens.llm.prefix_bpe import load_codec, load_counter, load_decoder
 SLICE_ROWS = 500
 
 
-def _mapped(df: DataFrame, id_col: str, value_col: str, outputs: str, convert, keep_value: bool = False) -> DataFrame:
-    """The id column and ``outputs``, whose Arrow arrays ``convert`` makes from lists of values.
-
-    ``keep_value`` returns the value column too, after the id.
-    """
+def _mapped(df: DataFrame, id_col: str, value_col: str, outputs: str, convert) -> DataFrame:
+    """The id column and ``outputs``, whose Arrow arrays ``convert`` makes from lists of values."""
     kept = df.select(F.col(id_col), F.col(value_col).alias("value") if value_col != id_col else F.col(id_col))
 
     def run(batches):
-        names = [id_col, *[value_col] * keep_value, *(part.split()[0] for part in outputs.split(", "))]
+        names = [id_col, *(part.split()[0] for part in outputs.split(", "))]
         for batch in batches:
             for low in range(0, batch.num_rows, SLICE_ROWS):
                 rows = batch.slice(low, SLICE_ROWS)
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns[:1 + keep_value], *convert(rows.column(1).to_pylist())], names=names)
+                yield pa.RecordBatch.from_arrays([rows.column(0), *convert(rows.column(1).to_pylist())], names=names)
 
-    kinds = [f"`{name}` {field.dataType.simpleString()}" for name, field in zip([id_col, value_col], kept.schema)]
-    return kept.mapInArrow(run, ", ".join([*kinds[:1 + keep_value], outputs]))
+    return kept.mapInArrow(run, f"`{id_col}` {kept.schema[0].dataType.simpleString()}, {outputs}")
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -46,14 +41,22 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         pa.array([load_codec(tokenizer_path).encode(text or "") for text in texts], pa.binary())])
 
 
-def decode_ids(encoded: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
-               ids_col: str = "token_ids", keep_ids: bool = False) -> DataFrame:
-    """The text of every row's ids, special tokens included; null ids give an empty text.
+def decode_ids(encoded: DataFrame, tokenizer_path: str, id_col: str = "doc_id", ids_col: str = "token_ids") -> DataFrame:
+    """The id column and ``text``: every row's ids decoded, special tokens included; null ids give an empty text."""
+    return _mapped(encoded, id_col, ids_col, "text string", lambda rows: [
+        pa.array([load_decoder(tokenizer_path).decode(ids or b"") for ids in rows], pa.string())])
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every text's ``token_ids``, as ``encode_texts`` gives them, and the ``text`` that ``decode_ids`` makes of them.
 
-    Returns the id and ``text``, with ``keep_ids`` the ids between them.
+    Both steps run in one pass, so a task needs one Python worker and the ids cross to it once.
     """
-    return _mapped(encoded, id_col, ids_col, "text string", lambda rows: [
-        pa.array([load_decoder(tokenizer_path).decode(ids or b"") for ids in rows], pa.string())], keep_ids)
+    def convert(texts):
+        ids = [load_codec(tokenizer_path).encode(text or "") for text in texts]
+        return [pa.array(ids, pa.binary()), pa.array(map(load_decoder(tokenizer_path).decode, ids), pa.string())]
+
+    return _mapped(docs, id_col, text_col, "token_ids binary, text string", convert)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

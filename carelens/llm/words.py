@@ -31,7 +31,7 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) <= n:
-            size = max(n + 1, BLOCK_BYTES + 1)
+            size = 1 << n.bit_length()
             self.up, self.down = (np.multiply.accumulate(np.r_[np.uint64(1), np.full(size - 1, b, dtype=np.uint64)])
                                   for b in (self.base, self.inverse))
         return self.up, self.down

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from carelens.llm.repair import compress, expand
 from carelens.llm.token_shards import read_document, read_token_shards, with_corpus_starts, write_token_shards
-from carelens.llm.tokens import count_tokens, decode_ids, encode_texts, truncate_texts
+from carelens.llm.tokens import count_tokens, decode_ids, encode_and_decode, encode_texts, truncate_texts
 from carelens.llm.url_rules import judge_urls
 from carelens.llm.vector_search import floored, top_matches
 
@@ -48,6 +48,9 @@ def test_ids_equal_the_library_and_decode_to_its_text(spark, texts, expected):
     decoded = {r.doc_id: r.text for r in decode_ids(encoded, BYTES).collect()}
     assert decoded == {i: library.decode(ids, skip_special_tokens=False) for i, ids in expected.items()}
     assert encode_texts(table(spark, []), BYTES).count() == 0
+    both = encode_and_decode(table(spark, texts), BYTES).collect()
+    assert {r.doc_id: r.text for r in both} == decoded
+    assert {r.doc_id: np.frombuffer(r.token_ids, "<u4").tolist() for r in both} == expected
 
 
 def test_counts_hold_for_the_text_and_for_its_prefixes(spark, texts):
