@@ -17,7 +17,7 @@ from carelens.llm.queries import tokenizer
 from carelens.llm.repeated_passages import repeated_passages
 from carelens.llm.source_mix import mixed_documents
 from carelens.llm.staging import staged
-from carelens.llm.tokens import decode_ids, encode_texts
+from carelens.llm.tokens import encode_and_decode
 from carelens.sources.tables import read_table, table_location
 
 
@@ -48,8 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, their number, and the text decoded from them."""
-    path = tokenizer("byte_bpe_50k.json")
-    return decode_ids(encode_texts(docs, path), path, keep_ids=True).select(
+    return encode_and_decode(docs, tokenizer("byte_bpe_50k.json")).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids", "text")
 
 
