@@ -62,11 +62,10 @@ def _queue_candidates(trust: DataFrame) -> DataFrame:
                         leverage_score().alias("leverage_score"))
 
 
-def _ranked(candidates: DataFrame, limit: int) -> DataFrame:
+def _ranked(candidates: DataFrame, limit: int, ties: tuple[str, ...] = ("name", "explanation")) -> DataFrame:
     if not 1 <= limit <= 200:
         raise ValueError(f"limit must be within 1-200, got {limit}")
-    return candidates.orderBy(F.desc("leverage_score"), "trust_score", "unique_id",
-                              "name", "explanation").limit(limit)
+    return candidates.orderBy(F.desc("leverage_score"), "trust_score", "unique_id", *ties).limit(limit)
 
 
 def review_queue(trust: DataFrame, decisions: DataFrame, limit: int = 200) -> DataFrame:
@@ -85,9 +84,14 @@ def review_queue(trust: DataFrame, decisions: DataFrame, limit: int = 200) -> Da
 
 
 def unreviewed_queue(trust: DataFrame, decisions: DataFrame, limit: int = 200) -> DataFrame:
-    """Top records by leverage among facilities with no decision at all (filter before limit)."""
-    reviewed = decisions.select("unique_id").distinct()
-    candidates = _queue_candidates(trust).join(reviewed, "unique_id", "left_anti")
+    """Top records by leverage among facilities with no decision at all (filter before limit).
+
+    Only ids and sort keys meet the log; the full rows are read for the chosen ids alone.
+    """
+    keys = trust.select("unique_id", "trust_score", leverage_score().alias("leverage_score"))
+    unreviewed = keys.join(decisions.select("unique_id").distinct(), "unique_id", "left_anti")
+    chosen = _ranked(unreviewed, limit, ties=()).select("unique_id").distinct()
+    candidates = _queue_candidates(trust).join(F.broadcast(chosen), "unique_id", "left_semi")
     return (_ranked(candidates, limit)
             .withColumn("latest_decision", F.lit(None).cast("string")).select(*QUEUE_COLUMNS))
 
