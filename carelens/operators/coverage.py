@@ -148,3 +148,32 @@ def desert_threshold_sweep(deserts: DataFrame,
             rows.append(F.struct(F.lit(t).alias("threshold"), F.lit(status).alias("status"),
                                  F.col(col).alias("n_rows")))
     return one.select(F.inline(F.array(*rows)))
+
+
+def state_capability_report(records: DataFrame) -> DataFrame:
+    """Per state and critical capability: districts by status, and the facilities behind the coverage.
+
+    ``records`` are trust records with their resolved ``region_state`` and ``region_district``; those
+    resolved from nothing are left out.  A district of which nothing is known is a data desert.
+    """
+    records = records.where("region_source <> 'none'")
+    keys = ["region_state", "capability"]
+    critical = F.array(*map(F.lit, CRITICAL_CAPABILITIES))
+    states = (records.select("region_state", "region_district").distinct().groupBy("region_state")
+              .agg(F.count(F.lit(1)).alias("n_districts")).select("*", F.explode(critical).alias("capability")))
+    statuses = classify_deserts(coverage_counts(records, keys=("region_state", "region_district"))).groupBy(*keys).agg(
+        F.count_if(F.col("status") == "covered").alias("n_covered"),
+        F.count_if(F.col("status") == "medical_desert").alias("n_medical_desert"))
+    claims = records.select("region_state", "trust_level", "trust_score", (F.size("contradictions") > 0).alias("contradicted"),
+                            F.explode(F.array_intersect("matched_capabilities", critical)).alias("capability"))
+    behind = claims.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_facilities"), F.count_if(F.col("trust_level") == "High").alias("n_high_trust"),
+        F.count_if("contradicted").alias("n_contradicted"), F.avg("trust_score").alias("mean_trust_score"))
+
+    def number(name):
+        return F.coalesce(name, F.lit(0)).alias(name)
+
+    return states.join(statuses, keys, "left").join(behind, keys, "left").select(
+        F.col("region_state").alias("state"), "capability", "n_districts", number("n_covered"), number("n_medical_desert"),
+        (F.col("n_districts") - number("n_covered") - number("n_medical_desert")).alias("n_data_desert"),
+        number("n_facilities"), number("n_high_trust"), number("n_contradicted"), "mean_trust_score")

@@ -65,17 +65,24 @@ def _source_col(df: DataFrame, name: str) -> Column:
 ID_COLUMNS = ["unique_id", "name", "state", "district", "latitude", "longitude"]
 
 
-def _with_blob(facilities: DataFrame, text_fields, carry=()) -> DataFrame:
-    return facilities.select(
-        *carry,
+def located_records(facilities: DataFrame, carry=()) -> DataFrame:
+    """The columns of trust records that come from the source as they are, after ``carry``."""
+    return facilities.select(*carry, *_id_columns(facilities))
+
+
+def _id_columns(facilities: DataFrame) -> list[Column]:
+    return [
         _source_col(facilities, "unique_id").alias("unique_id"),
         _source_col(facilities, "name").alias("name"),
         _source_col(facilities, "address_stateOrRegion").alias("state"),
         _source_col(facilities, "address_city").alias("district"),
         parse_double(_source_col(facilities, "latitude")).alias("latitude"),
         parse_double(_source_col(facilities, "longitude")).alias("longitude"),
-        text_blob(facilities, text_fields).alias("_blob"),
-    )
+    ]
+
+
+def _with_blob(facilities: DataFrame, text_fields, carry=()) -> DataFrame:
+    return facilities.select(*carry, *_id_columns(facilities), text_blob(facilities, text_fields).alias("_blob"))
 
 
 def _pattern_flags(lexicon: Lexicon) -> list[Column]:

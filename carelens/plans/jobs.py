@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import coverage, questions, regions, review, search, trust, validation
-from ..operators import audit
+from ..operators import audit, nearest, refresh
+from ..functions.lexicon import CRITICAL_CAPABILITIES
 from ..sources.tables import read_snapshot, write_snapshot
 from .workspace import Workspace
 
@@ -47,6 +48,11 @@ def capability_evidence(spark, tables_dir, capabilities=None) -> DataFrame:
     return trust.capability_evidence(_ws(spark, tables_dir).trust(), capabilities)
 
 
+def capability_evidence_subset(spark, tables_dir, capabilities=CRITICAL_CAPABILITIES) -> DataFrame:
+    """Cited evidence of every record for the chosen capabilities only."""
+    return capability_evidence(spark, tables_dir, capabilities)
+
+
 def lowest_trust(spark, tables_dir, k: int = 20) -> DataFrame:
     return trust.lowest_trust(_ws(spark, tables_dir).trust(), k)
 
@@ -59,6 +65,11 @@ def contradiction_rule_counts(spark, tables_dir) -> DataFrame:
     return audit.contradiction_rule_counts(_ws(spark, tables_dir).trust())
 
 
+def rule_review_outcomes(spark, tables_dir) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return audit.rule_review_outcomes(ws.trust(), ws.table("review_decisions"))
+
+
 def pattern_hit_counts(spark, tables_dir) -> DataFrame:
     return audit.pattern_hit_counts_from_records(_ws(spark, tables_dir).trust_records())
 
@@ -143,6 +154,39 @@ def desert_by_clean_region(spark, tables_dir) -> DataFrame:
     return coverage.district_deserts(records, keys=("region_state", "region_district"))
 
 
+def state_capability_report(spark, tables_dir) -> DataFrame:
+    return coverage.state_capability_report(_ws(spark, tables_dir).trust_records())
+
+
+def desert_nearest_care(spark, tables_dir) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return nearest.nearest_care(ws.deserts(), ws.trust())
+
+
+# Deliveries ----------------------------------------------------------------------------
+def _delivered(ws: Workspace) -> DataFrame:
+    """Write and read the trust records as they are after the ``facility_reload`` delivery."""
+    location = ws.derived_location("delivered_trust")
+    write_snapshot(refresh.apply_delivery(ws.trust_records(), ws.table("facility_reload")), location)
+    return read_snapshot(ws.spark, location)
+
+
+def facility_trust_incremental(spark, tables_dir) -> DataFrame:
+    """The facility_trust table after the next delivery, scoring only records with a new text."""
+    return _delivered(_ws(spark, tables_dir)).drop("text_digest")
+
+
+def daily_refresh(spark, tables_dir) -> DataFrame:
+    """Apply the next delivery to the trust and desert tables and list the changes of coverage status.
+
+    Each table is switched to only when complete, and a rerun after a stop writes both again.
+    """
+    ws = _ws(spark, tables_dir)
+    location = ws.derived_location("delivered_deserts")
+    write_snapshot(coverage.district_deserts(_delivered(ws)), location)
+    return refresh.status_changes(ws.deserts(), read_snapshot(spark, location))
+
+
 # Regions -------------------------------------------------------------------------------
 def state_normalization(spark, tables_dir) -> DataFrame:
     return regions.state_normalization(_ws(spark, tables_dir).table("facilities"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.coverage import district_deserts
+from ..operators.refresh import text_digest
 from ..operators.regions import (attach_postcode_region, dedupe_postcodes, facility_regions,
                                  list_regions, resolve_regions)
 from ..operators.search import list_capabilities
@@ -43,9 +44,9 @@ DERIVED_VERSION = _code_version()
 # Session setting naming the folder for derived tables (default: under spark.checkpoint.dir).
 ROOT_SETTING = "carelens.derived.root"
 
-# Columns stored with each trust record for search and regional grouping.
+# Columns stored with each trust record for search, regional grouping and later deliveries.
 REGION_COLUMNS = ["postcode", "pin_state", "pin_district", "region_source", "region_state",
-                  "region_district"]
+                  "region_district", "text_digest"]
 
 
 def _fingerprint(spark: SparkSession, locations: list[str]) -> str:
@@ -112,7 +113,8 @@ class Workspace:
         with_pins = with_pins.select(
             "*", F.col("address_zipOrPostcode").alias("postcode"),
             F.col("source").alias("region_source"), F.col("resolved_state").alias("region_state"),
-            F.col("resolved_district").alias("region_district"))
+            F.col("resolved_district").alias("region_district"),
+            text_digest(with_pins).alias("text_digest"))
         return score_records(with_pins, carry=tuple(REGION_COLUMNS), keep_pattern_hits=True)
 
     def rebuild_trust(self) -> DataFrame:
