@@ -228,6 +228,19 @@ def chosen_filters(questions: DataFrame, capabilities: DataFrame, regions: DataF
         F.when(use_model, F.col("m_warnings")).otherwise(F.array(F.lit("keyword_fallback"))).alias("warnings"))
 
 
+def called_filters(questions: DataFrame, calls: DataFrame, capabilities: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per answerable question: the filter read from the recorded model call, and the call's ``status``.
+
+    Where a call failed, is absent (``not_called``) or gave no valid filter, the keywords of the
+    question give the filter, as ``path`` tells.
+    """
+    text = F.array(F.struct(F.lit("text").alias("type"), F.col("content").alias("text")))
+    answered = calls.select("question_id", "status", F.when(F.col("status") == "ok", F.coalesce("parts", text)).alias("response"))
+    asked = questions.drop("response").join(answered, "question_id", "left")
+    return chosen_filters(asked, capabilities, regions).join(calls.select("question_id", "status"), "question_id", "left").select(
+        "question_id", *FILTER_FIELDS, "path", "warnings", F.coalesce("status", F.lit("not_called")).alias("status"))
+
+
 def filter_path_agreement(questions: DataFrame, capabilities: DataFrame, regions: DataFrame) -> DataFrame:
     """Per answerable question with a usable response: fields where model and keyword filters differ."""
     qs = answerable(questions)

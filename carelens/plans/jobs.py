@@ -14,9 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import coverage, questions, regions, review, search, trust, validation
-from ..operators import audit, nearest, refresh
 from ..functions.lexicon import CRITICAL_CAPABILITIES
+from ..operators import (audit, coverage, nearest, questions, refresh, regions, review, search, trust,
+                         validation)
 from ..sources.tables import read_snapshot, write_snapshot
 from .workspace import Workspace
 
@@ -281,6 +281,12 @@ def filter_validation(spark, tables_dir) -> DataFrame:
     return questions.filter_validation(questions.response_filters(ws.table("questions")), caps, regs)
 
 
+def model_question_filter(spark, tables_dir) -> DataFrame:
+    """The filter of every question by the recorded model calls, so that no endpoint is needed."""
+    ws, caps, regs = _allowlists(spark, tables_dir)
+    return questions.called_filters(ws.table("questions"), ws.table("model_calls"), caps, regs)
+
+
 def filter_path_agreement(spark, tables_dir) -> DataFrame:
     ws, caps, regs = _allowlists(spark, tables_dir)
     return questions.filter_path_agreement(ws.table("questions"), caps, regs)

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from carelens.functions.lexicon import CRITICAL_CAPABILITIES
-from carelens.operators import audit, coverage, nearest, refresh
+from carelens.operators import audit, coverage, nearest, questions, refresh
 from carelens.operators.trust import TRUST_COLUMNS, facility_trust
 from carelens.plans import jobs
 from carelens.sources.tables import REVIEW_LOG_SCHEMA
@@ -132,3 +132,20 @@ def test_evidence_of_chosen_capabilities(spark, odd_dir):
     everything = Counter(map(repr, rows(jobs.capability_evidence(spark, odd_dir).where("capability = 'icu'"))))
     assert Counter(map(repr, rows(jobs.capability_evidence_subset(spark, odd_dir, ["icu", "icu", "ICU"])))) == everything
     assert jobs.capability_evidence_subset(spark, odd_dir, []).count() == 0
+
+
+def test_filters_from_recorded_calls(spark):
+    # Questions and model answers made up for the test.
+    asked = spark.createDataFrame([(n, "Dialysis in Bihar", None) for n in range(1, 6)],
+                                  "question_id bigint, question string, response array<struct<type string, text string>>")
+    answer = '{"capability": "icu", "state": "Goa"}'
+    calls = spark.createDataFrame([
+        (1, "ok", answer, None), (2, "ok", None, [("reasoning", "hm"), ("text", answer)]), (3, "timeout", None, None),
+        (4, "ok", "no idea", None)],
+        "question_id bigint, status string, content string, parts array<struct<type string, text string>>")
+    caps = spark.createDataFrame([("icu",), ("dialysis",)], "capability string")
+    regions = spark.createDataFrame([("Goa", "Panaji"), ("Bihar", "Patna")], "state string, district string")
+    found = questions.called_filters(asked, calls, caps, regions).orderBy("question_id")
+    assert rows(found.select("capability", "state", "path", "status")) == [
+        ("icu", "Goa", "model", "ok"), ("icu", "Goa", "model", "ok"), ("dialysis", "Bihar", "keyword", "timeout"),
+        ("dialysis", "Bihar", "keyword", "ok"), ("dialysis", "Bihar", "keyword", "not_called")]
