@@ -21,7 +21,8 @@ from carelens.llm.setsketch import REGISTERS, band_keys, likely_jaccard, registe
 from carelens.llm.staging import staged
 from carelens.llm.words import text_blocks
 
-BAND_WIDTH = 8
+# Chance that two documents at exactly the threshold share no bucket, at most.
+MISSED = 5e-5
 BLOCK_DOCS = 1000
 # Six standard deviations of an estimate from 256 registers.
 ESTIMATE_MARGIN = 0.15
@@ -40,11 +41,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, shingle: int = 5,
     Null texts and texts without words have no shingles and are linked with nothing.  Rows
     that repeat an id are judged each by its own text.  A null id takes part in linking, but
     names no component.  Other columns of ``docs`` are ignored.  Documents at exactly the
-    threshold meet in a bucket with probability 0.99996, closer ones with a higher one.
+    threshold meet in a bucket with probability 0.99995 or more, closer ones with a higher one.
     """
+    width = band_width(percent)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketches = staged(docs.mapInArrow(
-        lambda batches: _sketched(batches, shingle),
+        lambda batches: _sketched(batches, shingle, width),
         f"id {docs.schema['id'].dataType.simpleString()}, n_shingles bigint, set_id binary, registers binary, "
         "bands array<bigint>"), "near-duplicate-sketches")
     sets = sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("label"))
@@ -92,6 +94,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, shingle: int = 5,
                         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
+def band_width(percent: int) -> int:
+    """The most registers per band with which pairs at the threshold still meet in a bucket."""
+    return max((width for width in range(1, REGISTERS + 1)
+                if (1 - (percent / 100) ** width) ** (REGISTERS // width) <= MISSED), default=1)
+
+
 def _alike(n, m, percent: int):
     """Sets of these sizes can reach the threshold."""
     return F.least(n, m) * 100 >= F.greatest(n, m) * percent
@@ -134,16 +142,16 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), pa.array(values.view(np.int64)))
 
 
-def _sketched(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _sketched(batches: Iterator[pa.RecordBatch], shingle: int, width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for low, high, rows, elements, starts, sizes in _shingle_sets(batch.column("text"), width):
+        for low, high, rows, elements, starts, sizes in _shingle_sets(batch.column("text"), shingle):
             n = np.zeros(high - low, dtype=np.int64)
             n[rows] = sizes
             sketch = registers(elements, starts) if len(rows) else np.zeros((0, REGISTERS), dtype=np.uint16)
             place = np.full(high - low, -1)
             place[rows] = np.arange(len(rows))
             place = pa.array(place, mask=place < 0)
-            bands = band_keys(sketch, BAND_WIDTH)
+            bands = band_keys(sketch, width)
             ids = _set_ids(elements, starts, sizes) if len(rows) else np.zeros((0, 2), dtype=np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").slice(low, high - low), pa.array(n), _binary(ids).take(place),

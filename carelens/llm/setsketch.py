@@ -28,8 +28,12 @@ def registers(elements: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def band_keys(rows: np.ndarray, width: int) -> np.ndarray:
-    """One 64-bit key for every ``width`` neighbouring registers; the band's number is part of its key."""
-    bands = rows.reshape(len(rows), rows.shape[1] // width, width).astype(np.uint64)
+    """One 64-bit key for every ``width`` neighbouring registers; the band's number is part of its key.
+
+    Registers left over at the end, fewer than ``width``, are in no band.
+    """
+    count = rows.shape[1] // width
+    bands = rows[:, :count * width].reshape(len(rows), count, width).astype(np.uint64)
     keys = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64) + np.uint64(1), bands.shape[:2]).copy()
     for i in range(width):
         keys = (keys ^ bands[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)

@@ -28,8 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents that share nearly all their wording, keep the one with the smallest id."""
-    dropped = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
+    """Of documents that share at least 80% of their five-word runs, keep the one with the smallest id."""
+    dropped = near_duplicate_groups(docs, percent=80).where(~F.col("kept")).select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
