@@ -22,8 +22,14 @@ from carelens.sources.tables import read_table, table_location
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language: without text or without any letter."""
-    found = identify_languages(docs, fit_languages(docs))
+    """Drop documents in no language: without text or without any letter.
+
+    If no document names its language, there is none to predict, and the letters alone decide.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
