@@ -4,6 +4,10 @@ Windows of consecutive words are compared exactly, in buckets.  The bucket of a
 its minimiser, the least hash of its short word runs.  Neighbouring windows mostly share
 it, so they travel to the bucket together, as one stretch of text a little longer than a
 window.  Only buckets that more than one document has are sent anything.
+
+A common line gives its bucket windows from every document that has it.  The windows of
+such a large bucket are dealt out again, each by a hash of all its words, and compared in
+sorted order, so that no task holds more than ``BUCKET_WINDOWS`` of a bucket at a time.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +24,8 @@ from carelens.llm.staging import staged
 from carelens.llm.words import WordBlock, text_blocks
 
 RUN = 10
+# Windows whose text and hashes a task can hold: some 20 MB.
+BUCKET_WINDOWS = 200_000
 
 
 def repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text",
@@ -41,21 +48,32 @@ def repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
     docs = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key")).alias("key"),
                        F.col(text_col).alias("text"), others)
     key = F.struct("id", "text_key").alias("key")
-    bins = staged(docs.select("key.*", "text").where("id is not null").mapInArrow(
-        lambda batches: _minimisers(batches, window), f"id {kind}, text_key bigint, bin bigint"), "passage-bins")
-    common = bins.groupBy("bin").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    wanted = bins.join(common, "bin").groupBy(key).agg(F.collect_list("bin").alias("bins"))
-    packed = docs.join(wanted, "key").select("key.*", "text", "others", "bins").mapInArrow(
-        lambda batches: _packed(batches, window),
-        f"bin bigint, id {kind}, text_key bigint, first int, last int, words string")
-    spans = packed.repartition("bin").sortWithinPartitions("bin").mapInArrow(
-        lambda batches: _repeated(batches, window), f"id {kind}, text_key bigint, first int, last int")
+    spans = (_in_buckets(docs, window, BUCKET_WINDOWS).repartition("bin").sortWithinPartitions("bin", "hash", "id")
+             .mapInArrow(lambda batches: _repeated(batches, window), f"id {kind}, text_key bigint, first int, last int"))
     removed = spans.groupBy(key).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     kept = docs.join(removed, "key", "left").select("key.id", "text", "others", "spans").mapInArrow(
         _cut, f"id {kind}, n_words bigint, n_removed bigint, kept_text string, others {others_kind}")
     return kept.select(F.col("id").alias(id_col), "n_words", "n_removed", "kept_text", *[f"others.`{c}`" for c in carried])
 
 
+def _in_buckets(docs: DataFrame, window: int, most: int) -> DataFrame:
+    """Windows that other documents may have, with their bucket ``bin``.
+
+    They are stretches of text (``words``) in buckets of up to ``most`` windows, and single
+    windows with a second ``hash`` and their ``places`` in the document where a minimiser has more.
+    """
+    kind = docs.schema["key"].dataType["id"].dataType.simpleString()
+    bins = staged(docs.select("key.*", "text").where("id is not null").mapInArrow(
+        lambda batches: _minimisers(batches, window), f"id {kind}, text_key bigint, bin bigint, n bigint"), "passage-bins")
+    common = (bins.groupBy("bin").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.sum("n").alias("size"))
+              .where("low < high"))
+    wanted = bins.join(common, "bin").groupBy(F.struct("id", "text_key").alias("key")).agg(
+        F.collect_list("bin").alias("bins"), F.collect_list(F.when(F.col("size") > most, F.col("bin"))).alias("large"))
+    return docs.join(wanted, "key").select("key.*", "text", "others", "bins", "large").mapInArrow(
+        lambda batches: _packed(batches, window),
+        f"bin bigint, hash bigint, id {kind}, text_key bigint, first int, last int, words string, places array<int>")
+
+
 def _window_bins(block: WordBlock, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, document and minimiser of every window."""
     starts, doc = block.windows(window)
@@ -77,10 +95,12 @@ def _minimisers(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
             _, doc, bins = _window_bins(block, window)
             if len(doc):
                 turn = np.flatnonzero(np.r_[True, (bins[1:] != bins[:-1]) | (doc[1:] != doc[:-1])])
-                pairs = np.unique(np.stack([doc[turn], bins[turn]], axis=1), axis=0)
+                pairs, place = np.unique(np.stack([doc[turn], bins[turn]], axis=1), axis=0, return_inverse=True)
+                sizes = np.bincount(place.ravel(), np.diff(np.r_[turn, len(doc)])).astype(np.int64)
                 rows = pa.array(pairs[:, 0] + low)
                 yield pa.RecordBatch.from_arrays([batch.column("id").take(rows), batch.column("text_key").take(rows),
-                                                  pa.array(pairs[:, 1])], names=["id", "text_key", "bin"])
+                                                  pa.array(pairs[:, 1]), pa.array(sizes)],
+                                                 names=["id", "text_key", "bin", "n"])
 
 
 def _seen_earlier(ids: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
@@ -107,28 +127,42 @@ def _packed(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
 
     Of windows that occur several times in a batch, only those of the smallest id travel; the
     others are known to be repeated and pass as spans without text, spread over all buckets.
+    Windows of large bins travel as two hashes, equal ones of a document in one row.
     """
-    names = ["bin", "id", "text_key", "first", "last", "words"]
+    names = ["bin", "hash", "id", "text_key", "first", "last", "words", "places"]
     for batch in batches:
         found = []
         for low, high, block in text_blocks(batch.column("text")):
             starts, doc, bins = _window_bins(block, window)
-            lists = batch.column("bins").slice(low, high - low)
-            wanted = np.zeros(len(doc), dtype=bool)
+            wanted, large = np.zeros((2, len(doc)), dtype=bool)
             edges = np.searchsorted(doc, np.arange(high - low + 1))
-            for row, some in enumerate(lists):
-                here = slice(edges[row], edges[row + 1])
-                wanted[here] = np.isin(bins[here], some.values.to_numpy())
-            starts, doc, bins = starts[wanted], doc[wanted], bins[wanted]
-            found.append((low, block, starts, doc, bins, *(block.spans(starts, starts + window, n) for n in (0, 1))))
+            for column, chosen in (("bins", wanted), ("large", large)):
+                for row, some in enumerate(batch.column(column).slice(low, high - low)):
+                    if len(some):
+                        here = slice(edges[row], edges[row + 1])
+                        chosen[here] = np.isin(bins[here], some.values.to_numpy())
+            starts, doc, bins, large = starts[wanted], doc[wanted], bins[wanted], large[wanted]
+            found.append((low, block, starts, doc, bins, *(block.spans(starts, starts + window, n) for n in (0, 1)), large))
         if not found:
             continue
         ids = batch.column("id").to_numpy(zero_copy_only=False)
         seen = _seen_earlier(np.concatenate([ids[low + doc] for low, _, _, doc, *_ in found]),
                              *(np.concatenate([part[n] for part in found]) for n in (5, 6)))
         at = 0
-        for low, block, starts, doc, bins, *_ in found:
+        for low, block, starts, doc, bins, one, two, large in found:
             here, at = seen[at:at + len(starts)], at + len(starts)
+            single = large & ~here
+            if single.any():
+                keys = np.stack([doc[single], one[single].view(np.int64), two[single].view(np.int64)])
+                order = np.lexsort(keys[::-1])
+                keys, word = keys[:, order], (starts - block.first[doc])[single][order].astype(np.int32)
+                heads = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(0)])
+                rows, none = pa.array(keys[0, heads] + low), pa.nulls(len(heads), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[1, heads]), pa.array(keys[2, heads]), batch.column("id").take(rows),
+                     batch.column("text_key").take(rows), none, none, pa.nulls(len(heads), pa.string()),
+                     pa.ListArray.from_arrays(np.r_[heads, len(word)].astype(np.int32), pa.array(word))], names=names)
+            starts, doc, bins, here = starts[~single], doc[~single], bins[~single], here[~single]
             if not len(starts):
                 continue
             first, last = _runs(doc, bins, here, starts)
@@ -139,16 +173,30 @@ def _packed(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
             words = [None if known else text[b:e].decode() for known, b, e in zip(here[first].tolist(), begin, end)]
             bucket = np.where(here[first], np.arange(len(first)) * 0x9E3779B97F4A7C1 ^ bins[first], bins[first])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket), batch.column("id").take(rows), batch.column("text_key").take(rows),
+                [pa.array(bucket), pa.nulls(len(first), pa.int64()), batch.column("id").take(rows), batch.column("text_key").take(rows),
                  pa.array(word[first].astype(np.int32)), pa.array((word[last] + window - 1).astype(np.int32)),
-                 pa.array(words, pa.string())], names=names)
+                 pa.array(words, pa.string()), pa.nulls(len(first), pa.list_(pa.int32()))], names=names)
 
 
 def _repeated(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Spans of words to remove; the rows of a bin arrive one after the other."""
+    """Spans of words to remove; the rows of a bin arrive one after the other, equal single windows by id."""
     held: list[pa.RecordBatch] = []
+    least = None
     for batch in batches:
-        known = batch.filter(batch.column("words").is_null())
+        single = batch.filter(batch.column("hash").is_valid())
+        if single.num_rows:
+            keys = [single.column(c).to_numpy() for c in ("id", "bin", "hash")]
+            # The window that the last batch ended with may go on in this one.
+            keys = keys if least is None else [np.r_[before, key] for before, key in zip(least, keys)]
+            seen = _seen_earlier(*keys)[-single.num_rows:]
+            begin = np.flatnonzero((keys[1] == keys[1][-1]) & (keys[2] == keys[2][-1]))[0]
+            least = [key[begin:begin + 1] for key in keys]
+            single = single.filter(pa.array(seen))
+            rows, first = pc.list_parent_indices(single.column("places")), pc.list_flatten(single.column("places"))
+            yield pa.RecordBatch.from_arrays(
+                [single.column("id").take(rows), single.column("text_key").take(rows), first,
+                 pc.add(first, pa.scalar(window - 1, pa.int32()))], names=["id", "text_key", "first", "last"])
+        known = batch.filter(pc.and_(batch.column("words").is_null(), batch.column("hash").is_null()))
         yield known.select(["id", "text_key", "first", "last"])
         batch = batch.filter(batch.column("words").is_valid())
         if not batch.num_rows:

@@ -11,7 +11,7 @@ from carelens.llm.fingerprints import fingerprints, lexicon, likeness
 from carelens.llm.language import fit_languages, identify_languages
 from carelens.llm.near_duplicates import near_duplicate_groups
 from carelens.llm.neighbours import in_descending_slices
-from carelens.llm.repeated_passages import repeated_passages
+from carelens.llm.repeated_passages import _in_buckets, repeated_passages
 from carelens.llm.source_mix import mix_plan, mixed_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -93,6 +93,41 @@ def test_repeated_passages_equal_a_search_of_every_window(spark, varied, window)
     assert all(r.kept_text == whole[r.doc_id] and r.kept == "x" for r in got if not r.n_removed)
 
 
+@pytest.mark.parametrize("batch", [3, 10_000])
+def test_a_line_that_most_documents_have_leaves_no_large_bucket(spark, monkeypatch, batch):
+    rng = random.Random(9)
+    line, passage = prose(rng, 12), prose(rng, 15)
+    rows = []
+    for i in range(120):
+        shared = passage if i % 10 == 0 else []
+        rows.append((i, " ".join(prose(rng, 20, 10**6) + line + shared + prose(rng, 20, 10**6)), None))
+    rows += [(i, " ".join(["again"] * 90), None) for i in range(120, 130)]
+    first, expected = {}, {}
+    for i, text, _ in rows:
+        words = text.split()
+        gone = [False] * len(words)
+        for at in range(len(words) - 19):
+            if first.setdefault(tuple(words[at:at + 20]), i) < i:
+                gone[at:at + 20] = [True] * 20
+        expected[i] = " ".join(w for w, g in zip(words, gone) if not g)
+    docs = table(spark, rows)
+    monkeypatch.setattr("carelens.llm.repeated_passages.BUCKET_WINDOWS", 60)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        got = repeated_passages(docs, window=20).collect()
+        keyed = docs.select(F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key")).alias("key"),
+                            "text", F.lit(1).alias("others"))
+        packed = _in_buckets(keyed, 20, 60).cache()
+        held = packed.where("words is not null").groupBy("bin").agg(
+            F.sum(F.expr("last - first + 1 - 19")).alias("windows")).agg(F.max("windows")).first()[0]
+        most = packed.where("hash is not null").groupBy("id", "bin", "hash").count().agg(F.max("count")).first()[0]
+        packed.unpersist()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r.doc_id: r.kept_text for r in got} == expected and sum(r.n_removed > 0 for r in got) == 20
+    assert (held or 0) <= 60 and most == 1
+
+
 def test_mix_meets_its_targets_and_reruns_agree(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(prose(rng, rng.choice([3, 40, 400]))), s) for i, s in
