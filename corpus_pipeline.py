@@ -34,9 +34,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents that share at least 80% of their five-word runs, keep the one with the smallest id."""
-    dropped = near_duplicate_groups(docs, percent=80).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Of documents that share at least 80% of their five-word runs, keep the one with the smallest id.
+
+    Rows are told apart by id and text: one that repeats both is dropped, one that repeats only
+    the id is judged by its own text.  Rows without an id come after all others.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key"))
+    keyed = docs.withColumn("key", key)
+    judged = near_duplicate_groups(keyed, percent=80, id_col="key").groupBy("key").agg(
+        F.bool_and("kept").alias("kept"), F.count("*").alias("copies"))
+    found = keyed.join(staged(judged.where("not kept or copies > 1"), "near-duplicate-rows"), "key", "left")
+    return (found.where("kept is null").select(*docs.columns)
+            .union(found.where("kept").dropDuplicates(["key"]).select(*docs.columns)))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
