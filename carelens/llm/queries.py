@@ -12,8 +12,10 @@ from carelens.llm.language import fit_languages, identify_languages
 from carelens.llm.near_duplicates import near_duplicate_groups
 from carelens.llm.neighbours import in_descending_slices
 from carelens.llm.repeated_passages import repeated_passages
+from carelens.llm.sharding import interleaved_shards
 from carelens.llm.source_mix import mix_plan
-from carelens.llm.staging import shared_location
+from carelens.llm.staging import shared_location, staged
+from carelens.llm.token_alignment import agreement, align_tokens
 from carelens.llm.token_shards import read_token_shards, with_corpus_starts, write_token_shards
 from carelens.llm.tokens import count_tokens, encode_and_decode
 from carelens.llm.url_rules import judge_urls
@@ -22,6 +24,9 @@ from carelens.sources.tables import read_table, table_location
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 CONTEXT_TOKENS = 2048
+TRAINING_SHARDS = 40
+# What a shard's file format adds to every document.
+RECORD_HEADER_BYTES = 16
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -120,3 +125,26 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = encode_and_decode(_table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"))
     return found.select("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
                         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training shard and slot of every document; all shards hold as many rows and the same mix of sources."""
+    text = F.coalesce("text", F.lit(""))
+    docs = staged(_table(spark, tables_dir, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + RECORD_HEADER_BYTES).cast("bigint").alias("size"),
+        F.crc32(text).alias("text_crc32")), "document-sizes")
+    return interleaved_shards(docs, TRAINING_SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers divide every document, and how usual the links between their tokens are in the corpus."""
+    docs = _table(spark, tables_dir, "documents").select(
+        F.struct(F.monotonically_increasing_id().alias("row"), "doc_id").alias("doc"), "text")
+    aligned = staged(align_tokens(docs, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"), id_col="doc").select(
+        "doc.*", "n_a", "n_b", "n_groups", "n_links", "pairs", "uses",
+        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")), "aligned-tokens")
+    usual = agreement(aligned, "row")
+    return aligned.join(usual, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")

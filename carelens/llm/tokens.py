@@ -16,7 +16,7 @@ from carelens.llm.prefix_bpe import load_codec, load_counter, load_decoder
 SLICE_ROWS = 500
 
 
-def _mapped(df: DataFrame, id_col: str, value_col: str, outputs: str, convert) -> DataFrame:
+def map_values(df: DataFrame, id_col: str, value_col: str, outputs: str, convert) -> DataFrame:
     """The id column and ``outputs``, whose Arrow arrays ``convert`` makes from lists of values."""
     kept = df.select(F.col(id_col), F.col(value_col).alias("value") if value_col != id_col else F.col(id_col))
 
@@ -37,13 +37,13 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     Null and empty texts have no ids.  Strings of special tokens inside a text become those
     tokens.  Rows that repeat stay repeated; other columns are left out.
     """
-    return _mapped(docs, id_col, text_col, "token_ids binary", lambda texts: [
+    return map_values(docs, id_col, text_col, "token_ids binary", lambda texts: [
         pa.array([load_codec(tokenizer_path).encode(text or "") for text in texts], pa.binary())])
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str, id_col: str = "doc_id", ids_col: str = "token_ids") -> DataFrame:
     """The id column and ``text``: every row's ids decoded, special tokens included; null ids give an empty text."""
-    return _mapped(encoded, id_col, ids_col, "text string", lambda rows: [
+    return map_values(encoded, id_col, ids_col, "text string", lambda rows: [
         pa.array([load_decoder(tokenizer_path).decode(ids or b"") for ids in rows], pa.string())])
 
 
@@ -56,7 +56,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_i
         ids = [load_codec(tokenizer_path).encode(text or "") for text in texts]
         return [pa.array(ids, pa.binary()), pa.array(map(load_decoder(tokenizer_path).decode, ids), pa.string())]
 
-    return _mapped(docs, id_col, text_col, "token_ids binary, text string", convert)
+    return map_values(docs, id_col, text_col, "token_ids binary, text string", convert)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -74,12 +74,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         return [pa.array([c[-1] if c else 0 for c in counts], pa.int64()),
                 pa.ListArray.from_arrays(ends, pa.array([n for c in counts for n in c], pa.int32()))]
 
-    return _mapped(docs, id_col, text_col, "n_tokens bigint, prefix_tokens array<int>", convert)
+    return map_values(docs, id_col, text_col, "n_tokens bigint, prefix_tokens array<int>", convert)
 
 
 def truncate_texts(docs: DataFrame, tokenizer_path: str, max_tokens: int, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """The id and ``text``, cut to its longest prefix of at most ``max_tokens`` tokens; null stays null."""
-    return _mapped(docs, id_col, text_col, "text string", lambda texts: [
+    return map_values(docs, id_col, text_col, "text string", lambda texts: [
         pa.array([None if text is None else load_counter(tokenizer_path).longest_prefix(text, max_tokens)
                   for text in texts], pa.string())])
