@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.llm import fingerprints as prints
+from carelens.llm.hard_negatives import hard_negatives
 from carelens.llm.language import fit_languages, identify_languages
 from carelens.llm.near_duplicates import near_duplicate_groups
 from carelens.llm.neighbours import in_descending_slices
@@ -148,3 +149,15 @@ def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aligned.join(usual, "row", "left").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
         F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every vector whose id is divisible by 100.
+
+    The labels of ids divisible by 7 are moved on by one of ten, as a share of wrong labels that makes
+    near vectors of another label common.
+    """
+    vectors = _table(spark, tables_dir, "embeddings").select(
+        "vec_id", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        floored(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives(vectors.where(F.col("vec_id") % 100 == 0), vectors)
