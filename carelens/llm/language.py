@@ -15,7 +15,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 LONGEST = 4
 SLOTS = 1 << 15
@@ -126,11 +125,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     """
     docs = docs.drop("lang_pred", "lang_score")
 
-    def predicted(batches):
-        for batch in batches:
-            names, scores = model.predict(batch.column(text_col))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores)],
-                                             names=[*batch.schema.names, "lang_pred", "lang_score"])
+    # Only the text crosses to Python; Spark keeps the other columns.
+    @F.arrow_udf("lang_pred string, lang_score double")
+    def predicted(texts: pa.Array) -> pa.Array:
+        names, scores = model.predict(texts)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                                          names=["lang_pred", "lang_score"])
 
-    added = [StructField("lang_pred", StringType()), StructField("lang_score", DoubleType())]
-    return docs.mapInArrow(predicted, StructType([*docs.schema.fields, *added]))
+    return docs.select("*", predicted(text_col).alias("_language")).select(*docs.columns, "_language.*")

@@ -19,7 +19,8 @@ import ahocorasick
 import regex
 
 NEVER = float("inf")
-CACHED_WORDS = 100_000
+CACHED_WORDS = 250_000
+LONGEST_KEPT = 64
 
 # Unicode white space, as the vocabularies' own patterns take it.
 _SPACES = "\\t-\\r \\x85" + "".join(map(chr, (0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
@@ -154,16 +155,22 @@ class PrefixEncoder:
 
 
 class _Memo(dict):
-    """Results by word; starts afresh when full, which changes no result."""
+    """Results by word.  When full, they become the older half, from which words in use are taken over."""
 
     def __init__(self, compute):
         super().__init__()
         self.compute = compute
+        self.older = {}
 
     def __missing__(self, word):
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = self.compute(word)
+        value = self.older.get(word)
+        if value is None:
+            value = self.compute(word)
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= CACHED_WORDS:
+                self.older = dict(self)
+                self.clear()
+            self[word] = value
         return value
 
 

@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 
-ROUNDS = 4
 LEAST_USES = 12
-_SLOTS = 18
+_SLOTS = 20
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -24,24 +23,27 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.nda
     closing = np.zeros(len(ids), dtype=bool)
     closing[ends - 1] = True
     rules = np.zeros((0, 2), dtype=np.uint64)
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
-        found = np.sort(pairs[~closing[:-1]])
-        firsts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]]) if len(found) else np.zeros(0, dtype=int)
-        uses = np.diff(np.r_[firsts, len(found)])
-        often = uses >= LEAST_USES
-        if not often.any():
+        # A pair is no more frequent than its hash slot; this leaves few pairs to sort.
+        slots = (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOTS)
+        slots[closing[:-1]] = 1 << _SLOTS
+        crowds = np.bincount(slots.view(np.int64), minlength=(1 << _SLOTS) + 1)
+        crowds[-1] = 0
+        places = np.flatnonzero(crowds[slots] >= LEAST_USES)
+        chosen, rule, uses = np.unique(pairs[places], return_inverse=True, return_counts=True)
+        if not (uses >= LEAST_USES).any():
             break
-        chosen, uses = found[firsts[often]], uses[often]
-        order = np.argsort(uses, kind="stable")
-        slots, owner = _slot(chosen[order]), np.full(1 << _SLOTS, -1)
-        owner[slots] = order
-        rule = owner[_slot(pairs)]
-        weight = np.where((rule >= 0) & (chosen[rule] == pairs) & ~closing[:-1], uses[rule], 0)
-        taken = np.flatnonzero((weight > np.r_[0, weight[:-1]]) & (weight >= np.r_[weight[1:], 0]))
+        weight = np.zeros(len(pairs) + 2, dtype=np.int64)
+        weight[places + 1] = np.where(uses[rule] >= LEAST_USES, uses[rule], 0)
+        # Of neighbours with equal weight, as in a run of one id, every other one is taken.
+        begins = np.flatnonzero(np.diff(weight[:-1])) + 1
+        run = np.searchsorted(begins, places + 1, side="right") - 1
+        here = weight[places + 1]
+        even = (places + 1 - begins[run]) % 2 == 0
+        taken = (here > 0) & even & (here >= weight[places]) & (here >= weight[places + 2])
         used, numbers = np.unique(rule[taken], return_inverse=True)
+        taken = places[taken]
         symbols[taken] = numbers.astype(np.uint64) + np.uint64(first_rule + len(rules))
         closing[taken] = closing[taken + 1]
         stays = np.ones(len(symbols), dtype=bool)
@@ -56,10 +58,6 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.nda
     return symbols.astype(np.int64), rules, lengths, np.flatnonzero(closing) + 1
 
 
-def _slot(pairs: np.ndarray) -> np.ndarray:
-    return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOTS)
-
-
 def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
     """The ids that a run of symbols stands for."""
     while (composed := symbols >= first_rule).any():

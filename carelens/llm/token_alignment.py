@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +26,9 @@ from carelens.llm.recent import Recent
 from carelens.llm.staging import staged
 from carelens.llm.tokens import map_values
 
-CACHED_WORDS = 100_000
+CACHED_WORDS = 200_000
+# New words that are tokenized as one text.
+TOGETHER = 5000
 # A text's last space stays with the word before it: alone, it would be an empty text to the library.
 WORD_BORDER = re.compile(r"(?<=\S)(?= (?!\Z))")
 # At most this many pairs of ids are broadcast.
@@ -38,13 +39,8 @@ class AlignedWord(NamedTuple):
     n_a: int
     n_b: int
     n_groups: int
-    n_links: int
     groups: str
-    pairs: bytes
-    uses: bytes
-
-
-NO_TOKENS = AlignedWord(0, 0, 0, 0, "", b"", b"")
+    links: bytes
 
 
 class Aligner:
@@ -54,59 +50,85 @@ class Aligner:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a, self.b = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
         self.a.encode_special_tokens = True
-        self.a_bytes = {i: "".join(map(LETTER_BYTES.get, token)).encode("latin-1")
-                        for token, i in self.a.get_vocab(with_added_tokens=False).items() if set(token) <= set(LETTER_BYTES)}
+        letters = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
+        self.a_bytes = ["".join(LETTER_BYTES.get(c, "") for c in token).encode("latin-1") for token in letters]
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
+        self.names = list(map(str, range(max(len(self.a_bytes), len(self.b_bytes)))))
         self.words = Recent(self._align, CACHED_WORDS)
 
     def _align(self, words: list[str]) -> list[AlignedWord | None]:
-        of_a = self.a.encode_batch(words, add_special_tokens=False)
-        of_b = self.b.encode([word[1:] for word in words], return_type="offset_mapping", num_threads=1)
-        return [self._word(word, a.ids, a.offsets, b["ids"], b["offsets"]) for word, a, b in zip(words, of_a, of_b)]
-
-    def _word(self, word, a_ids, a_offsets, b_ids, b_offsets) -> AlignedWord | None:
-        """The groups of one word; None if a vocabulary changes its bytes."""
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == word.encode():
-            return None
-        if word.isascii():
-            a_ends, b_ends = [end for _, end in a_offsets], [end + 1 for _, end in b_offsets]
-        else:
-            a_ends, b_ends = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
-        groups, links, n_links, at_a, at_b = [], Counter(), 0, 0, 0
-        for end in sorted(set(a_ends).intersection(b_ends)):
-            to_a, to_b = a_ends.index(end, at_a) + 1, b_ends.index(end, at_b) + 1
-            a, b = a_ids[at_a:to_a], b_ids[at_b:to_b]
-            groups.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
-            n_links += len(a) * len(b)
-            b_uses = Counter(b).items()
-            for i, n in Counter(a).items():
-                for j, m in b_uses:
-                    links[i << 32 | j] += n * m
-            at_a, at_b = to_a, to_b
-        return AlignedWord(len(a_ids), len(b_ids), len(groups), n_links, ";".join(groups),
-                           np.fromiter(links, np.int64).tobytes(), np.fromiter(links.values(), np.int64).tobytes())
+        """Align new words, those that end visibly as one text: both vocabularies end a token after each."""
+        found: dict[str, AlignedWord | None] = {}
+        whole = [word for word in words if not word[-1].isspace()]
+        for low in range(0, len(whole), TOGETHER):
+            found.update(zip(whole[low:low + TOGETHER], self._together(whole[low:low + TOGETHER])))
+        return [found[word] if word in found else self._together([word])[0] for word in words]
+
+    def _together(self, words: list[str]) -> list[AlignedWord | None]:
+        """The aligned words of one text; None for a word whose bytes a vocabulary changes."""
+        text = "".join(words)
+        a, b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="offset_mapping")
+        a_ids, b_ids = a.ids, b["ids"]
+        a_bytes, b_bytes = list(map(self.a_bytes.__getitem__, a_ids)), list(map(self.b_bytes.__getitem__, b_ids))
+        content = text.encode()
+        if not b"".join(a_bytes) == b"".join(b_bytes) == content:
+            half = len(words) // 2
+            return self._together(words[:half]) + self._together(words[half:]) if half else [None]
+        a_ends, b_ends = (np.fromiter(chain.from_iterable(offsets), np.int64)[1::2] for offsets in (a.offsets, b["offsets"]))
+        b_ends = b_ends + 1
+        sizes = list(map(len, words))
+        if len(content) > len(text):
+            # Offsets give the end of a character even for tokens that hold only its first bytes.
+            a_ends, b_ends = (np.cumsum(list(map(len, pieces))) for pieces in (a_bytes, b_bytes))
+            sizes = [len(word.encode()) for word in words]
+        return self._grouped(np.array(a_ids), np.array(b_ids), a_ends, b_ends, np.cumsum(sizes))
+
+    def _grouped(self, a_ids, b_ids, a_ends, b_ends, word_ends) -> list[AlignedWord]:
+        cuts = np.intersect1d(a_ends, b_ends)
+        a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
+        last_group = np.searchsorted(cuts, word_ends)
+        # Every token is written behind the mark that parts it from the one before.
+        order = np.argsort(np.r_[2 * a_group, 2 * b_group + 1], kind="stable")
+        group, side = np.r_[a_group, b_group][order], np.r_[np.zeros(len(a_ids), int), np.ones(len(b_ids), int)][order]
+        marks = np.where(group[1:] == group[:-1], side[1:] - side[:-1], 2)
+        marks[np.searchsorted(group, last_group[:-1], side="right") - 1] = 3
+        written = [""] * (2 * len(order) - 1)
+        written[::2] = map(self.names.__getitem__, np.r_[a_ids, b_ids][order].tolist())
+        written[1::2] = map(",|;\n".__getitem__, marks.tolist())
+        # Each A token is linked to all B tokens of its group.
+        b_first, b_count = np.searchsorted(b_group, np.arange(len(cuts))), np.bincount(b_group, minlength=len(cuts))
+        uses = b_count[a_group]
+        links_before = np.r_[0, np.cumsum(uses)]
+        b_place = np.arange(links_before[-1]) - np.repeat(links_before[:-1] - b_first[a_group], uses)
+        links = (np.repeat(a_ids, uses) << 32 | b_ids[b_place]).astype(np.int64).tobytes()
+        a_to, b_to = (np.searchsorted(g, last_group, side="right") for g in (a_group, b_group))
+        link_to = 8 * links_before[a_to]
+        numbers = [np.diff(to, prepend=0).tolist() for to in (a_to, b_to, last_group + 1)]
+        spans = map(slice, [0, *link_to.tolist()], link_to.tolist())
+        return list(map(AlignedWord, *numbers, "".join(written).split("\n"), map(links.__getitem__, spans)))
 
     def align(self, texts: list[str | None]) -> list[pa.Array]:
         """Columns of ``align_tokens`` for a list of texts."""
         texts = [WORD_BORDER.split(" " + text) if text else [] for text in texts]
         known = self.words.results(texts)
-        found = []
+        numbers, spelled, ends, pairs, uses = [], [], [0], [], []
         for words in texts:
-            parts = [known[word] for word in words]
+            parts = list(map(known.__getitem__, words))
             if not parts or None in parts:
-                found.append(NO_TOKENS)
-                continue
-            *numbers, groups, pairs, uses = zip(*parts)
-            pairs, place = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
-            uses = np.bincount(place, np.frombuffer(b"".join(uses), np.int64)).astype(np.int64)
-            found.append(AlignedWord(*map(sum, numbers), ";".join(groups), pairs.tobytes(), uses.tobytes()))
-        ends = np.cumsum([0, *(len(f.pairs) // 8 for f in found)]).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(column), np.int64))
-                 for column in ([f.pairs for f in found], [f.uses for f in found])]
-        return [*[pa.array([f[i] for f in found], pa.int64()) for i in range(4)],
-                pa.array([f.groups for f in found], pa.string()), *lists]
+                numbers.append((0, 0, 0, 0))
+                spelled.append("")
+            else:
+                n_a, n_b, n_groups, groups, links = zip(*parts)
+                links = np.frombuffer(b"".join(links), np.int64)
+                numbers.append((sum(n_a), sum(n_b), sum(n_groups), len(links)))
+                spelled.append(";".join(groups))
+                for column, values in zip((pairs, uses), np.unique(links, return_counts=True)):
+                    column.append(values)
+            ends.append(ends[-1] + (len(pairs[-1]) if numbers[-1][0] else 0))
+        lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([np.zeros(0, np.int64), *column]))
+                 for column in (pairs, uses)]
+        return [*[pa.array(column, pa.int64()) for column in zip(*numbers)], pa.array(spelled, pa.string()), *lists]
 
 
 @lru_cache(maxsize=2)

@@ -17,11 +17,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carelens.llm.recent import Recent
 from carelens.llm.repair import compress, expand
 
 SHARD_TOKENS = 1 << 20
 SPACE_LETTER = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 
 
 class WordwiseTokenizer:
@@ -46,34 +47,36 @@ class WordwiseTokenizer:
         # Byte-level vocabularies write a space as this letter.
         self.begins_word = np.zeros(self.size, dtype=bool)
         self.begins_word[[i for token, i in self.library.get_vocab().items() if token[0] == SPACE_LETTER]] = True
-        self.leading: dict[str, bytes] = {}
-        self.spaced: dict[str, bytes] = {}
-
-    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = words - known.keys()
-        if before:
-            # Words without white space inside go as one text: its ids that begin with a space begin the words.
-            plain = [word for word in new if not self.white.search(word)]
-            for low in range(0, len(plain), 10_000):
-                some = plain[low:low + 10_000]
-                (one,) = self.library.encode_batch_fast([before + before.join(some)], add_special_tokens=False)
-                ids = np.array(one.ids, dtype="<u4")
-                cuts = [*(4 * np.flatnonzero(self.begins_word[ids])).tolist(), 4 * len(ids)]
-                content = ids.tobytes()
-                known.update(zip(some, map(content.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
-            new -= known.keys()
-        rest = list(new)
-        encoded = self.library.encode_batch_fast([before + word for word in rest], add_special_tokens=False)
-        known.update((word, np.array(one.ids, dtype="<u4").tobytes()) for word, one in zip(rest, encoded))
+        self.leading = Recent(self._encode, CACHED_WORDS)
+        self.spaced = Recent(self._encode_spaced, CACHED_WORDS)
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        return [np.array(one.ids, dtype="<u4").tobytes() for one in self.library.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _encode_spaced(self, words: list[str]) -> list[bytes]:
+        """Ids of each word behind a space.
+
+        Words without white space inside go as one text: its ids that begin with a space begin the words.
+        """
+        found: dict[str, bytes] = {}
+        plain = [word for word in words if not self.white.search(word)]
+        for low in range(0, len(plain), 10_000):
+            some = plain[low:low + 10_000]
+            (one,) = self.library.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)
+            ids = np.array(one.ids, dtype="<u4")
+            cuts = [*(4 * np.flatnonzero(self.begins_word[ids])).tolist(), 4 * len(ids)]
+            content = ids.tobytes()
+            found.update(zip(some, map(content.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
+        rest = [word for word in words if word not in found]
+        found.update(zip(rest, self._encode([" " + word for word in rest])))
+        return list(map(found.__getitem__, words))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; texts with special strings go whole."""
         rows = [[text] if any(token in text for token in self.special) else self.borders.split(text) for text in texts]
-        self._learn(self.leading, {row[0] for row in rows}, "")
-        self._learn(self.spaced, {word for row in rows for word in row[1:]}, " ")
-        return [self.leading[row[0]] + b"".join(map(self.spaced.__getitem__, row[1:])) for row in rows]
+        firsts, rest = [row[0] for row in rows], [row[1:] for row in rows]
+        leading, spaced = self.leading.results([firsts]), self.spaced.results(rest)
+        return [leading[first] + b"".join(map(spaced.__getitem__, row)) for first, row in zip(firsts, rest)]
 
 
 @lru_cache(maxsize=2)

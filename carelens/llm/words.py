@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 256 << 10
 
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[9, 10, 11, 12, 13, 32]] = True
