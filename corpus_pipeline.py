@@ -20,9 +20,12 @@ from carelens.llm.staging import staged
 from carelens.llm.tokens import encode_and_decode
 from carelens.sources.tables import read_table, table_location
 
+# Single clean words score 0.15 or more, texts in other scripts 0.06 or less.
+LEAST_LIKENESS = 0.1
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language: without text or without any letter.
+    """Drop documents in no known language: without any letter, or too unlike the labelled texts of each language.
 
     If no document names its language, there is none to predict, and the letters alone decide.
     """
@@ -30,7 +33,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(docs, model)
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    known = (F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= LEAST_LIKENESS)
+    return found.where(known).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
