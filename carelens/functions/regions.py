@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import strip_ws, title_case
+from .text import collapse_ws, strip_ws, title_case
 
 # India's 28 states and 8 union territories, as canonical names.
 CANONICAL_STATES = (
@@ -102,6 +102,11 @@ def valid_region(state: Column, district: Column) -> Column:
     return ~is_loose_garbage(state) & ~is_loose_garbage(district)
 
 
+def fold_place(col: Column) -> Column:
+    """A place name for comparison: single spaces, lowercase."""
+    return F.lower(collapse_ws(col))
+
+
 def title_case_place(col: Column) -> Column:
     """Display form of an upper-case directory name: words capitalised, single spaces."""
     return title_case(col)
@@ -109,4 +114,4 @@ def title_case_place(col: Column) -> Column:
 
 __all__ = ["CANONICAL_STATES", "STATE_VARIANTS", "MISSING_PLACE_WORDS",
            "state_aliases", "state_spellings", "normalize_state", "matches_state",
-           "is_garbage_place", "is_loose_garbage", "valid_region", "title_case_place"]
+           "is_garbage_place", "is_loose_garbage", "valid_region", "fold_place", "title_case_place"]

@@ -177,3 +177,38 @@ def state_capability_report(records: DataFrame) -> DataFrame:
         F.col("region_state").alias("state"), "capability", "n_districts", number("n_covered"), number("n_medical_desert"),
         (F.col("n_districts") - number("n_covered") - number("n_medical_desert")).alias("n_data_desert"),
         number("n_facilities"), number("n_high_trust"), number("n_contradicted"), "mean_trust_score")
+
+
+def coverage_cube(records: DataFrame) -> DataFrame:
+    """Critical care for the country, each state and each district, every facility counted once per level.
+
+    ``records`` are trust records with their resolved ``region_state`` and ``region_district``; those
+    resolved from nothing are left out.  Every place has a row per critical capability and one for
+    ``any`` of them, zeros included.  ``n_high_trust`` counts facilities with a record that has the
+    capability and a high trust level.
+
+    One pass reduces each facility to its flags in a place, so counting distinct ids is a plain sum
+    and a place that holds most facilities is counted in parts.
+    """
+    names = [*CRITICAL_CAPABILITIES, "any"]
+    claims = [F.coalesce(F.array_contains("matched_capabilities", c), F.lit(False)) for c in CRITICAL_CAPABILITIES]
+    claims.append(F.coalesce(F.arrays_overlap("matched_capabilities", F.array(*map(F.lit, CRITICAL_CAPABILITIES))), F.lit(False)))
+    high = F.col("trust_level") == "High"
+    placed = records.where("region_source <> 'none'").select(
+        "unique_id", F.col("region_state").alias("state"), F.col("region_district").alias("district"),
+        *[c.alias(f"p{i}") for i, c in enumerate(claims)], *[(c & high).alias(f"h{i}") for i, c in enumerate(claims)])
+    flags = [f"{kind}{i}" for kind in "ph" for i in range(len(names))]
+    # By district first: the other levels start from one row per facility and district.
+    once = placed.groupBy("unique_id", "state", "district").agg(*[F.bool_or(f).alias(f) for f in flags])
+    level = F.col("level")
+    levels = once.select("*", F.explode(F.array(*map(F.lit, ("country", "state", "district")))).alias("level")).select(
+        "unique_id", "level", F.when(level != "country", F.col("state")).alias("state"),
+        F.when(level == "district", F.col("district")).alias("district"), *flags)
+    place = ["level", "state", "district"]
+    counted = (levels.groupBy("unique_id", *place).agg(*[F.bool_or(f).alias(f) for f in flags])
+               .groupBy(*place).agg(F.count(F.lit(1)).alias("n_facilities"), *[F.count_if(f).alias(f) for f in flags]))
+    rows = F.inline(F.array(*[F.struct(F.lit(name).alias("capability"), F.col(f"p{i}").alias("n_present"),
+                                       F.col(f"h{i}").alias("n_high_trust")) for i, name in enumerate(names)]))
+    return counted.select(*place, "n_facilities", rows).select(
+        *place, "capability", "n_facilities", "n_present", "n_high_trust",
+        (F.col("n_present") / F.col("n_facilities")).alias("present_share"))

@@ -1,4 +1,4 @@
-"""The nearest facility with a capability, for every region without it.
+"""Distances on Earth: the nearest care, care within reach, and facilities far from their neighbours.
 
 Places are points on the unit sphere, cut into cubes whose edge halves from level to level.
 If the cube around a region's centre holds a candidate at some level, the nearest one is at
@@ -8,7 +8,9 @@ region meets only candidates of its surroundings, and the result is still exact
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from math import floor, log2, pi, sin
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.lexicon import CRITICAL_CAPABILITIES
@@ -41,6 +43,32 @@ def _distance_km() -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
 
 
+def _around(level: Column) -> Column:
+    """The cube of the row's coordinates and all that touch it, one per row."""
+    steps = (-1, 0, 1)
+    return F.explode(F.array(*[_cube(level, (F.lit(x), F.lit(y), F.lit(z))) for x in steps for y in steps for z in steps]))
+
+
+def _nearest(places: DataFrame, candidates: DataFrame, key: list[str], match: str) -> DataFrame:
+    """For every place the nearest candidate that is equal in ``match``, as ``key`` and ``found`` (``km``, ``best``).
+
+    Both tables have ``match``, ``latitude`` and ``longitude``; of candidates at one distance the
+    least ``best`` is taken.  Places without any candidate are left out.
+    """
+    levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level")
+    cubes = candidates.select("*", levels).withColumn("cube", _cube(F.col("level")))
+    held = cubes.select(match, "level", "cube").distinct()
+    finest = (places.select("*", levels).withColumn("cube", _cube(F.col("level")))
+              .join(held, [match, "level", "cube"]).groupBy(*key).agg(F.max("level").alias("finest")))
+    searched = (places.join(finest, key, "left")
+                .withColumn("level", F.greatest(F.coalesce("finest", F.lit(0)) - 1, F.lit(0)))
+                .withColumn("cube", _around(F.col("level"))))
+    there = cubes.select(match, "level", "cube", "best", F.col("latitude").alias("to_latitude"),
+                         F.col("longitude").alias("to_longitude"))
+    return searched.join(there, [match, "level", "cube"]).groupBy(*key).agg(
+        F.min(F.struct(_distance_km().alias("km"), "best")).alias("found"))
+
+
 def nearest_care(deserts: DataFrame, trust: DataFrame) -> DataFrame:
     """Every desert row with a known centre, and the nearest record that has the capability.
 
@@ -56,20 +84,77 @@ def nearest_care(deserts: DataFrame, trust: DataFrame) -> DataFrame:
     regions = materialize(deserts.where("status <> 'covered'").select("state", "district", "capability", "status")
                           .join(centres, ["state", "district"]))
 
-    levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level")
-    cubes = candidates.select("*", levels).withColumn("cube", _cube(F.col("level")))
-    held = cubes.select("capability", "level", "cube").distinct()
-    around = F.explode(F.array(*[_cube(F.col("level"), (F.lit(x), F.lit(y), F.lit(z)))
-                                 for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)]))
     key = ["state", "district", "capability"]
-    finest = (regions.select("*", levels).withColumn("cube", _cube(F.col("level")))
-              .join(held, ["capability", "level", "cube"]).groupBy(*key).agg(F.max("level").alias("finest")))
-    searched = (regions.join(finest, key, "left")
-                .withColumn("level", F.greatest(F.coalesce("finest", F.lit(0)) - 1, F.lit(0))).withColumn("cube", around))
-    there = cubes.select("capability", "level", "cube", "best", F.col("latitude").alias("to_latitude"),
-                         F.col("longitude").alias("to_longitude"))
-    found = searched.join(there, ["capability", "level", "cube"]).groupBy(*key).agg(
-        F.min(F.struct(_distance_km().alias("km"), "best")).alias("found"))
+    found = _nearest(regions, candidates, key, "capability")
     return regions.join(found, key, "left").select(
         *key, "status", F.col("found.best.unique_id").alias("unique_id"),
         (-F.col("found.best.below")).alias("trust_score"), F.col("found.km").alias("distance_km"))
+
+
+def _reach_level(radius_km: float) -> int:
+    """The finest level at which all places within ``radius_km`` lie in the cubes around a place."""
+    chord = 2 * sin(min(radius_km / EARTH_RADIUS_KM, pi) / 2)
+    return max(0, floor(1 - log2(chord)))
+
+
+def care_access(trust: DataFrame, radius_km: float = 50.0) -> DataFrame:
+    """How well every district reaches each critical capability, across district borders.
+
+    Each record that has the capability is shared among all districts whose centre lies within
+    ``radius_km``, in proportion to their located records; ``access`` is the sum of a district's
+    shares, so districts that compete for the same facilities score lower.  ``n_suppliers`` counts
+    the records within reach.  Records and centres that are not on Earth are left out.
+    """
+    critical = F.array(*map(F.lit, CRITICAL_CAPABILITIES))
+    centres = materialize(district_centroids(trust).where(_on_earth()).select(
+        "state", "district", "latitude", "longitude", F.col("n_geolocated_facilities").alias("weight")))
+    # Records at one place reach the same districts, so places are matched, not records.
+    held = (trust.where(_on_earth()).select(F.col("latitude").alias("to_latitude"), F.col("longitude").alias("to_longitude"),
+                                            F.explode(F.array_intersect("matched_capabilities", critical)).alias("capability"))
+            .groupBy("to_latitude", "to_longitude", "capability").agg(F.count(F.lit(1)).alias("n")))
+    places = held.groupBy("to_latitude", "to_longitude").agg(F.collect_list(F.struct("capability", "n")).alias("held"))
+    level = F.lit(_reach_level(radius_km))
+    cube = _cube(level)
+    places = places.withColumnsRenamed({"to_latitude": "latitude", "to_longitude": "longitude"}).select(
+        "held", cube.alias("cube"), F.col("latitude").alias("to_latitude"), F.col("longitude").alias("to_longitude"))
+    reached = centres.withColumn("cube", _around(level)).join(places, "cube").where(_distance_km() <= radius_km)
+    demand = F.sum("weight").over(Window.partitionBy("to_latitude", "to_longitude"))
+    shares = reached.select("state", "district", "held", demand.alias("demand")).select("state", "district", "demand", F.inline("held"))
+    scores = shares.groupBy("state", "district", "capability").agg(
+        F.sum("n").alias("n_suppliers"), F.sum(F.col("n") / F.col("demand")).alias("access"))
+    return (centres.select("state", "district", F.explode(critical).alias("capability"))
+            .join(scores, ["state", "district", "capability"], "left")
+            .select("state", "district", "capability", F.coalesce("n_suppliers", F.lit(0)).alias("n_suppliers"),
+                    F.coalesce("access", F.lit(0.0)).alias("access")))
+
+
+def misplaced_facilities(located: DataFrame, radius_km: float = 50.0, min_neighbours: int = 3) -> DataFrame:
+    """Places of facilities that lie far from where the others of their postcode are.
+
+    ``located`` has ``unique_id``, ``pincode``, ``latitude`` and ``longitude``.  A place is central if
+    at least ``min_neighbours`` other facilities of its postcode have a place within ``radius_km``.
+    Returns every place farther than that from all central ones of its postcode, with the distance to
+    the nearest.  Postcodes without a central place give no rows, and repeated rows change nothing.
+
+    Where a small cube holds enough facilities of one postcode, all of them are central without
+    measuring; only places in thinly filled cubes are compared with those around them.
+    """
+    point = ["unique_id", "pincode", "latitude", "longitude"]
+    level = _reach_level(radius_km)
+    # Two levels finer, a cube's edge is less than half the radius, and its diagonal less than all of it.
+    points = materialize(located.where(_on_earth() & F.col("pincode").isNotNull()).select(*point).distinct()
+                         .withColumn("home", _cube(F.lit(level + 2))))
+    crowds = points.groupBy("pincode", "home").agg(F.count_distinct("unique_id").alias("n_ids"))
+    points = materialize(points.join(crowds, ["pincode", "home"]))
+    full = F.col("n_ids") > min_neighbours
+    others = points.select(F.col("unique_id").alias("other"), "pincode", _cube(F.lit(level)).alias("cube"),
+                           F.col("latitude").alias("to_latitude"), F.col("longitude").alias("to_longitude"))
+    near = (points.where(~full).select(*point, _around(F.lit(level)).alias("cube")).join(others, ["pincode", "cube"])
+            .where((F.col("other") != F.col("unique_id")) & (_distance_km() <= radius_km))
+            .groupBy(*point).agg(F.count_distinct("other").alias("n_near")).where(F.col("n_near") >= min_neighbours))
+    thin = points.where(~full).select(*point)
+    central = materialize(points.where(full).select(*point).unionByName(near.select(*point)))
+    lone = materialize(thin.join(near.select(*point), point, "left_anti"))
+    centres = central.groupBy("pincode", "latitude", "longitude").agg(F.min("unique_id").alias("best"))
+    return (_nearest(lone, centres, point, "pincode").select(*point, F.col("found.km").alias("distance_km"))
+            .where(F.col("distance_km") > radius_km))

@@ -139,7 +139,7 @@ def _score_field(v):
     as_num = F.when(k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT", "BIGINT", "INT", "SMALLINT", "TINYINT"),
                     F.call_function("variant_get", x, F.lit("$"), F.lit("double")))
     whole = as_num.isNotNull() & (F.floor(as_num) == as_num)
-    digits = as_text.rlike(r"^[0-9]+$")
+    digits = as_text.rlike(r"^[0-9]+\z")
     ok = k.isin("missing", "null") | whole | F.coalesce(digits, F.lit(False))
     # Scores beyond the column's range are out of any valid range too; they stay so at its edge.
     number = F.when(whole, as_num).when(digits, as_text.cast("double"))
@@ -153,11 +153,16 @@ def _enum_field(v, key, allowed):
 
 
 def response_filters(questions: DataFrame) -> DataFrame:
-    """Typed six-field filter read from each question's stored response, or ``usable`` false."""
+    """Typed six-field filter read from each question's stored response, or ``usable`` false.
+
+    The response must be one JSON object; one that repeats a key is not usable.
+    """
     text = response_text(F.col("response"))
     # The parser stops after the first value; a closing mark behind it shows that nothing else followed.
-    both = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(', "end"]')))
-    closed = F.call_function("try_variant_get", both, F.lit("$[1]"), F.lit("string")) == "end"
+    # The mark is the text's own digest, which the text cannot hold.
+    mark = F.sha2(text, 256)
+    both = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(', "'), mark, F.lit('"]')))
+    closed = F.call_function("try_variant_get", both, F.lit("$[1]"), F.lit("string")) == mark
     v = F.when(closed, F.call_function("variant_get", both, F.lit("$[0]"), F.lit("variant")))
     parsed = questions.select("question_id", F.col("response").isNull().alias("_none"),
                               text.alias("_text"), v.alias("_v"))

@@ -190,3 +190,39 @@ def readiness_summary(trust: DataFrame) -> DataFrame:
         F.count_if(F.size("contradictions") > 0).alias("with_contradictions"),
         F.count_if(F.col("trust_level") == "Low").alias("low_trust"),
         F.count_if(F.size("missing_supports") > 0).alias("with_missing"))
+
+
+def decision_override_context(decisions: DataFrame, actions: DataFrame) -> DataFrame:
+    """Every review decision with the planner override of its facility that was in force at its time.
+
+    In force is the latest override created at or before ``reviewed_at`` (ties: smallest action_id),
+    also one without a level; ``n_overrides`` counts all of them.  Repeated copies count once.
+
+    Decisions and overrides are put in one order of time, and each decision takes the last override
+    before it.  A facility's history is cut into days whose last override is handed on, so one with
+    a large part of the log is spread over many tasks.
+    """
+    decided = decisions.dropDuplicates(["action_id"]).select(
+        "unique_id", F.col("reviewed_at").alias("at"), F.struct("action_id", "decision", "reviewed_at", "leverage_score").alias("judged"))
+    override = F.struct(F.col("action_id").alias("override_action_id"), "override_trust_level",
+                        F.col("created_at").alias("override_at"))
+    made = (actions.where("action_type = 'override'").dropDuplicates(["action_id"])
+            .groupBy("unique_id", F.col("created_at").alias("at"))
+            .agg(F.min_by(override, "action_id").alias("override"), F.count(F.lit(1)).alias("n")))
+    log = decided.unionByName(made, allowMissingColumns=True).withColumn("day", F.to_date("at"))
+
+    until_yesterday = Window.partitionBy("unique_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = log.groupBy("unique_id", "day").agg(
+        F.max_by("override", F.when(F.col("override").isNotNull(), F.col("at"))).alias("last"), F.sum("n").alias("sum"))
+    days = days.select("unique_id", "day", F.last("last", ignorenulls=True).over(until_yesterday).alias("earlier"),
+                       F.coalesce(F.sum("sum").over(until_yesterday), F.lit(0)).alias("n_earlier"))
+    # At one moment the override comes first.
+    so_far = (Window.partitionBy("unique_id", "day").orderBy("at", F.col("judged").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    seen = log.select("unique_id", "day", "judged", F.last("override", ignorenulls=True).over(so_far).alias("today"),
+                      F.coalesce(F.sum("n").over(so_far), F.lit(0)).alias("n_today")).where("judged is not null")
+    same = seen["unique_id"].eqNullSafe(days["unique_id"]) & seen["day"].eqNullSafe(days["day"])
+    return seen.join(days, same).select(
+        "judged.action_id", seen["unique_id"], "judged.decision", "judged.reviewed_at", "judged.leverage_score",
+        F.coalesce("today", "earlier").alias("override"), (F.col("n_today") + F.col("n_earlier")).alias("n_overrides")).select(
+        "action_id", "unique_id", "decision", "reviewed_at", "leverage_score", "override.*", "n_overrides")

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.lexicon import CRITICAL_CAPABILITIES
-from ..operators import (audit, coverage, nearest, questions, refresh, regions, review, search, trust,
-                         validation)
+from ..operators import (audit, coverage, linkage, nearest, questions, refresh, regions, review, search, seen,
+                         spelling, trust, validation)
 from ..sources.tables import read_snapshot, write_snapshot
 from .workspace import Workspace
 
@@ -163,6 +163,23 @@ def desert_nearest_care(spark, tables_dir) -> DataFrame:
     return nearest.nearest_care(ws.deserts(), ws.trust())
 
 
+def care_access_by_district(spark, tables_dir, radius_km: float = 50.0) -> DataFrame:
+    return nearest.care_access(_ws(spark, tables_dir).trust(), radius_km)
+
+
+def misplaced_facilities(spark, tables_dir, radius_km: float = 50.0, min_neighbours: int = 3) -> DataFrame:
+    """Facilities far from where the others of their postcode are; postcodes are those of the directory."""
+    ws = _ws(spark, tables_dir)
+    known = ws.table("pincode_directory").select("pincode").distinct()
+    located = trust.located_records(ws.table("facilities"),
+                                    [F.col("address_zipOrPostcode").try_cast("bigint").alias("pincode")])
+    return nearest.misplaced_facilities(located.join(known, "pincode", "left_semi"), radius_km, min_neighbours)
+
+
+def coverage_cube(spark, tables_dir) -> DataFrame:
+    return coverage.coverage_cube(_ws(spark, tables_dir).trust_records())
+
+
 # Deliveries ----------------------------------------------------------------------------
 def _delivered(ws: Workspace) -> DataFrame:
     """Write and read the trust records as they are after the ``facility_reload`` delivery."""
@@ -187,6 +204,19 @@ def daily_refresh(spark, tables_dir) -> DataFrame:
     return refresh.status_changes(ws.deserts(), read_snapshot(spark, location))
 
 
+def facility_duplicate_links(spark, tables_dir, least: float = linkage.LEAST_WEIGHT) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return linkage.duplicate_links(ws.table("facilities"), ws.table("facility_reload"), least)
+
+
+def places_seen_by_state(spark, tables_dir) -> DataFrame:
+    """Estimates over all deliveries, from the stored sketches of each; only a new delivery is read."""
+    ws = _ws(spark, tables_dir)
+    delivered = ws.table("facility_reload").where(~F.col("removed"))
+    return seen.place_estimates(seen.united(
+        ws.delivery_sketches("facilities", ws.table("facilities")), ws.delivery_sketches("facility_reload", delivered)))
+
+
 # Regions -------------------------------------------------------------------------------
 def state_normalization(spark, tables_dir) -> DataFrame:
     return regions.state_normalization(_ws(spark, tables_dir).table("facilities"))
@@ -225,6 +255,11 @@ def postcode_recovery(spark, tables_dir) -> DataFrame:
     return regions.postcode_recovery(facility_regions(spark, tables_dir))
 
 
+def place_spelling_suggestions(spark, tables_dir) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return spelling.place_spelling_suggestions(ws.table("facilities"), ws.table("pincode_directory"))
+
+
 def approx_distinct_raw_places(spark, tables_dir) -> DataFrame:
     return regions.approx_distinct_raw_places(_ws(spark, tables_dir).table("facilities"))
 
@@ -356,6 +391,11 @@ def action_history(spark, tables_dir, ids: DataFrame | None = None) -> DataFrame
     return review.action_history(ws.table("planner_actions"), ids)
 
 
+def decision_override_context(spark, tables_dir) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return review.decision_override_context(ws.table("review_decisions"), ws.table("planner_actions"))
+
+
 def validate_decisions(spark, tables_dir) -> DataFrame:
     return validation.validate_decisions(_ws(spark, tables_dir).table("decision_requests"))
 

@@ -22,6 +22,7 @@ from ..operators.refresh import text_digest
 from ..operators.regions import (attach_postcode_region, dedupe_postcodes, facility_regions,
                                  list_regions, resolve_regions)
 from ..operators.search import list_capabilities
+from ..operators.seen import place_sketches
 from ..operators.trust import TRUST_COLUMNS, score_records
 from ..sources.tables import (read_facilities, read_snapshot, read_table, snapshot_exists,
                               spread_for_cpu, table_location, work_root, write_snapshot)
@@ -150,3 +151,11 @@ class Workspace:
     def capability_list(self) -> DataFrame:
         """Distinct capability names of the trust records, stored."""
         return self._stored("capability_list", lambda: list_capabilities(self.trust()))
+
+    def delivery_sketches(self, name: str, rows: DataFrame) -> DataFrame:
+        """Sketches per state of the delivery in table ``name``, stored for as long as its files stay the same."""
+        base = self.spark.conf.get(ROOT_SETTING, None) or f"{work_root(self.spark)}/carelens-derived"
+        location = f"{base.rstrip('/')}/seen-{_fingerprint(self.spark, [self.location(name)])}"
+        if not snapshot_exists(self.spark, location):
+            write_snapshot(place_sketches(rows), location)
+        return read_snapshot(self.spark, location)

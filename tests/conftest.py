@@ -30,6 +30,11 @@ def sf001():
     return os.path.join(DATA_DIR, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf0001():
+    return os.path.join(DATA_DIR, "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(DATA_DIR, "odd")
