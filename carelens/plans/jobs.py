@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.lexicon import CRITICAL_CAPABILITIES
-from ..operators import (audit, coverage, linkage, nearest, questions, refresh, regions, review, search, seen,
+from ..operators import (audit, consensus, coverage, linkage, nearest, questions, refresh, regions, review, search, seen,
                          spelling, trust, validation)
 from ..sources.tables import read_snapshot, write_snapshot
 from .workspace import Workspace
@@ -181,27 +181,25 @@ def coverage_cube(spark, tables_dir) -> DataFrame:
 
 
 # Deliveries ----------------------------------------------------------------------------
-def _delivered(ws: Workspace) -> DataFrame:
-    """Write and read the trust records as they are after the ``facility_reload`` delivery."""
-    location = ws.derived_location("delivered_trust")
-    write_snapshot(refresh.apply_delivery(ws.trust_records(), ws.table("facility_reload")), location)
-    return read_snapshot(ws.spark, location)
+def _delivered_trust(ws: Workspace) -> DataFrame:
+    """The trust records after the ``facility_reload`` delivery; stored, so applying it again scores nothing."""
+    return ws.delivered("delivered_trust", lambda: refresh.apply_delivery(ws.trust_records(), ws.table("facility_reload")))
 
 
 def facility_trust_incremental(spark, tables_dir) -> DataFrame:
     """The facility_trust table after the next delivery, scoring only records with a new text."""
-    return _delivered(_ws(spark, tables_dir)).drop("text_digest")
+    return _delivered_trust(_ws(spark, tables_dir)).drop("text_digest")
 
 
 def daily_refresh(spark, tables_dir) -> DataFrame:
     """Apply the next delivery to the trust and desert tables and list the changes of coverage status.
 
-    Each table is switched to only when complete, and a rerun after a stop writes both again.
+    Each table is switched to only when complete.  The deserts are built from the stored trust records,
+    so a rerun after a stop completes the missing table and both agree.
     """
     ws = _ws(spark, tables_dir)
-    location = ws.derived_location("delivered_deserts")
-    write_snapshot(coverage.district_deserts(_delivered(ws)), location)
-    return refresh.status_changes(ws.deserts(), read_snapshot(spark, location))
+    after = ws.delivered("delivered_deserts", lambda: coverage.district_deserts(_delivered_trust(ws)))
+    return refresh.status_changes(ws.deserts(), after)
 
 
 def facility_duplicate_links(spark, tables_dir, least: float = linkage.LEAST_WEIGHT) -> DataFrame:
@@ -391,6 +389,10 @@ def action_history(spark, tables_dir, ids: DataFrame | None = None) -> DataFrame
     return review.action_history(ws.table("planner_actions"), ids)
 
 
+def consensus_decisions(spark, tables_dir) -> DataFrame:
+    return consensus.consensus_decisions(_ws(spark, tables_dir).table("review_decisions"))
+
+
 def decision_override_context(spark, tables_dir) -> DataFrame:
     ws = _ws(spark, tables_dir)
     return review.decision_override_context(ws.table("review_decisions"), ws.table("planner_actions"))

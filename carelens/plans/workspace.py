@@ -152,6 +152,13 @@ class Workspace:
         """Distinct capability names of the trust records, stored."""
         return self._stored("capability_list", lambda: list_capabilities(self.trust()))
 
+    def delivered(self, name: str, build) -> DataFrame:
+        """The derived table ``name`` as it is after the ``facility_reload`` delivery.
+
+        It is stored under the delivery's fingerprint, so a delivery that was applied is not applied again.
+        """
+        return self._stored(f"{name}-{_fingerprint(self.spark, [self.location('facility_reload')])}", build)
+
     def delivery_sketches(self, name: str, rows: DataFrame) -> DataFrame:
         """Sketches per state of the delivery in table ``name``, stored for as long as its files stay the same."""
         base = self.spark.conf.get(ROOT_SETTING, None) or f"{work_root(self.spark)}/carelens-derived"

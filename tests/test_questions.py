@@ -1,6 +1,10 @@
 """Question tables: keyword tagging, stored responses, validation and routing."""
 
+import json
+
+from carelens.operators import questions
 from carelens.operators.questions import filter_validation, question_tags, response_filters
+from carelens.plans import jobs
 
 CAPS = ["24x7", "anesthesiologist", "blood_bank", "dialysis", "emergency_surgery", "icu", "neonatal", "nurse",
         "oncology", "operation_theatre", "oxygen", "pediatric", "physician", "surgeon", "trauma", "ventilator"]
@@ -63,3 +67,32 @@ def test_validation_against_allowlists(spark):
     assert got[2].warnings == ["unknown_state"] and (got[2].state, got[2].district) == (None, None)
     assert got[3].warnings == ["unknown_district"] and got[3].district is None
     assert got[4].warnings == [] and (got[4].capability, got[4].district) == ("", "Patna")
+
+
+def test_only_one_json_object_is_usable(spark):
+    # Model answers made up for the test.
+    good = '{"capability": "icu", "min_trust_score": "80"}'
+    answers = [good, good + ', "end"] junk', good + ', "end"', good + " " + good, "[" + good + "]", '{"min_trust_score": "80\\n"}',
+               '{"min_trust_score": "8 0"}', '{"capability": "icu", "capability": "icu"}', '{"capability": "icu"', '"icu"', "```json\n" + good + "\n```"]
+    asked = spark.createDataFrame([(i, "?", [("text", a)]) for i, a in enumerate(answers)],
+                                  "question_id bigint, question string, response array<struct<type string, text string>>")
+    found = {r.question_id: (r.usable, r.min_trust_score) for r in questions.response_filters(asked).collect()}
+    assert found == {i: (True, 80) if i in (0, 10) else (False, None) for i in range(11)}
+
+
+def test_digest_of_answers(spark, odd_dir):
+    answers = jobs.answers(spark, odd_dir).cache()
+    by_question = {}
+    for row in answers.collect():
+        by_question.setdefault(row.question_id, []).append(row)
+    got = {r.question_id: r for r in questions.answer_digest(answers).collect()}
+    assert got.keys() == by_question.keys() and got
+    for number, results in by_question.items():
+        digest, first = got[number], results[0]
+        kinds = [r.kind for r in results]
+        assert (digest.n_facilities, digest.n_deserts) == (kinds.count("facility"), kinds.count("desert"))
+        assert (digest.path, digest.warnings) == (first.path, first.warnings)
+        assert all(digest[c] == first["filter_" + c] for c in questions.FILTER_FIELDS)
+        shown = {"facility": ("name", "trust_level", "trust_score"), "desert": ("district", "capability", "status")}
+        best = sorted((r for r in results if r.kind), key=lambda r: r["rank"])[:10]
+        assert json.loads(digest.sample) == [{c: r[c] for c in shown[r.kind]} for r in best]

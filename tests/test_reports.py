@@ -77,6 +77,18 @@ def test_delivery_gives_the_table_that_scoring_everything_gives(spark, folder, r
                        for k in old.keys() | new.keys() if old.get(k, none)[0] != new.get(k, none)[0]}
 
 
+def test_a_delivery_is_applied_once(spark, odd_dir, monkeypatch):
+    first, changes = (sorted(map(repr, rows(job(spark, odd_dir)))) for job in (jobs.facility_trust_incremental, jobs.daily_refresh))
+
+    def scored_again(*_):
+        raise AssertionError("scored again")
+
+    monkeypatch.setattr(refresh, "apply_delivery", scored_again)
+    monkeypatch.setattr(coverage, "district_deserts", scored_again)
+    assert sorted(map(repr, rows(jobs.facility_trust_incremental(spark, odd_dir)))) == first
+    assert sorted(map(repr, rows(jobs.daily_refresh(spark, odd_dir)))) == changes
+
+
 def test_only_new_texts_are_scored(spark):
     schema = "unique_id string, name string, description string, latitude string"
     facilities = spark.createDataFrame([("a", "A", "icu", "1"), ("b", "B", None, "1"), ("c", "C", "x", "1"), ("c", "C", "x", "1"),

@@ -1,14 +1,19 @@
 """Review triage: latest decisions, queues, reasons, and exactly-once log appends."""
 
 import datetime
+import math
 import os
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from carelens.operators import consensus
 from carelens.operators.review import (latest_decisions, leverage_reasons, review_queue, sort_queue,
                                        unreviewed_queue)
 from carelens.operators.trust import facility_trust
 from carelens.operators.validation import validate_decisions
+from carelens.plans import jobs
 from carelens.sources.logs import append_decisions
 from carelens.sources.tables import REVIEW_LOG_SCHEMA, read_facilities
 
@@ -82,3 +87,41 @@ def test_append_is_exactly_once(spark, scratch):
     rejected = {r.request_id: r.errors for r in spark.read.parquet(quarantine).collect()}
     assert rejected == {"r2": ["reviewer_too_long"], "r3": ["bad_decision"], "r4": ["negative_leverage"]}
     assert spark.read.parquet(quarantine).where(F.col("request_id") == "r2").count() == 1
+
+
+def plain_consensus(log, rounds=20):
+    latest = {}
+    for action, uid, reviewer, decision, at in sorted(log, key=lambda r: r[0], reverse=True):
+        if reviewer != "Anonymous reviewer" and decision in consensus.DECISIONS:
+            if (uid, reviewer) not in latest or at >= latest[uid, reviewer][0]:
+                latest[uid, reviewer] = at, consensus.DECISIONS.index(decision)
+    judged = defaultdict(dict)
+    for (uid, reviewer), (_, decision) in latest.items():
+        judged[uid][reviewer] = decision
+    judged = {uid: given for uid, given in judged.items() if len(given) > 1}
+    p = {uid: [list(given.values()).count(c) / len(given) for c in range(4)] for uid, given in judged.items()}
+    for _ in range(rounds):
+        prior = [sum(q[c] for q in p.values()) / len(p) for c in range(4)]
+        given, total = defaultdict(float), defaultdict(float)
+        for uid, each in judged.items():
+            for reviewer, decision in each.items():
+                for c in range(4):
+                    given[reviewer, c, decision] += p[uid][c]
+                    total[reviewer, c] += p[uid][c]
+        for uid, each in judged.items():
+            new = [prior[c] * math.prod(given[r, c, d] / total[r, c] if total[r, c] else 0 for r, d in each.items()) for c in range(4)]
+            p[uid] = [x / sum(new) for x in new]
+    return {uid: (len(judged[uid]), q) for uid, q in p.items()}
+
+
+def test_consensus_equals_plain_estimation(spark, odd_dir):
+    log = jobs._ws(spark, odd_dir).table("review_decisions")
+    want = plain_consensus([tuple(r) for r in log.select("action_id", "unique_id", "reviewer", "decision", "reviewed_at").collect()])
+    got = jobs.consensus_decisions(spark, odd_dir).collect()
+    assert len(got) == len(want) > 0
+    for row in got:
+        n_reviewers, p = want[row.unique_id]
+        best = max(range(4), key=lambda c: (round(p[c], 9), -c))
+        assert (row.n_reviewers, row.consensus) == (n_reviewers, consensus.DECISIONS[best])
+        assert row.probability == pytest.approx(p[best], abs=1e-6)
+    assert consensus.consensus_decisions(log.where("false")).count() == 0
