@@ -20,6 +20,8 @@ LONGEST = 4
 SLOTS = 1 << 15
 UNKNOWN = "und"
 BATCH_TEXTS, BATCH_BYTES = 64, 1 << 20
+# Texts that are lower-cased at a time.
+ROWS_TOGETHER = 1000
 LANGUAGE_PARTS = 16
 _FACTORS = np.random.default_rng(31).integers(1, 2**31, LONGEST, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -62,16 +64,20 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and score (0 to 1) of every text."""
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        if self.languages:
-            letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-            for low, high, found in presence(texts):
-                kernel = _unit(found) @ self.weights
-                best = kernel.argmax(1)
-                for row in np.flatnonzero(letters[low:high]).tolist():
-                    names[low + row] = self.languages[best[row]]
-                    scores[low + row] = min(max(float(kernel[row, best[row]]), 0.0), 1.0)
+        for at in range(0, len(texts) if self.languages else 0, ROWS_TOGETHER):
+            self._predict(texts.slice(at, ROWS_TOGETHER), names, scores, at)
         return names, scores
 
+    def _predict(self, texts: pa.Array, names: list[str], scores: np.ndarray, at: int) -> None:
+        """Fill in the results of ``texts``, whose first one has place ``at``."""
+        letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+        for low, high, found in presence(texts):
+            kernel = _unit(found) @ self.weights
+            best = kernel.argmax(1)
+            for row in np.flatnonzero(letters[low:high]).tolist():
+                names[at + low + row] = self.languages[best[row]]
+                scores[at + low + row] = min(max(float(kernel[row, best[row]]), 0.0), 1.0)
+
 
 def fit_languages(labelled: DataFrame, per_language: int = 400, landmarks: int = 300, ridge: float = 0.1,
                   text_col: str = "text", lang_col: str = "lang") -> LanguageModel:

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.llm.components import connected_components
 from carelens.llm.setsketch import REGISTERS, band_keys, likely_jaccard, registers
 from carelens.llm.staging import staged
 from carelens.llm.words import text_blocks
+from carelens.operators.components import connected_components
 
 # Chance that two documents at exactly the threshold share no bucket, at most.
 MISSED = 5e-5
@@ -39,8 +39,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, shingle: int = 5,
     over links, its own included) and ``kept`` (the id is its component's).
 
     Null texts and texts without words have no shingles and are linked with nothing.  Rows
-    that repeat an id are judged each by its own text.  A null id takes part in linking, but
-    names no component.  Other columns of ``docs`` are ignored.  Documents at exactly the
+    that repeat an id are judged each by its own text.  A text that only rows without an
+    id have takes no part in linking.  Other columns of ``docs`` are ignored.  Documents at exactly the
     threshold meet in a bucket with probability 0.99995 or more, closer ones with a higher one.
     """
     width = band_width(percent)

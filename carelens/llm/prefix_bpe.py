@@ -13,6 +13,7 @@ import json
 import re
 import unicodedata
 from array import array
+from bisect import bisect_right
 from functools import lru_cache
 
 import ahocorasick
@@ -251,17 +252,21 @@ class WordCounter:
         """The number of tokens of every white-space-separated word."""
         return list(map(self.counts.__getitem__, self.words(text)))
 
-    def longest_prefix(self, text: str, budget: int) -> str:
-        """The longest prefix of ``text`` that has at most ``budget`` tokens."""
-        at, left = 0, budget
-        for word in self.words(text):
-            start = text.index(word, at)
-            if self.counts[word] > left:
-                inside = max((n for n in range(len(word)) if self._word(word[:n]) <= left), default=0)
-                return text[:start + inside]
-            left -= self.counts[word]
-            at = start + len(word)
-        return text
+    def longest_prefix(self, text: str, budget: int, prefix_tokens: list[int]) -> str:
+        """The longest prefix of ``text`` that has at most ``budget`` tokens.
+
+        ``prefix_tokens`` are the token counts up to the end of each word; only the word that
+        crosses the budget is looked into.
+        """
+        fitting = bisect_right(prefix_tokens, budget)
+        if fitting == len(prefix_tokens):
+            return text
+        start = 0
+        for word in self.words(text)[:fitting + 1]:
+            start = text.index(word, start) + len(word)
+        start -= len(word)
+        left = budget - (prefix_tokens[fitting - 1] if fitting else 0)
+        return text[:start + max((n for n in range(len(word)) if self._word(word[:n]) <= left), default=0)]
 
 
 @lru_cache(maxsize=4)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows that one task ranks at a time, on average.
-CELL_ROWS = 100_000
+CELL_ROWS = 20_000
 
 
 def _ranked(rows: DataFrame, within: list[str], order: list[str], name: str) -> DataFrame:

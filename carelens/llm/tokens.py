@@ -77,9 +77,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     return map_values(docs, id_col, text_col, "n_tokens bigint, prefix_tokens array<int>", convert)
 
 
-def truncate_texts(docs: DataFrame, tokenizer_path: str, max_tokens: int, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
-    """The id and ``text``, cut to its longest prefix of at most ``max_tokens`` tokens; null stays null."""
-    return map_values(docs, id_col, text_col, "text string", lambda texts: [
-        pa.array([None if text is None else load_counter(tokenizer_path).longest_prefix(text, max_tokens)
-                  for text in texts], pa.string())])
+def truncate_texts(counted: DataFrame, tokenizer_path: str, max_tokens: int, id_col: str = "doc_id",
+                   text_col: str = "text", prefix_col: str = "prefix_tokens") -> DataFrame:
+    """The id and ``text``, cut to its longest prefix of at most ``max_tokens`` tokens; null stays null.
+
+    ``counted`` has each text with the prefix counts that ``count_tokens`` gave for it, which tell
+    where to cut: no text is counted again for another budget.
+    """
+    rows = counted.select(id_col, F.struct(F.col(text_col).alias("text"), F.col(prefix_col).alias("ends")).alias("counted"))
+    return map_values(rows, id_col, "counted", "text string", lambda found: [
+        pa.array([None if row["text"] is None else load_counter(tokenizer_path).longest_prefix(row["text"], max_tokens, row["ends"])
+                  for row in found], pa.string())])

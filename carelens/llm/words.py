@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 256 << 10
+# Rows whose bytes are copied at a time.
+ROWS_TOGETHER = 1000
 
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[9, 10, 11, 12, 13, 32]] = True
@@ -85,10 +87,14 @@ def text_blocks(texts: pa.Array, fold_case: bool = False,
     Yields the range of rows and its block.  A document is never cut, so one longer
     than a block has a block of its own.  ``fold_case`` hashes A-Z as a-z.
     """
+    for at in range(0, len(texts), ROWS_TOGETHER):
+        for low, high, block in _blocks(texts.slice(at, ROWS_TOGETHER), fold_case, block_bytes):
+            yield at + low, at + high, block
+
+
+def _blocks(texts: pa.Array, fold_case: bool, block_bytes: int) -> Iterator[tuple[int, int, WordBlock]]:
     texts = texts.fill_null("").cast(pa.large_binary())
     _, places, content = texts.buffers()
-    if not len(texts):
-        return
     offsets = np.frombuffer(places, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     content = np.frombuffer(content, dtype=np.uint8) if content else np.zeros(0, dtype=np.uint8)
     low = 0

@@ -6,13 +6,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from carelens.llm.components import connected_components
 from carelens.llm.fingerprints import fingerprints, lexicon, likeness
 from carelens.llm.language import fit_languages, identify_languages
 from carelens.llm.near_duplicates import near_duplicate_groups
 from carelens.llm.neighbours import in_descending_slices
 from carelens.llm.repeated_passages import _in_buckets, repeated_passages
 from carelens.llm.source_mix import mix_plan, mixed_documents
+from carelens.operators.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Columns with the names of results and intermediate columns; operators must not trip over them.

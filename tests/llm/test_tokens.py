@@ -62,8 +62,10 @@ def test_counts_hold_for_the_text_and_for_its_prefixes(spark, texts):
     row = count_tokens(table(spark, [plain]), WORDS).first()
     sizes = [len(library.encode(w, add_special_tokens=False).ids) for w in plain.split()]
     assert row.prefix_tokens == list(accumulate(sizes))
+    both = table(spark, [plain, None])
+    counted = both.join(count_tokens(both, WORDS), "doc_id").cache()
     for budget in range(row.n_tokens + 2):
-        cut = truncate_texts(table(spark, [plain, None]), WORDS, budget).collect()
+        cut = truncate_texts(counted, WORDS, budget).orderBy("doc_id").collect()
         fitting = [n for n in range(len(plain) + 1) if len(library.encode(plain[:n], add_special_tokens=False).ids) <= budget]
         assert len(cut[0].text.rstrip()) == len(plain[:max(fitting)].rstrip()) and cut[1].text is None
 
