@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.lexicon import CRITICAL_CAPABILITIES
-from ..operators import (audit, consensus, coverage, linkage, nearest, questions, refresh, regions, review, search, seen,
+from ..operators import (audit, claims, consensus, coverage, linkage, nearest, questions, refresh, regions, review, search, seen,
                          spelling, trust, validation)
 from ..sources.tables import read_snapshot, write_snapshot
 from .workspace import Workspace
@@ -70,6 +70,10 @@ def rule_review_outcomes(spark, tables_dir) -> DataFrame:
     return audit.rule_review_outcomes(ws.trust(), ws.table("review_decisions"))
 
 
+def claim_associations(spark, tables_dir, min_support: float = 0.005, min_confidence: float = 0.3) -> DataFrame:
+    return claims.claim_associations(_ws(spark, tables_dir).trust(), min_support, min_confidence)
+
+
 def pattern_hit_counts(spark, tables_dir) -> DataFrame:
     return audit.pattern_hit_counts_from_records(_ws(spark, tables_dir).trust_records())
 

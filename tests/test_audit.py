@@ -3,10 +3,15 @@
 import collections
 import os
 import re
+from collections import Counter, defaultdict
+from itertools import combinations
+
+import pytest
 
 from carelens.functions.lexicon import DEFAULT_LEXICON
 from carelens.operators.audit import contradiction_rule_counts, pattern_hit_counts, trust_findings
 from carelens.operators.trust import facility_trust
+from carelens.plans import jobs
 from carelens.sources.tables import read_facilities
 
 from .python_scorer import blob_of, detect, score_row
@@ -78,3 +83,20 @@ def test_pattern_hits_stored_with_records_give_the_same_counts(spark, sf001):
     direct = sorted(tuple(r) for r in pattern_hit_counts(fac).collect())
     stored = sorted(tuple(r) for r in pattern_hit_counts_from_records(ws.trust_records()).collect())
     assert direct == stored
+
+
+@pytest.mark.parametrize("support, confidence", [(0.005, 0.3), (0.0, 0.0)])
+def test_associations_equal_counting_every_set(spark, odd_dir, support, confidence):
+    claims = defaultdict(set)
+    for row in jobs._ws(spark, odd_dir).trust().select("unique_id", "matched_capabilities").collect():
+        claims[row[0]].update(row[1])
+    counts = Counter(some for own in claims.values() for size in range(len(own) + 1) for some in combinations(sorted(own), size))
+    want = {}
+    for some, n in counts.items():
+        for then in some if len(some) > 1 else ():
+            given = tuple(c for c in some if c != then)
+            if n / len(claims) >= support and n / counts[given] >= confidence:
+                share = n / counts[given]
+                want[",".join(given), then] = (n, n / len(claims), share, share / (counts[then,] / len(claims)))
+    got = jobs.claim_associations(spark, odd_dir, support, confidence).collect()
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in got} == {k: pytest.approx(v) for k, v in want.items()} and len(got) == len(want) > 0
