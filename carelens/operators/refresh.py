@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.rules import DEFAULT_RULES
 from ..functions.text import text_blob
+from .audit import fired_rules
+from .review import latest_decisions
 from .trust import ID_COLUMNS, TRUST_COLUMNS, located_records, score_records
 
 REGION_KEYS = ("state", "district", "capability")
@@ -58,3 +61,32 @@ def status_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         F.coalesce(of("old", "n_facilities"), F.lit(0)).alias("old_n_facilities"),
         F.coalesce(of("new", "n_facilities"), F.lit(0)).alias("new_n_facilities"))
     return both.where(~F.col("old_status").eqNullSafe(F.col("new_status")))
+
+
+def reviews_to_reopen(before: DataFrame, after: DataFrame, decisions: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
+    """Reviewed facilities that a delivery removed or whose findings it changed, with their latest decision.
+
+    ``before`` and ``after`` are the trust records of both states.  A facility's findings are the rules
+    that fire on any of its records; their messages and evidence do not count.  ``new_rules`` and
+    ``gone_rules`` keep the order of ``rules``.  Facilities that ``before`` lacks give no row.
+    """
+    reviewed = latest_decisions(decisions).select("unique_id", "decision", "reviewer", "reviewed_at")
+
+    def side(trust, is_new):
+        return (trust.join(reviewed.select("unique_id"), "unique_id", "left_semi")
+                .select("unique_id", F.lit(is_new).alias("is_new"), F.explode_outer(fired_rules(rules)).alias("rule")))
+
+    # A facility has at most one entry per rule and state, however many records it has.
+    found = side(before, False).unionByName(side(after, True)).groupBy("unique_id").agg(
+        F.min("is_new").alias("only_new"), (~F.max("is_new")).alias("removed"),
+        F.collect_set(F.when(F.col("is_new"), F.col("rule"))).alias("now"),
+        F.collect_set(F.when(~F.col("is_new"), F.col("rule"))).alias("then"))
+
+    def only_in(one, other):
+        return F.filter(F.array(*[F.lit(r.rule_id) for r in rules]),
+                        lambda rule: F.array_contains(one, rule) & ~F.array_contains(other, rule))
+
+    changed = found.where(~F.col("only_new")).select(
+        "unique_id", "removed", only_in("now", "then").alias("new_rules"), only_in("then", "now").alias("gone_rules"))
+    return (changed.where(F.col("removed") | (F.size("new_rules") + F.size("gone_rules") > 0)).join(reviewed, "unique_id")
+            .select("unique_id", "decision", "reviewer", "reviewed_at", "removed", "new_rules", "gone_rules"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.lexicon import CRITICAL_CAPABILITIES
 from ..operators import (audit, claims, consensus, coverage, linkage, nearest, questions, refresh, regions, review, search, seen,
-                         spelling, trust, validation)
+                         spelling, trust, validation, weights)
 from ..sources.tables import read_snapshot, write_snapshot
 from .workspace import Workspace
 
@@ -70,6 +70,11 @@ def rule_review_outcomes(spark, tables_dir) -> DataFrame:
     return audit.rule_review_outcomes(ws.trust(), ws.table("review_decisions"))
 
 
+def rule_weight_fit(spark, tables_dir) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return weights.rule_weight_fit(ws.trust(), ws.table("review_decisions"))
+
+
 def claim_associations(spark, tables_dir, min_support: float = 0.005, min_confidence: float = 0.3) -> DataFrame:
     return claims.claim_associations(_ws(spark, tables_dir).trust(), min_support, min_confidence)
 
@@ -206,6 +211,14 @@ def daily_refresh(spark, tables_dir) -> DataFrame:
     return refresh.status_changes(ws.deserts(), after)
 
 
+def reviews_to_reopen(spark, tables_dir) -> DataFrame:
+    """Reviewed facilities whose findings the next delivery changes; only facilities it holds are compared."""
+    ws = _ws(spark, tables_dir)
+    delivered = ws.table("facility_reload").select("unique_id").distinct()
+    before, after = (t.join(delivered, "unique_id", "left_semi") for t in (ws.trust(), _delivered_trust(ws)))
+    return refresh.reviews_to_reopen(before, after, ws.table("review_decisions"))
+
+
 def facility_duplicate_links(spark, tables_dir, least: float = linkage.LEAST_WEIGHT) -> DataFrame:
     ws = _ws(spark, tables_dir)
     return linkage.duplicate_links(ws.table("facilities"), ws.table("facility_reload"), least)
