@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from carelens.llm import vector_search
 from carelens.llm.repair import compress, expand
 from carelens.llm.token_shards import read_document, read_token_shards, with_corpus_starts, write_token_shards
 from carelens.llm.tokens import count_tokens, decode_ids, encode_and_decode, encode_texts, truncate_texts
@@ -143,3 +144,17 @@ def test_search_equals_all_scores_with_ties_by_id(spark):
     assert not got
     few = df.where("vec_id < 5")
     assert top_matches(few.where("vec_id = 0"), few, 20).count() == 4 and top_matches(few.limit(0), few.limit(0), 3).count() == 0
+
+
+def test_vector_search_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 50)
+    draw = np.random.default_rng(3)
+    # Skewed components let some queries stop long before others; a few vectors are short, empty or repeated.
+    values = np.floor(draw.standard_exponential((600, 6)) ** 3 * 10).astype(int)
+    vectors = {i: [int(x) for x in row[:0 if i == 7 else 3 if i % 50 == 1 else 6]] for i, row in enumerate(values)}
+    df = spark.createDataFrame([*vectors.items(), (7, []), (8, vectors[8])], "vec_id bigint, vector array<bigint>")
+    expected = set()
+    for q in range(0, 600, 5):
+        scores = sorted((-sum(a * b for a, b in zip(vectors[q], v)), i) for i, v in vectors.items() if i != q)
+        expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(scores[:4], 1)}
+    assert {tuple(r) for r in top_matches(df.where("vec_id % 5 = 0"), df, 4).collect()} == expected
