@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from ..functions.text import strip_ws
 from ..sources.tables import materialize
 from .coverage import DESERT_COLUMNS
-from .search import _TAIL, filter_state_keys, record_state_keys
+from .search import (_TAIL, best_of_each_place, filter_district_keys, filter_state_keys, record_district_keys,
+                     record_state_keys)
 
 GRAM = 3
 MIN_QUESTION, MAX_QUESTION = 3, 500
@@ -52,56 +53,45 @@ def _question_grams(q: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(*grams), lambda g: F.char_length(g) > 0))
 
 
-def _term_key(term: Column) -> Column:
-    return F.substring(term, 1, GRAM)
+def _allowlist_terms(capabilities: DataFrame, regions: DataFrame) -> DataFrame:
+    """Every name to look for: its kind, the state it lies in, its lowercase ``term`` and the term's first characters."""
+    no_state = F.lit(None).cast("string").alias("within")
+    names = (capabilities.select(F.lit("capability").alias("kind"), no_state, F.col("capability").alias("name"),
+                                 F.regexp_replace("capability", "_", " ").alias("term"))
+             .union(regions.select(F.lit("state"), no_state, "state", F.lower("state")))
+             .union(regions.select(F.lit("district"), "state", "district", F.lower("district"))))
+    return names.where(F.col("term") != "").distinct().withColumn("key", F.substring("term", 1, GRAM))
 
 
-def _found(qgrams: DataFrame, terms: DataFrame, scope: list[str]) -> DataFrame:
-    """(question_id, term columns) for every term that occurs in its question's ``q``.
+def question_tags(questions: DataFrame, capabilities: DataFrame, regions: DataFrame) -> DataFrame:
+    """Keyword filter of every answerable question, from the capability and region allowlists.
 
-    ``terms`` has ``term`` (lowercase text to find), ``key`` and the ``scope``
-    columns that must also be equal.
+    Only ids and short grams meet the allowlists.  The few names that share a gram with a question
+    then come to its text, which is read in place.
     """
-    cand = qgrams.join(terms, [*scope, "key"])
-    return cand.where(F.col("q").contains(F.col("term"))).drop("key")
-
-
-def question_tags(questions: DataFrame, capabilities: DataFrame, regions: DataFrame) -> DataFrame:
-    """Keyword filter of every answerable question, from the capability and region allowlists."""
     qs = answerable(questions).select("question_id", F.lower("question").alias("q"))
-    grams = qs.select("question_id", "q", F.explode(_question_grams(F.col("q"))).alias("key"))
-
-    cap_terms = (capabilities.select("capability").distinct()
-                 .withColumn("term", F.regexp_replace("capability", "_", " "))
-                 .where(F.col("term") != "").withColumn("key", _term_key(F.col("term"))))
-    caps = (_found(grams, cap_terms, []).groupBy("question_id")
-            .agg(F.min(F.struct((-F.char_length("capability")).alias("l"), F.col("capability").alias("c")))
-                 .alias("best"))
-            .select("question_id", F.col("best.c").alias("capability")))
-
-    state_terms = (regions.select("state").distinct().withColumn("term", F.lower("state"))
-                   .where(F.col("term") != "").withColumn("key", _term_key(F.col("term"))))
-    states = (_found(grams, state_terms, []).groupBy("question_id")
-              .agg(F.min("state").alias("state")))
-
-    district_terms = (regions.select("state", "district").distinct().withColumn("term", F.lower("district"))
-                      .where(F.col("term") != "").withColumn("key", _term_key(F.col("term"))))
-    stated = grams.join(states, "question_id")
-    districts = (_found(stated, district_terms, ["state"]).groupBy("question_id")
-                 .agg(F.min("district").alias("district")))
-
+    grams = qs.select("question_id", F.explode(_question_grams(F.col("q"))).alias("key"))
+    possible = (grams.join(_allowlist_terms(capabilities, regions), "key").groupBy("question_id")
+                .agg(F.collect_set(F.struct("kind", "within", "name", "term")).alias("possible")))
     q = F.col("q")
-    level = None
-    for lv in TRUST_LEVELS:
-        level = (F.when(q.contains(lv.lower()), F.lit(lv)) if level is None
-                 else level.when(q.contains(lv.lower()), F.lit(lv)))
+    read = qs.join(possible, "question_id", "left").select(
+        "question_id", "q", F.filter("possible", lambda t: q.contains(t["term"])).alias("found"))
+
+    def found(kind):
+        return F.filter("found", lambda t: t["kind"] == kind)
+
+    longest = F.array_min(F.transform(found("capability"), lambda t: F.struct(
+        (-F.char_length(t["name"])).alias("l"), t["name"].alias("name"))))
+    placed = read.select("question_id", "q", "found", longest["name"].alias("capability"),
+                         F.array_min(F.transform(found("state"), lambda t: t["name"])).alias("state"))
+    here = F.filter(found("district"), lambda t: t["within"] == F.col("state"))
+    level = F.coalesce(*[F.when(q.contains(lv.lower()), F.lit(lv)) for lv in TRUST_LEVELS])
     desert = F.when(F.exists(F.array(*[F.lit(k) for k in DESERT_KEYWORDS]), lambda k: q.contains(k)),
                     F.lit("data_desert"))
-    return (qs.join(caps, "question_id", "left").join(states, "question_id", "left")
-            .join(districts, "question_id", "left")
-            .select("question_id", "capability", "state", "district",
-                    F.lit(None).cast("int").alias("min_trust_score"),
-                    level.alias("trust_level"), desert.alias("desert_status")))
+    return placed.select("question_id", "capability", "state",
+                         F.array_min(F.transform(here, lambda t: t["name"])).alias("district"),
+                         F.lit(None).cast("int").alias("min_trust_score"),
+                         level.alias("trust_level"), desert.alias("desert_status"))
 
 
 def response_text(response: Column) -> Column:
@@ -283,21 +273,18 @@ def answer_questions(questions: DataFrame, capabilities: DataFrame, regions: Dat
     fid = F.sha2(F.to_json(F.struct("_route", *key_cols)), 256)
     filters = filters.withColumn("_fid", fid)
 
-    # Facility filters: equi-join on capability and state keys (each record/filter pair once),
-    # then the optional conditions and the per-filter top k.
+    # Facility filters: equi-join of the best records per place on capability, state and district keys
+    # (each record/filter pair once), then the optional conditions and the per-filter top k.
     ff = filters.where(F.col("_route") == "facility")
-    f_keys = ff.select("_fid", "capability", F.col("district").alias("_fd"),
-                       F.col("min_trust_score").alias("_fmin"), F.col("trust_level").alias("_flevel"),
+    f_keys = ff.select("_fid", "capability", F.col("min_trust_score").alias("_fmin"), F.col("trust_level").alias("_flevel"),
+                       filter_district_keys(F.col("district")).alias("dks"),
                        F.explode(filter_state_keys(F.col("state"), True)).alias("sk"))
-    r_keys = (records.where(F.size("matched_capabilities") > 0)
-              .select("unique_id", "name", "trust_score", "trust_level", "explanation", "state", "district",
-                      "latitude", "longitude", "pin_district",
-                      F.explode("matched_capabilities").alias("capability"),
-                      F.explode(record_state_keys(F.col("state"), F.col("pin_state"))).alias("sk")))
-    hits = r_keys.join(f_keys, ["capability", "sk"])
-    cond = ((F.col("_fd").isNull() | (F.col("_fd") == "") | (F.col("district") == F.col("_fd"))
-             | (F.upper("pin_district") == F.upper("_fd")))
-            & (F.col("_fmin").isNull() | (F.col("trust_score") >= F.col("_fmin")))
+    f_keys = f_keys.select("*", F.explode("dks").alias("dk")).drop("dks")
+    r_keys = best_of_each_place(records, k).select(
+        "*", F.explode(record_state_keys(F.col("state"), F.col("pin_state"))).alias("sk"))
+    r_keys = r_keys.select("*", F.explode(record_district_keys(F.col("district"), F.col("pin_district"))).alias("dk"))
+    hits = r_keys.join(f_keys, ["capability", "sk", "dk"])
+    cond = ((F.col("_fmin").isNull() | (F.col("trust_score") >= F.col("_fmin")))
             & (F.col("_flevel").isNull() | (F.col("_flevel") == "") | (F.col("trust_level") == F.col("_flevel"))))
     w = Window.partitionBy("_fid").orderBy(F.desc("trust_score"), "unique_id", *_TAIL)
     fac = (hits.where(F.coalesce(cond, F.lit(False))).withColumn("rank", F.row_number().over(w))

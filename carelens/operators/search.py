@@ -105,55 +105,62 @@ def filter_state_keys(state: Column, with_pin: bool = True) -> Column:
     return F.array_compact(F.array(*items))
 
 
+def _key(kind: str, value: Column) -> Column:
+    return F.struct(F.lit(kind).alias("t"), value.alias("k"))
+
+
 def record_district_keys(district: Column, pin_district: Column) -> Column:
     """Keys under which a row can match a district filter; each names a different filter.
 
     ``p``: upper postcode district (case-insensitive match); ``r``: the raw district
     (exact match), left out when it equals the postcode district ignoring case,
-    since ``p`` then covers every filter ``r`` would match.
+    since ``p`` then covers every filter ``r`` would match; ``*``: no district asked for.
     """
     pu = F.upper(pin_district)
     return F.array_compact(F.array(
-        F.when(pin_district.isNotNull(), F.struct(F.lit("p").alias("t"), pu.alias("k"))),
-        F.when(district.isNotNull() & ~F.coalesce(F.upper(district) == pu, F.lit(False)),
-               F.struct(F.lit("r").alias("t"), district.alias("k")))))
+        _key("*", F.lit("*")), F.when(pin_district.isNotNull(), _key("p", pu)),
+        F.when(district.isNotNull() & ~F.coalesce(F.upper(district) == pu, F.lit(False)), _key("r", district))))
+
+
+def filter_district_keys(district: Column) -> Column:
+    """Keys of a district filter, matching ``record_district_keys``; null or empty asks for any district."""
+    return F.when(district != "", F.array(_key("p", F.upper(district)), _key("r", district))).otherwise(
+        F.array(_key("*", F.lit("*"))))
+
+
+def best_of_each_place(records: DataFrame, k: int) -> DataFrame:
+    """One row per record and claimed capability, for the ``k`` best records of every raw and postcode place.
+
+    Records of one place and trust level match the same filters, so no search for ``k`` records or fewer
+    can return another one.  Spark drops the rest before the shuffle, and what later steps multiply
+    grows with the number of places, not of records.
+    """
+    claims = records.select("unique_id", "name", "trust_score", "trust_level", "explanation", "state", "district",
+                            "latitude", "longitude", "pin_state", "pin_district",
+                            F.explode("matched_capabilities").alias("capability"))
+    place = Window.partitionBy("capability", "state", "district", "pin_state", "pin_district", "trust_level").orderBy(
+        F.desc("trust_score"), "unique_id", *_TAIL)
+    return claims.withColumn("place_rank", F.row_number().over(place)).where(F.col("place_rank") <= k).drop("place_rank")
 
 
 def ranked_search_all_regions(records: DataFrame, capabilities: DataFrame, regions: DataFrame,
                               k: int = 20) -> DataFrame:
     """Top-k search for every capability x (state, district) and every capability x state.
 
-    Records and filters emit match keys; the record keys are mutually
-    exclusive, so an equi-join on them (never a cross or theta join) yields
-    each (record, filter) pair once, with no deduplication and no join back
-    to the records.  ``row_number() <= k`` per filter keeps the top k, which
-    Spark limits map-side before the shuffle, so a hot state sends at most k
-    rows per task.  The filter tables come from the region list and are small.
+    The best records of every place and the filters emit match keys; the record keys are
+    mutually exclusive, so an equi-join on them (never a cross or theta join) yields
+    each (record, filter) pair once, with no deduplication and no join back to the records.
     """
-    cols = ["unique_id", "name", "trust_score", "trust_level", "explanation", "state", "district",
-            "latitude", "longitude", "matched_capabilities"]
-    recs = records.where(F.size("matched_capabilities") > 0)
-    states = regions.select("state").distinct()
-    state_keys = states.select(F.col("state").alias("state_filter"),
-                               F.explode(filter_state_keys(F.col("state"))).alias("sk"))
-    state_hits = (recs.select(*cols, "pin_district",
-                              F.explode(record_state_keys(F.col("state"), F.col("pin_state"))).alias("sk"))
-                  .join(state_keys, "sk").drop("sk"))
-    pair_keys = regions.select(F.col("state").alias("state_filter"), F.col("district").alias("district_filter"),
-                               F.explode(F.array(
-                                   F.struct(F.lit("p").alias("t"), F.upper("district").alias("k")),
-                                   F.struct(F.lit("r").alias("t"), F.col("district").alias("k")))).alias("dk"))
-    district_hits = (state_hits.select("*", F.explode(record_district_keys(F.col("district"), F.col("pin_district")))
-                                       .alias("dk"))
-                     .join(pair_keys, ["state_filter", "dk"]).drop("dk"))
-    hits = (state_hits.withColumn("district_filter", F.lit(None).cast("string"))
-            .unionByName(district_hits).drop("pin_district"))
-    caps = capabilities.select("capability")
-    per_cap = (hits.select("*", F.explode("matched_capabilities").alias("capability"))
-               .join(F.broadcast(caps), "capability", "left_semi"))
+    filters = (regions.select("state", "district").union(regions.select("state", F.lit(None).cast("string"))).distinct()
+               .select(F.col("state").alias("state_filter"), F.col("district").alias("district_filter"),
+                       F.explode(filter_state_keys(F.col("state"))).alias("sk")))
+    filters = filters.select("*", F.explode(filter_district_keys(F.col("district_filter"))).alias("dk"))
+    best = best_of_each_place(records, k).join(F.broadcast(capabilities.select("capability")), "capability", "left_semi")
+    keyed = best.select("*", F.explode(record_state_keys(F.col("state"), F.col("pin_state"))).alias("sk"))
+    keyed = keyed.select("*", F.explode(record_district_keys(F.col("district"), F.col("pin_district"))).alias("dk"))
     w = Window.partitionBy("capability", "state_filter", "district_filter").orderBy(
         F.desc("trust_score"), "unique_id", *_TAIL)
-    return (per_cap.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return (keyed.join(filters, ["sk", "dk"]).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("capability", "state_filter", "district_filter", "rank", "unique_id", "name",
                     "trust_score", "trust_level"))
 

@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 # Columns of the raw facilities export that the jobs use; all are text.
@@ -58,7 +59,7 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def read_if_present(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame | None:
+def read_if_present(spark: SparkSession, location: str, schema: str | StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``location``; None if nothing is there.  Any other fault is raised."""
     reader = spark.read.schema(schema) if schema else spark.read
     try:
@@ -104,7 +105,7 @@ def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(f"{location.rstrip('/')}/{version}")
 
 
-def ensure_log(spark: SparkSession, location: str, schema: str) -> DataFrame:
+def ensure_log(spark: SparkSession, location: str, schema: str | StructType) -> DataFrame:
     """Create an empty typed Parquet log at ``location`` if none is there; idempotent."""
     log = read_if_present(spark, location, schema)
     if log is None:

@@ -67,7 +67,7 @@ def test_answers_follow_their_filters(spark, sf001):
     checked = 0
     for rows in by_q.values():
         f = rows[0]
-        if rows[0].kind != "facility":
+        if f.kind != "facility":
             continue
         want = ranked_facilities(records, f.filter_capability, f.filter_state, f.filter_district or None, 20,
                                  f.filter_min_trust_score, f.filter_trust_level or None).collect()
@@ -75,3 +75,25 @@ def test_answers_follow_their_filters(spark, sf001):
         assert [(r.unique_id, r.trust_score) for r in got] == [(r.unique_id, r.trust_score) for r in want]
         checked += 1
     assert checked > 0
+
+
+def test_desert_answers_are_the_rows_of_the_map(spark, odd_dir):
+    ws = Workspace(spark, odd_dir)
+    deserts, trust = ws.deserts(), ws.trust()
+    answers = answer_questions(ws.table("questions"), ws.capability_list(), ws.region_list(), ws.trust_records(),
+                               desert_map_all(deserts, trust)).where("filter_desert_status != '' and filter_capability != ''")
+    by_q = collections.defaultdict(list)
+    for a in answers.collect():
+        by_q[a.question_id].append(a)
+    mapped = [r for r in deserts.collect() if r.state is not None and r.district is not None]
+    for rows in by_q.values():
+        f = rows[0]
+        spellings = {s.upper() for s in state_spellings(f.filter_state)} if f.filter_state else None
+        want = sorted((r.state, r.district, r.capability, r.status) for r in mapped
+                      if (r.capability, r.status) == (f.filter_capability, f.filter_desert_status)
+                      and (spellings is None or r.state.upper() in spellings)
+                      and (not f.filter_district or r.district == f.filter_district))
+        got = [(r.state, r.district, r.capability, r.status) for r in sorted(rows, key=lambda r: r.rank or 0) if r.kind]
+        assert got == want
+        assert [r.rank for r in sorted(rows, key=lambda r: r.rank or 0)] == (list(range(1, len(want) + 1)) or [None])
+    assert any(r.kind == "desert" for rows in by_q.values() for r in rows)
