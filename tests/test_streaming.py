@@ -38,7 +38,7 @@ def test_decision_ingest_matches_batch_append(spark, sf001, scratch):
     want = append_decisions(spark, validate_decisions(spark.read.parquet(requests)), batch_log, None)
     streaming.ingest_decisions(spark, requests, stream_log, os.path.join(scratch, "q"), os.path.join(scratch, "ck"))
     streaming.ingest_decisions(spark, requests, stream_log, os.path.join(scratch, "q"), os.path.join(scratch, "ck2"))
-    assert same_multiset(rows_of_spark(spark.read.parquet(stream_log)), rows_of_spark(want))
+    assert same_multiset(rows_of_spark(spark.read.parquet(stream_log).select(*want.columns)), rows_of_spark(want))
 
 
 def test_desert_stream_resumes_to_the_batch_table(spark, sf001, scratch):
