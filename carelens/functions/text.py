@@ -18,10 +18,15 @@ from .lexicon import SNIPPET_RADIUS, TEXT_FIELDS
 _WORD = r"[\p{L}\p{N}_]"
 _BOUNDARY = rf"(?:(?<={_WORD})(?!{_WORD})|(?<!{_WORD})(?={_WORD}))"
 _PY_BOUNDARY = re.compile(r"(?<!\\)((?:\\\\)*)\\b")
+# Patterns without groups, classes, or escapes other than \\b and punctuation.
+_PLAIN = re.compile(r"(?:\\b|\\[^\w\s\\]|[^\\\[(])*")
+_BEFORE_LETTER = re.compile(r"\\b([a-z0-9_])(?![?*+{])")
+_AFTER_LETTER = re.compile(r"(?<!\\)([a-z0-9_])\\b(?![?*+{])")
 
 # White space as Python's str.strip() sees it.
 WHITESPACE_CLASS = r"[\s\x1c-\x1f]"
-_STRIP = rf"(?U)^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+_WHITESPACE = "".join(map(chr, [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                                0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 _RUNS = rf"(?U){WHITESPACE_CLASS}+"
 
 # Plain decimal number text, as Python's float() reads it (no hex, no suffixes).
@@ -34,7 +39,13 @@ def java_regex(pattern: str) -> str:
     ``\\b`` becomes an explicit Unicode word boundary (Java's own ``\\b`` treats
     combining marks differently and changes between JDK releases), and ``(?d)``
     makes ``.`` stop only at ``\\n``, as in Python.
+
+    Beside a plain letter only the other side is open.  It is looked at after the letter
+    matched, so that most positions of a text are passed by comparing one character.
     """
+    if _PLAIN.fullmatch(pattern):
+        pattern = _BEFORE_LETTER.sub(lambda m: f"{m[1]}(?<!{_WORD}{m[1]})", pattern)
+        pattern = _AFTER_LETTER.sub(lambda m: f"{m[1]}(?!{_WORD})", pattern)
     return "(?d)" + _PY_BOUNDARY.sub(lambda m: m.group(1) + _BOUNDARY, pattern)
 
 
@@ -116,7 +127,7 @@ def text_blob(df: DataFrame, fields: Iterable[str] = TEXT_FIELDS) -> Column:
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space (Unicode), like Python's str.strip()."""
-    return F.regexp_replace(col, _STRIP, "")
+    return F.btrim(col, F.lit(_WHITESPACE))
 
 
 def collapse_ws(col: Column) -> Column:
@@ -135,23 +146,15 @@ def parse_double(col: Column) -> Column:
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
-def match_bounds(blob: Column, pattern: str | Column) -> tuple[Column, Column]:
-    """Code-point offsets (start, end) of the leftmost match of ``pattern``.
+def around_match(blob: Column, pattern: str | Column) -> Column:
+    """The text before and after the leftmost match of ``pattern``, as an array of two.
 
     ``pattern`` is Python ``re`` text, or a Column holding the Java form made by
-    ``java_regex``.  A lazy prefix anchored at the start stops at the leftmost
-    match, so its length is the start offset (Spark counts characters, not
-    UTF-16 units); the match itself is then one anchored attempt at that
-    offset.  Not meaningful when the pattern does not match.
+    ``java_regex``.  It has to match somewhere, and at least one character.
     """
     if isinstance(pattern, str):
         pattern = F.lit(java_regex(pattern))
-    before = F.concat(F.lit("(?d)^((?s:.*?))(?:"), pattern, F.lit(")"))
-    at_start = F.concat(F.lit("(?d)^(?:"), pattern, F.lit(")"))
-    start = F.char_length(F.call_function("regexp_extract", blob, before, F.lit(1)))
-    rest = blob.substr(start + 1, F.char_length(blob))
-    end = start + F.char_length(F.call_function("regexp_extract", rest, at_start, F.lit(0)))
-    return start, end
+    return F.split(blob, pattern, 2)
 
 
 def window(blob: Column, start: Column, end: Column, radius: int = SNIPPET_RADIUS) -> Column:
@@ -161,7 +164,6 @@ def window(blob: Column, start: Column, end: Column, radius: int = SNIPPET_RADIU
     return strip_ws(blob.substr(lo + 1, hi - lo))
 
 
-def snippet(blob: Column, pattern: str | Column, radius: int = SNIPPET_RADIUS) -> Column:
-    """The leftmost match of ``pattern`` with ``radius`` characters each side, stripped."""
-    start, end = match_bounds(blob, pattern)
-    return window(blob, start, end, radius)
+def snippet(blob: Column, around: Column, radius: int = SNIPPET_RADIUS) -> Column:
+    """The match that ``around_match`` found, with ``radius`` characters each side, stripped."""
+    return window(blob, F.char_length(around[0]), F.char_length(blob) - F.char_length(around[1]), radius)

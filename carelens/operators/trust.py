@@ -24,7 +24,7 @@ from ..functions.lexicon import (ABSENT_CONFIDENCE, DEFAULT_LEXICON, PRESENT_BAS
                                  PRESENT_STEP, TEXT_FIELDS, UNCERTAIN_CONFIDENCE, Lexicon)
 from ..functions.rules import (BASE_SCORE, DEFAULT_RULES, EXPLANATIONS, HIGH_BAND, MEDIUM_BAND,
                                CapabilityView)
-from ..functions.text import java_regex, match_bounds, matches, parse_double, text_blob, window
+from ..functions.text import around_match, java_regex, matches, parse_double, snippet, text_blob
 
 TRUST_COLUMNS = ["unique_id", "name", "state", "district", "latitude", "longitude",
                  "trust_score", "trust_level", "matched_capabilities", "contradictions",
@@ -197,22 +197,13 @@ def _scoring_layers(lexicon: Lexicon, rules: tuple, carry: tuple[str, ...], keep
         hit_cols = _pattern_arrays(lexicon)
         keep = keep + ["pattern_hits", "deciding_patterns"]
     layers.append([*keep[:len(keep) - len(hit_cols)], "_blob", *cap_cols, *hit_cols])
-    # Evidence: one snippet per capability, cut with its deciding pattern only.
-    # Offsets and the cut are separate projections to keep each generated method small.
-    bounds = []
-    for ci in range(len(caps)):
-        start, end = match_bounds(blob, F.col(f"_pt{ci}"))
-        decided_ci = F.col(f"_pt{ci}").isNotNull()
-        bounds += [F.when(decided_ci, start).alias(f"_s{ci}"), F.when(decided_ci, end).alias(f"_e{ci}")]
+    # Evidence: one snippet per capability, cut with its deciding pattern only.  Each text is
+    # searched once per claim: the second transform reads both sides of the match from the first.
     per_cap = [f"_{k}{ci}" for ci in range(len(caps)) for k in ("st", "cf")]
-    layers.append([*keep, "_blob", *per_cap, *bounds])
-    # The 16 windows are one transform over (start, end) pairs: that projection is then
-    # compiled on its own, outside the whole-stage function of the layers above.
-    pairs = F.array(*[F.struct(F.col(f"_s{ci}").alias("s"), F.col(f"_e{ci}").alias("e"))
-                      for ci in range(len(caps))]) if caps else F.array()
-    windows = F.transform(pairs, lambda x: F.when(x["s"].isNotNull(), window(blob, x["s"], x["e"]))
-                          .otherwise(F.lit("")))
-    layers.append([*keep, "_blob", *per_cap, windows.alias("_evs")])
+    deciding = F.array(*[F.col(f"_pt{ci}") for ci in range(len(caps))]) if caps else F.array()
+    around = F.transform(deciding, lambda pattern: F.when(pattern.isNotNull(), around_match(blob, pattern)))
+    snippets = F.transform(around, lambda sides: F.when(sides.isNotNull(), snippet(blob, sides)).otherwise(F.lit("")))
+    layers.append([*keep, "_blob", *per_cap, snippets.alias("_evs")])
     layers.append([*keep, "_blob", *per_cap,
                    *[F.col("_evs")[ci].alias(f"_ev{ci}") for ci in range(len(caps))]])
 

@@ -1,10 +1,12 @@
 """Trust scoring: worked cases, a row-by-row check against a plain-Python scorer, plan shape."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from carelens.functions.text import java_regex
 from carelens.operators.trust import facility_trust, score_records
 from carelens.sources.tables import read_facilities
 
@@ -104,3 +106,19 @@ def test_rule_flags_are_kept_for_audits(spark, rule):
                                 "icu, intensive care, critical care, oxygen cylinder, oxygen supply, o2 support"}])
     r = score_records(df, keep_rule_flags=True).first().asDict()
     assert f"_r_{rule}" in r
+
+
+def test_texts_are_searched_once_per_claim_for_evidence(spark):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "10000")
+    scored = facility_trust(facility_rows(spark, [{"unique_id": "a", "description": "icu"}]))
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count("split(_blob") == 1 and "regexp_extract" not in plan
+
+
+def test_word_boundaries_beside_letters_are_those_of_python(spark):
+    texts = ["icu", "picu icu", "icus", "_icu", "éicu", "icué", "🏥icu🏥", "(icu)", "o.t.", "not o t", "foot", "ot2", "o.", "o.t.x", ""]
+    patterns = [r"\bicu\b", r"\bicu", r"icu\b", r"\bo\.?t\.?\b", r"\bo\b", r"\bo?t\b", r"\bo+\b", r"(o)\b|\bi"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = rows.select("text", *[F.col("text").rlike(java_regex(p)).alias(f"p{i}") for i, p in enumerate(patterns)]).collect()
+    assert {r[0]: list(r[1:]) for r in found} == {t: [re.search(p, t) is not None for p in patterns] for t in texts}
