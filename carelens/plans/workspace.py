@@ -108,9 +108,8 @@ class Workspace:
 
     def build_trust_records(self) -> DataFrame:
         """Scored facilities rows with their postcode region and resolved region."""
-        facilities = spread_for_cpu(self.table("facilities"), self.location("facilities"))
-        with_pins = resolve_regions(attach_postcode_region(
-            facilities, dedupe_postcodes(self.table("pincode_directory"))))
+        located = attach_postcode_region(self.table("facilities"), dedupe_postcodes(self.table("pincode_directory")))
+        with_pins = resolve_regions(spread_for_cpu(located, self.location("facilities")))
         with_pins = with_pins.select(
             "*", F.col("address_zipOrPostcode").alias("postcode"),
             F.col("source").alias("region_source"), F.col("resolved_state").alias("region_state"),

@@ -114,20 +114,24 @@ def ensure_log(spark: SparkSession, location: str, schema: str | StructType) ->
     return log
 
 
-# The bytes of one ordinary file split.
-SPLIT_BYTES = 128 << 20
+# Bytes of table files whose texts one task scores.
+SCORED_BYTES = 8 << 20
+
+
+def scoring_tasks(spark: SparkSession, location: str) -> int:
+    """How many tasks share the texts of the table at ``location``: one per core or more."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
+    size = files.agg(F.sum("length")).first()[0] or 0
+    return max(spark.sparkContext.defaultParallelism, -(-size // SCORED_BYTES))
 
 
 def spread_for_cpu(df: DataFrame, location: str) -> DataFrame:
-    """Deal the rows of a table of less than one file split over the cluster's cores.
+    """Deal the rows of ``df``, which come from the table at ``location``, evenly over small tasks.
 
-    Text scoring is CPU-bound per record, and a small file with one row group would be scored
-    by one core.  At most one split's bytes are moved; larger tables stay as they are read.
+    Text scoring is CPU-bound per record, whereas a scan gives a task whole row groups and a join all
+    rows of a key.  Moving the texts once costs little beside scoring them, and no task grows with the table.
     """
-    files = df.sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
-    if (files.agg(F.sum("length")).first()[0] or 0) < SPLIT_BYTES:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return df
+    return df.repartition(scoring_tasks(df.sparkSession, location))
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelens.plans import jobs
+from carelens.plans.workspace import Workspace
 from carelens.sources.tables import read_snapshot, write_snapshot
 
 from .conftest import facility_rows
@@ -57,3 +58,20 @@ def test_an_unfinished_version_is_never_read(spark, scratch):
     assert read_snapshot(spark, f"{scratch}/table").count() == 3
     write_snapshot(spark.range(5), f"{scratch}/table")
     assert read_snapshot(spark, f"{scratch}/table").count() == 5
+
+
+def test_records_of_one_postcode_are_scored_by_many_tasks(spark, scratch):
+    facility_rows(spark, [{"unique_id": f"F{i}", "description": "icu", "address_zipOrPostcode": "110001"} for i in range(400)]
+                  ).coalesce(1).write.parquet(f"{scratch}/facilities.parquet")
+    spark.createDataFrame([(110001, "DELHI", "NEW DELHI")], "pincode bigint, statename string, district string"
+                          ).write.parquet(f"{scratch}/pincode_directory.parquet")
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for name in settings:
+        spark.conf.set(name, "-1")
+    try:
+        records = Workspace(spark, scratch).build_trust_records()
+        by_task = [r["count"] for r in records.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sum(by_task) == 400 and max(by_task) <= 2 * 400 / spark.sparkContext.defaultParallelism
