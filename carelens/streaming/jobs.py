@@ -31,7 +31,7 @@ from ..operators.questions import ANSWER_COLUMNS, answer_questions
 from ..operators.trust import TRUST_COLUMNS, score_records
 from ..operators.validation import validate_actions, validate_decisions
 from ..sources.logs import append_actions, append_decisions
-from ..sources.tables import read_if_present, write_snapshot
+from ..sources.tables import read_if_present, scoring_tasks, write_snapshot
 
 
 def read_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -49,6 +49,13 @@ def read_stream(spark: SparkSession, location: str, max_files_per_trigger: int |
     return reader.parquet(location)
 
 
+def _dealt(facilities: DataFrame, location: str, max_files_per_trigger: int | None) -> DataFrame:
+    """The rows of each micro-batch dealt evenly over tasks for scoring; a batch of few files needs only the cores."""
+    spark = facilities.sparkSession
+    return facilities.repartition(spark.sparkContext.defaultParallelism if max_files_per_trigger
+                                  else scoring_tasks(spark, location))
+
+
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -83,7 +90,8 @@ def ingest_actions(spark: SparkSession, requests_location: str, facilities: Data
 def stream_trust(spark: SparkSession, facilities_location: str, output: str, checkpoint: str,
                  available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Score streamed facility records into the trust table (file sink, exactly once)."""
-    scored = score_records(read_stream(spark, facilities_location, max_files_per_trigger))
+    scored = score_records(_dealt(read_stream(spark, facilities_location, max_files_per_trigger),
+                                  facilities_location, max_files_per_trigger))
     writer = scored.select(*TRUST_COLUMNS).writeStream.format("parquet").option("path", output)
     return _run(writer, checkpoint, available_now)
 
@@ -96,7 +104,8 @@ def stream_deserts(spark: SparkSession, facilities_location: str, output: str, c
     Per-region counts are a streaming aggregation (partial counts per micro-batch,
     merged in the state store); each micro-batch rewrites the classified table.
     """
-    scored = score_records(read_stream(spark, facilities_location, max_files_per_trigger))
+    scored = score_records(_dealt(read_stream(spark, facilities_location, max_files_per_trigger),
+                                  facilities_location, max_files_per_trigger))
     caps = list(CRITICAL_CAPABILITIES)
     entries = scored.select("state", "district", F.inline(F.filter("caps", lambda c: c["capability"].isin(caps))))
     counts = (entries.groupBy("state", "district", "capability")

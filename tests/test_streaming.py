@@ -8,6 +8,7 @@ from carelens.sources.logs import append_decisions
 from carelens.streaming import jobs as streaming
 
 from .compare import rows_of_spark, same_multiset
+from .conftest import facility_rows
 
 
 def _split(spark, source, folder, parts):
@@ -72,3 +73,11 @@ def test_answer_stream_adds_each_question_once(spark, sf001, scratch):
     want = answer_questions(ws.table("questions"), lookups[0], lookups[1], lookups[2],
                             desert_map_all(lookups[3], lookups[4])).select(*ANSWER_COLUMNS)
     assert same_multiset(rows_of_spark(spark.read.parquet(out)), rows_of_spark(want))
+
+
+def test_streamed_texts_of_few_files_are_scored_by_all_cores(spark, scratch):
+    rows = facility_rows(spark, [{"unique_id": f"F{i}", "description": "icu"} for i in range(200)])
+    rows.repartition(2).write.parquet(f"{scratch}/inbox")
+    streaming.stream_trust(spark, f"{scratch}/inbox", f"{scratch}/out", f"{scratch}/ck")
+    written = spark.read.parquet(f"{scratch}/out")
+    assert written.count() == 200 and len(written.inputFiles()) >= spark.sparkContext.defaultParallelism > 2
