@@ -2,13 +2,15 @@
 
 Places are points on the unit sphere, cut into cubes whose edge halves from level to level.
 If the cube around a region's centre holds a candidate at some level, the nearest one is at
-most a cube's diagonal away, hence in the cubes around the centre one level up.  So each
-region meets only candidates of its surroundings, and the result is still exact at any distance.
+most a cube's diagonal away, hence in the cubes around the centre one level up.  This search runs
+on one candidate per finest cube, of which the Earth has a limited number.  It bounds the distance
+to the nearest candidate of all, so that each region meets only the candidates of the few cubes
+that can hold it, and the result is still exact at any distance.
 """
 
 from __future__ import annotations
 
-from math import floor, log2, pi, sin
+from math import asin, floor, log2, pi, sin, sqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from .coverage import district_centroids
 EARTH_RADIUS_KM = 6371.0
 # The edge is 2 at level 0, whose neighbouring cubes hold the whole sphere, and about 12 km at level 10.
 LEVELS = 11
+# No two places in a finest cube are farther apart; the last factor covers rounding.
+CUBE_KM = 2 * EARTH_RADIUS_KM * asin(sqrt(3) * 2.0 ** (2 - LEVELS) / 2) * 1.001
 
 
 def _on_earth() -> Column:
@@ -56,17 +60,29 @@ def _nearest(places: DataFrame, candidates: DataFrame, key: list[str], match: st
     least ``best`` is taken.  Places without any candidate are left out.
     """
     levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level")
-    cubes = candidates.select("*", levels).withColumn("cube", _cube(F.col("level")))
+    points = candidates.select(match, "best", _cube(F.lit(LEVELS - 1)).alias("home"), F.col("latitude").alias("to_latitude"),
+                               F.col("longitude").alias("to_longitude"))
+    # One candidate stands for all of its finest cube.
+    homes = candidates.groupBy(match, _cube(F.lit(LEVELS - 1)).alias("home")).agg(
+        F.min("latitude").alias("south"), F.min_by("longitude", F.struct("latitude", "longitude")).alias("longitude"))
+    homes = homes.withColumnRenamed("south", "latitude")
+    cubes = materialize(homes.select("*", levels).withColumn("cube", _cube(F.col("level"))))
     held = cubes.select(match, "level", "cube").distinct()
     finest = (places.select("*", levels).withColumn("cube", _cube(F.col("level")))
               .join(held, [match, "level", "cube"]).groupBy(*key).agg(F.max("level").alias("finest")))
-    searched = (places.join(finest, key, "left")
-                .withColumn("level", F.greatest(F.coalesce("finest", F.lit(0)) - 1, F.lit(0)))
-                .withColumn("cube", _around(F.col("level"))))
-    there = cubes.select(match, "level", "cube", "best", F.col("latitude").alias("to_latitude"),
+    there = cubes.select(match, "level", "cube", "home", F.col("latitude").alias("to_latitude"),
                          F.col("longitude").alias("to_longitude"))
-    return searched.join(there, [match, "level", "cube"]).groupBy(*key).agg(
-        F.min(F.struct(_distance_km().alias("km"), "best")).alias("found"))
+
+    def around(searched):
+        return searched.withColumn("cube", _around(F.col("level"))).join(there, [match, "level", "cube"])
+
+    first = around(places.join(finest, key, "left").withColumn("level", F.greatest(F.coalesce("finest", F.lit(0)) - 1, F.lit(0))))
+    within = first.groupBy(*key).agg((F.min(_distance_km()) + CUBE_KM).alias("within"))
+    chord = 2 * F.sin(F.least(F.col("within") / EARTH_RADIUS_KM, F.lit(pi)) / 2)
+    reach = F.least(F.greatest(F.floor(1 - F.log2(chord)), F.lit(0)), F.lit(LEVELS - 1)).cast("int")
+    near = (around(places.join(within, key).withColumn("level", reach)).where(_distance_km() <= F.col("within"))
+            .select(*{*key, match, "latitude", "longitude"}, "home"))
+    return near.join(points, [match, "home"]).groupBy(*key).agg(F.min(F.struct(_distance_km().alias("km"), "best")).alias("found"))
 
 
 def nearest_care(deserts: DataFrame, trust: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelens.functions.lexicon import CRITICAL_CAPABILITIES
 from carelens.operators import audit, coverage, nearest, questions, refresh
@@ -11,6 +12,8 @@ from carelens.operators.trust import TRUST_COLUMNS, facility_trust
 from carelens.plans import jobs
 from carelens.sources.tables import REVIEW_LOG_SCHEMA
 
+from .conftest import facility_rows
+
 
 def rows(df):
     return [tuple(row) for row in df.collect()]
@@ -161,3 +164,15 @@ def test_filters_from_recorded_calls(spark):
     assert rows(found.select("capability", "state", "path", "status")) == [
         ("icu", "Goa", "model", "ok"), ("icu", "Goa", "model", "ok"), ("dialysis", "Bihar", "keyword", "timeout"),
         ("dialysis", "Bihar", "keyword", "ok"), ("dialysis", "Bihar", "keyword", "not_called")]
+
+
+def test_a_town_full_of_candidates_is_searched_as_one_place(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(nearest, "materialize", lambda df: kept.append(df) or df)
+    town = spark.range(500).select(F.lit("icu").alias("capability"), (20.001 + F.col("id") / 1e6).alias("latitude"),
+                                   F.lit(75.0).alias("longitude"), F.col("id").alias("best"))
+    places = spark.createDataFrame([("a", "icu", 20.0, 75.0), ("b", "icu", -40.0, 10.0), ("c", "none", 20.0, 75.0)],
+                                   "place string, capability string, latitude double, longitude double")
+    found = {r.place: r.found.best for r in nearest._nearest(places, town, ["place"], "capability").collect()}
+    assert found == {"a": 0, "b": 0}
+    assert [t.count() for t in kept if "level" in t.columns] == [nearest.LEVELS]
