@@ -125,19 +125,25 @@ def care_access(trust: DataFrame, radius_km: float = 50.0) -> DataFrame:
     centres = materialize(district_centroids(trust).where(_on_earth()).select(
         "state", "district", "latitude", "longitude", F.col("n_geolocated_facilities").alias("weight")))
     # Records at one place reach the same districts, so places are matched, not records.
-    held = (trust.where(_on_earth()).select(F.col("latitude").alias("to_latitude"), F.col("longitude").alias("to_longitude"),
-                                            F.explode(F.array_intersect("matched_capabilities", critical)).alias("capability"))
-            .groupBy("to_latitude", "to_longitude", "capability").agg(F.count(F.lit(1)).alias("n")))
-    places = held.groupBy("to_latitude", "to_longitude").agg(F.collect_list(F.struct("capability", "n")).alias("held"))
+    numbers = [f"n{i}" for i in range(len(CRITICAL_CAPABILITIES))]
+    claimed = [F.count_if(F.array_contains("matched_capabilities", c)).alias(n) for c, n in zip(CRITICAL_CAPABILITIES, numbers)]
     level = F.lit(_reach_level(radius_km))
-    cube = _cube(level)
-    places = places.withColumnsRenamed({"to_latitude": "latitude", "to_longitude": "longitude"}).select(
-        "held", cube.alias("cube"), F.col("latitude").alias("to_latitude"), F.col("longitude").alias("to_longitude"))
-    reached = centres.withColumn("cube", _around(level)).join(places, "cube").where(_distance_km() <= radius_km)
-    demand = F.sum("weight").over(Window.partitionBy("to_latitude", "to_longitude"))
-    shares = reached.select("state", "district", "held", demand.alias("demand")).select("state", "district", "demand", F.inline("held"))
-    scores = shares.groupBy("state", "district", "capability").agg(
-        F.sum("n").alias("n_suppliers"), F.sum(F.col("n") / F.col("demand")).alias("access"))
+    place = ["cube", "to_latitude", "to_longitude"]
+    places = (trust.where(_on_earth() & F.arrays_overlap("matched_capabilities", critical))
+              .groupBy("latitude", "longitude").agg(*claimed)
+              .select(_cube(level).alias("cube"), F.col("latitude").alias("to_latitude"), F.col("longitude").alias("to_longitude"), *numbers))
+    around = centres.withColumn("cube", _around(level))
+
+    def reached(places):
+        return around.join(places, "cube").where(_distance_km() <= radius_km)
+
+    # A place meets all its districts in one task, so both sums are taken there and no pair is moved.
+    shared = materialize(reached(places).groupBy(*place, *numbers).agg(F.sum("weight").alias("demand")))
+    sums = reached(shared).groupBy("state", "district").agg(*[
+        F.struct(F.sum(n).alias("n_suppliers"), F.sum(F.col(n) / F.col("demand")).alias("access")).alias(n) for n in numbers])
+    scores = sums.select("state", "district", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("capability"), F.col(n)["n_suppliers"].alias("n_suppliers"), F.col(n)["access"].alias("access"))
+        for c, n in zip(CRITICAL_CAPABILITIES, numbers)])))
     return (centres.select("state", "district", F.explode(critical).alias("capability"))
             .join(scores, ["state", "district", "capability"], "left")
             .select("state", "district", "capability", F.coalesce("n_suppliers", F.lit(0)).alias("n_suppliers"),

@@ -184,3 +184,11 @@ def test_a_town_full_of_candidates_is_searched_as_one_place(spark, monkeypatch):
     found = {r.place: r.found.best for r in nearest._nearest(places, town, ["place"], "capability").collect()}
     assert found == {"a": 0, "b": 0}
     assert [t.count() for t in kept if "level" in t.columns] == [nearest.LEVELS]
+
+
+def test_access_to_care_moves_no_pairs_of_districts_and_places(spark):
+    trust = facility_trust(facility_rows(spark, [{"unique_id": "a", "description": "icu", "address_stateOrRegion": "Bihar",
+                                                  "address_city": "Patna", "latitude": "25", "longitude": "85"}]))
+    access = nearest.care_access(trust.localCheckpoint())
+    assert "Window" not in access._jdf.queryExecution().optimizedPlan().toString()
+    assert access.where("n_suppliers = 1 and access = 1").count() == 1
