@@ -320,33 +320,33 @@ def _allowlists(spark, tables_dir):
 
 def question_tags(spark, tables_dir) -> DataFrame:
     ws, caps, regs = _allowlists(spark, tables_dir)
-    return questions.question_tags(ws.table("questions"), caps, regs)
+    return questions.question_tags(ws.questions(), caps, regs)
 
 
 def response_filters(spark, tables_dir) -> DataFrame:
-    return questions.response_filters(_ws(spark, tables_dir).table("questions"))
+    return questions.response_filters(_ws(spark, tables_dir).questions())
 
 
 def filter_validation(spark, tables_dir) -> DataFrame:
     ws, caps, regs = _allowlists(spark, tables_dir)
-    return questions.filter_validation(questions.response_filters(ws.table("questions")), caps, regs)
+    return questions.filter_validation(questions.response_filters(ws.questions()), caps, regs)
 
 
 def model_question_filter(spark, tables_dir) -> DataFrame:
     """The filter of every question by the recorded model calls, so that no endpoint is needed."""
     ws, caps, regs = _allowlists(spark, tables_dir)
-    return questions.called_filters(ws.table("questions"), ws.table("model_calls"), caps, regs)
+    return questions.called_filters(ws.questions(), ws.table("model_calls"), caps, regs)
 
 
 def filter_path_agreement(spark, tables_dir) -> DataFrame:
     ws, caps, regs = _allowlists(spark, tables_dir)
-    return questions.filter_path_agreement(ws.table("questions"), caps, regs)
+    return questions.filter_path_agreement(ws.questions(), caps, regs)
 
 
 def answers(spark, tables_dir, asked: DataFrame | None = None) -> DataFrame:
     """Answers with their filters for ``asked`` (default: the questions table)."""
     ws, caps, regs = _allowlists(spark, tables_dir)
-    asked = asked if asked is not None else ws.table("questions")
+    asked = asked if asked is not None else ws.questions()
     return questions.answer_questions(asked, caps, regs, ws.trust_records(),
                                       coverage.desert_map_all(ws.deserts(), ws.trust()))
 

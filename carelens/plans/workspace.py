@@ -24,7 +24,7 @@ from ..operators.regions import (attach_postcode_region, dedupe_postcodes, facil
 from ..operators.search import list_capabilities
 from ..operators.seen import place_sketches
 from ..operators.trust import TRUST_COLUMNS, score_records
-from ..sources.tables import (read_facilities, read_snapshot, read_table, snapshot_exists,
+from ..sources.tables import (materialize, read_facilities, read_snapshot, read_table, snapshot_exists,
                               spread_for_cpu, table_location, work_root, write_snapshot)
 
 
@@ -95,6 +95,13 @@ class Workspace:
         read = read_facilities if name == "facilities" else read_table
         return read(self.spark, self.location(name))
 
+    def questions(self) -> DataFrame:
+        """The questions table, dealt evenly: its file is small, so a scan would leave all matching to one task.
+
+        The dealt rows are kept, since Spark would otherwise read responses before dealing, to filter by them.
+        """
+        return materialize(spread_for_cpu(self.table("questions"), self.location("questions")))
+
     # Derived tables -----------------------------------------------------------
     def derived_location(self, name: str) -> str:
         return f"{self.root}/{name}"

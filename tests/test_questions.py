@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from carelens.operators import questions
 from carelens.operators.questions import filter_validation, question_tags, response_filters
 from carelens.plans import jobs
@@ -12,6 +14,14 @@ REGIONS = [("Bihar", "Patna"), ("Goa", "Panaji"), ("Jharkhand", "Ranchi")]
 Q_SCHEMA = "question_id long, question string, response array<struct<type:string,text:string>>"
 
 
+def test_questions_of_one_file_are_dealt_evenly_over_all_cores(spark, sf001):
+    ws = jobs._ws(spark, sf001)
+    asked = questions.response_filters(ws.questions()).where("usable")
+    tasks = asked.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) >= spark.sparkContext.defaultParallelism > ws.table("questions").rdd.getNumPartitions()
+    assert sorted(ws.questions().collect(), key=str) == sorted(ws.table("questions").collect(), key=str)
+
+
 def _lists(spark):
     return (spark.createDataFrame([(c,) for c in CAPS], "capability string"),
             spark.createDataFrame(REGIONS, "state string, district string"))
