@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.text import strip_ws
 from ..sources.tables import materialize
 from .coverage import DESERT_COLUMNS
-from .search import (_TAIL, best_of_each_place, filter_district_keys, filter_state_keys, record_district_keys,
-                     record_state_keys)
+from .search import _TAIL, best_of_asked_keys, filter_district_keys, filter_state_keys, record_state_keys
 
 GRAM = 3
 MIN_QUESTION, MAX_QUESTION = 3, 500
@@ -273,17 +272,14 @@ def answer_questions(questions: DataFrame, capabilities: DataFrame, regions: Dat
     fid = F.sha2(F.to_json(F.struct("_route", *key_cols)), 256)
     filters = filters.withColumn("_fid", fid)
 
-    # Facility filters: equi-join of the best records per place on capability, state and district keys
+    # Facility filters: equi-join of the best records per key on capability, state and district keys
     # (each record/filter pair once), then the optional conditions and the per-filter top k.
     ff = filters.where(F.col("_route") == "facility")
     f_keys = ff.select("_fid", "capability", F.col("min_trust_score").alias("_fmin"), F.col("trust_level").alias("_flevel"),
                        filter_district_keys(F.col("district")).alias("dks"),
                        F.explode(filter_state_keys(F.col("state"), True)).alias("sk"))
     f_keys = f_keys.select("*", F.explode("dks").alias("dk")).drop("dks")
-    r_keys = best_of_each_place(records, k).select(
-        "*", F.explode(record_state_keys(F.col("state"), F.col("pin_state"))).alias("sk"))
-    r_keys = r_keys.select("*", F.explode(record_district_keys(F.col("district"), F.col("pin_district"))).alias("dk"))
-    hits = r_keys.join(f_keys, ["capability", "sk", "dk"])
+    hits = best_of_asked_keys(records, f_keys, k).join(f_keys, ["capability", "sk", "dk"])
     cond = ((F.col("_fmin").isNull() | (F.col("trust_score") >= F.col("_fmin")))
             & (F.col("_flevel").isNull() | (F.col("_flevel") == "") | (F.col("trust_level") == F.col("_flevel"))))
     w = Window.partitionBy("_fid").orderBy(F.desc("trust_score"), "unique_id", *_TAIL)

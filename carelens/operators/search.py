@@ -143,6 +143,23 @@ def best_of_each_place(records: DataFrame, k: int) -> DataFrame:
     return claims.withColumn("place_rank", F.row_number().over(place)).where(F.col("place_rank") <= k).drop("place_rank")
 
 
+def best_of_asked_keys(records: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best records per trust level of every asked capability, state key ``sk`` and district key ``dk``.
+
+    A filter for ``k`` records or fewer finds its own among those of its keys.  Filters name capabilities
+    and places, so ``asked`` stays small however many there are; claims that none asks for go before the ranking.
+    """
+    keyed = records.select("unique_id", "name", "trust_score", "trust_level", "explanation", "state", "district",
+                           "latitude", "longitude", "matched_capabilities",
+                           record_state_keys(F.col("state"), F.col("pin_state")).alias("sks"),
+                           record_district_keys(F.col("district"), F.col("pin_district")).alias("dks"))
+    for keys, key in (("sks", "sk"), ("dks", "dk"), ("matched_capabilities", "capability")):
+        keyed = keyed.select("*", F.explode(keys).alias(key)).drop(keys)
+    wanted = keyed.join(F.broadcast(asked.select("capability", "sk", "dk").distinct()), ["capability", "sk", "dk"], "left_semi")
+    best = Window.partitionBy("capability", "sk", "dk", "trust_level").orderBy(F.desc("trust_score"), "unique_id", *_TAIL)
+    return wanted.withColumn("key_rank", F.row_number().over(best)).where(F.col("key_rank") <= k).drop("key_rank")
+
+
 def ranked_search_all_regions(records: DataFrame, capabilities: DataFrame, regions: DataFrame,
                               k: int = 20) -> DataFrame:
     """Top-k search for every capability x (state, district) and every capability x state.

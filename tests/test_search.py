@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from carelens.functions.regions import state_spellings
 from carelens.operators.questions import answer_questions
 from carelens.operators.coverage import desert_map_all
-from carelens.operators.search import ranked_facilities, ranked_search_all_regions
+from carelens.operators.search import (best_of_asked_keys, filter_district_keys, filter_state_keys, ranked_facilities,
+                                       ranked_search_all_regions)
 from carelens.plans.workspace import Workspace
 
 
@@ -97,3 +98,18 @@ def test_desert_answers_are_the_rows_of_the_map(spark, odd_dir):
         assert got == want
         assert [r.rank for r in sorted(rows, key=lambda r: r.rank or 0)] == (list(range(1, len(want) + 1)) or [None])
     assert any(r.kind == "desert" for rows in by_q.values() for r in rows)
+
+
+def test_only_the_best_claims_that_a_filter_asks_for_are_ranked(spark):
+    rows = [(f"f{i}", state, score, level, claims) for i, (state, score, level, claims) in enumerate([
+        ("Bihar", 90, "High", ["icu", "oxygen"]), ("BIHAR", 80, "High", ["icu"]), ("Bihar", 80, "High", ["icu"]),
+        ("Bihar", 50, "Medium", ["icu"]), ("Goa", 95, "High", ["icu"]), ("Bihar", 99, "High", ["oxygen"])])]
+    records = spark.createDataFrame(rows, "unique_id string, state string, trust_score int, trust_level string, "
+                                          "matched_capabilities array<string>")
+    empty = [F.lit(None).cast("string").alias(c) for c in ("name", "explanation", "district", "pin_state", "pin_district")]
+    places = [F.lit(None).cast("double").alias(c) for c in ("latitude", "longitude")]
+    filters = spark.createDataFrame([("icu", "Bihar", ""), ("icu", "Bihar", "")], "capability string, state string, district string")
+    asked = filters.select("capability", "district", F.explode(filter_state_keys(F.col("state"))).alias("sk"))
+    asked = asked.select("capability", "sk", F.explode(filter_district_keys(F.col("district"))).alias("dk"))
+    best = best_of_asked_keys(records.select("*", *empty, *places), asked, 2)
+    assert sorted(r.unique_id for r in best.collect()) == ["f0", "f1", "f3"]
