@@ -5,11 +5,12 @@ import random
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from carelens.llm import vector_search
+from carelens.llm import token_shards, vector_search
 from carelens.llm.repair import compress, expand
 from carelens.llm.token_shards import read_document, read_token_shards, with_corpus_starts, write_token_shards
 from carelens.llm.tokens import count_tokens, decode_ids, encode_and_decode, encode_texts, truncate_texts
@@ -86,6 +87,23 @@ def test_shards_return_every_document_in_order(spark, texts, expected, scratch):
     assert read_token_shards(spark, f"{scratch}/none").count() == 0
 
 
+def test_a_word_is_encoded_once_whatever_mark_follows(monkeypatch):
+    tokenizer = token_shards.WordwiseTokenizer(BYTES)
+
+    def check(texts):
+        got = [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode(pa.array(texts))]
+        assert got == [ids_of(BYTES, text) for text in texts]
+
+    check(["", "a ward", "a ward.", "a ward, a ward; (a ward) isn't 'a ward'"])
+    assert [word for word in tokenizer.known.to_pylist() if word.startswith(b" ward")] == [b" ward", b" ward'"]
+    # Forgotten words are encoded again.
+    monkeypatch.setattr(token_shards, "CACHED_WORDS", 20)
+    rng = random.Random(5)
+    for _ in range(20):
+        check(["".join(rng.choices(PIECES, k=rng.randrange(30))) for _ in range(10)])
+        assert len(tokenizer.known) < 200
+
+
 def test_pair_grammar_round_trip():
     rng = np.random.default_rng(4)
     for ids, ends in ((np.tile([1, 2, 3, 1, 2], 400), [7, 1000, 2000]), (np.full(999, 5), [999]), (np.array([3]), [1]),
