@@ -2,8 +2,9 @@
 
 The offsets that both libraries report cut the text where tokens of both end.  Offsets count
 characters, so for tokens that hold only some bytes of a character the cuts are refined with
-the bytes that each token decodes to.  Both vocabularies end a token before a space that
-follows a visible character, so texts are aligned word by word, each word once.
+the bytes that each token decodes to.  Both vocabularies end a token before a space or line
+break that follows a visible character, and between a Latin letter or digit and a punctuation
+mark, so texts are aligned word by word, each word once.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ import os
 import re
 from functools import lru_cache
 from itertools import chain
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,20 +27,18 @@ from carelens.llm.staging import staged
 from carelens.llm.tokens import map_values
 
 CACHED_WORDS = 200_000
-# New words that are tokenized as one text.
-TOGETHER = 5000
+# New words that are tokenized as one text.  Both libraries take longer per word for much longer texts.
+TOGETHER = 500
 # A text's last space stays with the word before it: alone, it would be an empty text to the library.
-WORD_BORDER = re.compile(r"(?<=\S)(?= (?!\Z))")
+WORD_BORDER = re.compile(r"(?=[ \n](?!\Z)(?<=\S.)|[!-&(-/:-@\[-^`{-~](?<=[a-zA-Z0-9À-ÖØ-öø-ɏ].))", re.DOTALL)
+# Words that do not begin with a space are tokenized behind this one.
+LETTER_BEFORE = " a"
 # At most this many pairs of ids are broadcast.
 FREQUENT_PAIRS = 200_000
 
 
-class AlignedWord(NamedTuple):
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: bytes
+# Numbers of A tokens, B tokens and groups, the groups written out, and the linked pairs of ids.
+AlignedWord = tuple[int, int, int, str, bytes]
 
 
 class Aligner:
@@ -60,34 +58,42 @@ class Aligner:
     def _align(self, words: list[str]) -> list[AlignedWord | None]:
         """Align new words, those that end visibly as one text: both vocabularies end a token after each."""
         found: dict[str, AlignedWord | None] = {}
-        whole = [word for word in words if not word[-1].isspace()]
+        # ASCII words stay among themselves, since their offsets need no refinement.
+        whole = sorted((word for word in words if not word[-1].isspace()), key=str.isascii)
         for low in range(0, len(whole), TOGETHER):
             found.update(zip(whole[low:low + TOGETHER], self._together(whole[low:low + TOGETHER])))
         return [found[word] if word in found else self._together([word])[0] for word in words]
 
     def _together(self, words: list[str]) -> list[AlignedWord | None]:
         """The aligned words of one text; None for a word whose bytes a vocabulary changes."""
-        text = "".join(words)
-        a, b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="offset_mapping")
+        placed = [part for word in words for part in ((word,) if word[0] == " " else (LETTER_BEFORE, word))]
+        text = "".join(placed)
+        a = self.a.encode(text, add_special_tokens=False)
+        b = self.b.encode(text[1:], return_type="offset_mapping") if text.isascii() else {"ids": self.b.encode(text[1:])}
         a_ids, b_ids = a.ids, b["ids"]
         a_bytes, b_bytes = list(map(self.a_bytes.__getitem__, a_ids)), list(map(self.b_bytes.__getitem__, b_ids))
         content = text.encode()
         if not b"".join(a_bytes) == b"".join(b_bytes) == content:
             half = len(words) // 2
             return self._together(words[:half]) + self._together(words[half:]) if half else [None]
-        a_ends, b_ends = (np.fromiter(chain.from_iterable(offsets), np.int64)[1::2] for offsets in (a.offsets, b["offsets"]))
-        b_ends = b_ends + 1
-        sizes = list(map(len, words))
-        if len(content) > len(text):
+        if text.isascii():
+            a_ends, b_ends = (np.fromiter(chain.from_iterable(offsets), np.int64)[1::2] for offsets in (a.offsets, b["offsets"]))
+            b_ends = b_ends + 1
+            sizes = list(map(len, placed))
+        else:
             # Offsets give the end of a character even for tokens that hold only its first bytes.
             a_ends, b_ends = (np.cumsum(list(map(len, pieces))) for pieces in (a_bytes, b_bytes))
-            sizes = [len(word.encode()) for word in words]
-        return self._grouped(np.array(a_ids), np.array(b_ids), a_ends, b_ends, np.cumsum(sizes))
+            sizes = [len(word.encode()) for word in placed]
+        aligned = self._grouped(np.array(a_ids), np.array(b_ids), a_ends, b_ends, np.cumsum(sizes))
+        return aligned if len(placed) == len(words) else list(map(dict(zip(placed, aligned)).__getitem__, words))
 
     def _grouped(self, a_ids, b_ids, a_ends, b_ends, word_ends) -> list[AlignedWord]:
-        cuts = np.intersect1d(a_ends, b_ends)
-        a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
-        last_group = np.searchsorted(cuts, word_ends)
+        a_cuts, b_cuts = np.zeros((2, word_ends[-1] + 1), bool)
+        a_cuts[a_ends] = b_cuts[b_ends] = True
+        # The number of cuts before each offset is the group of a token that ends there.
+        cuts_before = np.r_[0, np.cumsum(a_cuts & b_cuts)]
+        a_group, b_group, last_group = cuts_before[a_ends], cuts_before[b_ends], cuts_before[word_ends]
+        n_groups = cuts_before[-1]
         # Every token is written behind the mark that parts it from the one before.
         order = np.argsort(np.r_[2 * a_group, 2 * b_group + 1], kind="stable")
         group, side = np.r_[a_group, b_group][order], np.r_[np.zeros(len(a_ids), int), np.ones(len(b_ids), int)][order]
@@ -97,7 +103,7 @@ class Aligner:
         written[::2] = map(self.names.__getitem__, np.r_[a_ids, b_ids][order].tolist())
         written[1::2] = map(",|;\n".__getitem__, marks.tolist())
         # Each A token is linked to all B tokens of its group.
-        b_first, b_count = np.searchsorted(b_group, np.arange(len(cuts))), np.bincount(b_group, minlength=len(cuts))
+        b_first, b_count = np.searchsorted(b_group, np.arange(n_groups)), np.bincount(b_group, minlength=n_groups)
         uses = b_count[a_group]
         links_before = np.r_[0, np.cumsum(uses)]
         b_place = np.arange(links_before[-1]) - np.repeat(links_before[:-1] - b_first[a_group], uses)
@@ -106,7 +112,7 @@ class Aligner:
         link_to = 8 * links_before[a_to]
         numbers = [np.diff(to, prepend=0).tolist() for to in (a_to, b_to, last_group + 1)]
         spans = map(slice, [0, *link_to.tolist()], link_to.tolist())
-        return list(map(AlignedWord, *numbers, "".join(written).split("\n"), map(links.__getitem__, spans)))
+        return list(zip(*numbers, "".join(written).split("\n"), map(links.__getitem__, spans)))
 
     def align(self, texts: list[str | None]) -> list[pa.Array]:
         """Columns of ``align_tokens`` for a list of texts."""

@@ -74,6 +74,14 @@ def test_repeated_rows_and_no_rows(spark, scratch):
         assert [(r.n_a, r.n_links, r.n_best, r.count_sum) for r in found] == [(2, 2, 2, 6)] * len(rows)
 
 
+def test_a_word_is_tokenized_once_whatever_mark_follows(monkeypatch):
+    aligner = token_alignment.Aligner(queries.tokenizer("byte_bpe_50k.json"), queries.tokenizer("piece_bpe_32k.model"))
+    computed, compute = [], aligner.words.compute
+    monkeypatch.setattr(aligner.words, "compute", lambda words: computed.extend(words) or compute(words))
+    aligner.align(["café, café. café! café\ncafé", "café; café"])
+    assert sorted(computed) == sorted([" café", "\ncafé", ",", ".", "!", ";"])
+
+
 def test_frequent_words_stay_known():
     computed = []
     memory = Recent(lambda words: computed.extend(words) or [w.upper() for w in words], limit=3, longest=5)
